@@ -8,6 +8,7 @@ invents a machine-local location.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,16 +43,19 @@ def build_session(app_name: str = "postwave", master: str | None = None,
 def working_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Raises when neither is set: a cluster must name a shared folder.
+    Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder.
+    When neither is set, a local-mode session (one machine, so its own
+    folders are shared by every task) gets a fresh folder of its own; on a
+    cluster the setting is required.
     """
-    path = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    path = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder shared by all executors"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="postwave-"))
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder shared by all executors"
-        )
     return path.rstrip("/")
 
 
