@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postwave.functions.format import format_result
 from postwave.operators import hashtags as hashtag_ops
 from postwave.operators.ranking import top_k, top_k_per_group
 from postwave.plans import tables
@@ -21,6 +22,7 @@ from postwave.sources.stream import read_post_stream
 from postwave.sources.tables import table_path
 from postwave.streaming import jobs
 from postwave.streaming.jobs import WindowCountJob
+from postwave.streaming.report import ranking_reporter, read_report
 
 
 def post_stream(spark: SparkSession, table_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -126,6 +128,25 @@ def stream_window_top_languages(spark: SparkSession, table_dir: str, k: int = 15
     )
 
 
+def stream_console_report(spark: SparkSession, table_dir: str, k: int = 10, size_s: int = 20) -> DataFrame:
+    """Print, on every trigger, a time header, a label and the top language names of the
+    latest window; returns the printed lines."""
+    run = new_run_dir(spark, "stream_console_report")
+    out, checkpoint, report_dir = f"{run}/out", f"{run}/checkpoint", f"{run}/report"
+    job = WindowCountJob(size_s, keys=["language_name"])
+    schema = _joined_schema(spark, table_dir)
+    def lines(ranked: DataFrame) -> DataFrame:
+        return ranked.select(format_result("name_count").alias("line"))
+
+    hook = ranking_reporter(
+        spark, f"Top {k} languages per {size_s}-second window", lambda: job.read(spark, out, schema),
+        "window_start", ["language_name"], lines, k, report_dir,
+    )
+    stream = jobs.language_rows(post_stream(spark, table_dir), tables.language_map(spark, table_dir))
+    job.run(stream, out, checkpoint, on_batch=hook)
+    return read_report(spark, report_dir)
+
+
 # ----------------------------------------------------------------- hashtags per window
 
 
