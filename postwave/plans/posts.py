@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postwave.operators import bigrams, retweets
-from postwave.plans import tables
+from postwave.plans import sql_parts, tables
 from postwave.session import new_run_dir
 from postwave.sinks.files import write_ranking
 
@@ -74,3 +74,62 @@ def most_retweeted(spark: SparkSession, table_dir: str, k: int = 10) -> DataFram
     """Best post of each of the ``k`` most-retweeted authors; also saved as one text file."""
     ranked = retweets.most_retweeted(tables.extended_posts(spark, table_dir), k)
     return _save_ranking(spark, ranked, "most_retweeted", "retweeted_post")
+
+
+# ------------------------------------------------------------------ reference SQL
+
+TOKENIZE_POSTS_SQL = sql_parts.TOKENIZED
+
+POST_BIGRAMS_SQL = sql_parts.BIGRAMS
+
+BIGRAM_COUNTS_SQL = f"""
+SELECT w1, w2, count(*) AS count FROM ({sql_parts.BIGRAMS}) b WHERE language = 'en' GROUP BY w1, w2
+"""
+
+TOP_BIGRAMS_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, w1, w2, count
+FROM (SELECT *, row_number() OVER (ORDER BY count DESC, w1, w2) AS rank FROM ({BIGRAM_COUNTS_SQL}) c) r
+WHERE rank <= 10
+"""
+
+TOP_BIGRAMS_PER_LANGUAGE_SQL = f"""
+SELECT language, CAST(rank AS INTEGER) AS rank, w1, w2, count
+FROM (SELECT *, row_number() OVER (PARTITION BY language ORDER BY count DESC, w1, w2) AS rank
+      FROM (SELECT language, w1, w2, count(*) AS count FROM ({sql_parts.BIGRAMS}) b GROUP BY language, w1, w2) c) r
+WHERE rank <= 10
+"""
+
+_RETWEETS = f"SELECT * FROM ({sql_parts.EXTENDED_POSTS}) p WHERE is_retweet"
+
+RETWEETS_PER_USER_SQL = f"SELECT retweeted_user_id, count(*) AS retweets FROM ({_RETWEETS}) r GROUP BY retweeted_user_id"
+
+RETWEETS_PER_POST_SQL = f"""
+SELECT retweeted_user_id, retweeted_tweet_id, text, count(*) AS retweets
+FROM ({_RETWEETS}) r GROUP BY retweeted_user_id, retweeted_tweet_id, text
+"""
+
+TOP_POST_PER_USER_SQL = f"""
+SELECT p.retweeted_user_id, p.retweeted_tweet_id, p.text, p.retweets AS post_retweets, u.retweets
+FROM (SELECT *, row_number() OVER (PARTITION BY retweeted_user_id
+                                   ORDER BY retweets DESC, retweeted_tweet_id, text) AS pick
+      FROM ({RETWEETS_PER_POST_SQL}) g) p
+JOIN ({RETWEETS_PER_USER_SQL}) u ON u.retweeted_user_id = p.retweeted_user_id
+WHERE p.pick = 1
+"""
+
+TOP_RETWEETED_AUTHORS_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, retweeted_user_id, retweets
+FROM (SELECT *, row_number() OVER (ORDER BY retweets DESC, retweeted_user_id) AS rank FROM ({RETWEETS_PER_USER_SQL}) u) r
+WHERE rank <= 10
+"""
+
+RETWEETS_OF_TOP_AUTHORS_SQL = f"""
+SELECT a.rank, r.tweet_id, r.text, r.user_id, r.user_name, r.followers_count, r.language, r.is_retweet,
+       r.retweeted_user_id, r.retweeted_tweet_id, r.timestamp_ms
+FROM ({_RETWEETS}) r JOIN ({TOP_RETWEETED_AUTHORS_SQL}) a ON a.retweeted_user_id = r.retweeted_user_id
+"""
+
+MOST_RETWEETED_SQL = f"""
+SELECT a.rank, a.retweeted_user_id, a.retweets, t.retweeted_tweet_id, t.text, t.post_retweets
+FROM ({TOP_RETWEETED_AUTHORS_SQL}) a JOIN ({TOP_POST_PER_USER_SQL}) t ON t.retweeted_user_id = a.retweeted_user_id
+"""

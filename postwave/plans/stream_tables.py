@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwave.operators import hashtags, languages, lateness, windows
-from postwave.plans import tables
+from postwave.plans import sql_parts, tables
 from postwave.session import new_run_dir
 
 
@@ -89,3 +89,79 @@ def sliding_language_counts_with_expiry(spark: SparkSession, table_dir: str, siz
     joined = languages.join_language_names(tables.stream_posts(spark, table_dir), tables.language_map(spark, table_dir))
     counts = windows.sliding_language_counts(joined, size_s, slide_s)
     return windows.with_expiry_zeros(counts, slide_s)
+
+
+# ------------------------------------------------------------------ reference SQL
+
+READ_LANGUAGE_MAP_SQL = sql_parts.LANGUAGE_MAP
+
+LANGUAGE_NAME_COUNTS_SQL = f"""
+SELECT language_name, count(*) AS posts FROM ({sql_parts.NAMED_STREAM_POSTS}) n GROUP BY language_name
+"""
+
+UNMAPPED_LANGUAGE_CODES_SQL = f"""
+SELECT language, count(*) AS posts FROM stream_posts s
+WHERE NOT EXISTS (SELECT 1 FROM ({sql_parts.LANGUAGE_MAP}) m WHERE m.code = s.language)
+GROUP BY language
+"""
+
+EXPLODE_HASHTAGS_SQL = sql_parts.HASHTAG_OCCURRENCES
+
+HASHTAG_COUNTS_SQL = f"""
+SELECT hashtag, language, count(*) AS count, list_sort(list(tweet_id)) AS tweet_ids
+FROM ({sql_parts.HASHTAG_OCCURRENCES}) o GROUP BY hashtag, language
+"""
+
+HASHTAG_TABLE_AUDIT_SQL = """
+SELECT hashtag, language, counter, CAST(len(tweet_ids) AS BIGINT) AS list_size,
+       CAST(len(list_distinct(tweet_ids)) AS BIGINT) AS distinct_ids
+FROM hashtag_items
+WHERE counter <> len(tweet_ids) OR len(list_distinct(tweet_ids)) < len(tweet_ids)
+"""
+
+TOP_HASHTAGS_SQL = """
+SELECT CAST(rank AS INTEGER) AS rank, hashtag, language, count
+FROM (SELECT hashtag, language, counter AS count, row_number() OVER (ORDER BY counter DESC, hashtag) AS rank
+      FROM hashtag_items WHERE language = 'en') r
+WHERE rank <= 10
+"""
+
+TOP_HASHTAGS_PER_LANGUAGE_SQL = """
+SELECT language, CAST(rank AS INTEGER) AS rank, hashtag, count
+FROM (SELECT hashtag, language, counter AS count,
+             row_number() OVER (PARTITION BY language ORDER BY counter DESC, hashtag) AS rank
+      FROM hashtag_items) r
+WHERE rank <= 10
+"""
+
+UPSERT_HASHTAGS_SQL = sql_parts.HASHTAG_TABLE_AFTER_STREAM
+
+LATE_POSTS_SQL = """
+SELECT s.tweet_id, s.user_name, s.language, s.ts, s.received_at,
+       (a.seen_us - epoch_us(s.ts)) // 1000 AS behind_ms
+FROM stream_posts s
+JOIN (SELECT received_at,
+             max(max_us) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_us
+      FROM (SELECT received_at, max(epoch_us(ts)) AS max_us FROM stream_posts GROUP BY received_at) i) a
+  ON a.received_at = s.received_at
+WHERE a.seen_us IS NOT NULL AND epoch_us(s.ts) < a.seen_us - 60000000
+"""
+
+STREAM_VOLUME_ZERO_FILLED_SQL = """
+SELECT to_timestamp(b * 5) AS window_start, to_timestamp(b * 5 + 5) AS window_end, coalesce(c.posts, 0) AS posts
+FROM (SELECT unnest(generate_series(min(epoch_us(ts)) // 5000000, max(epoch_us(ts)) // 5000000)) AS b
+      FROM stream_posts) g
+LEFT JOIN (SELECT epoch_us(ts) // 5000000 AS cb, count(*) AS posts FROM stream_posts GROUP BY cb) c ON c.cb = g.b
+"""
+
+SLIDING_LANGUAGE_COUNTS_WITH_EXPIRY_SQL = f"""
+WITH counts AS ({sql_parts.sliding('ts', 60, 20, sql_parts.NAMED_STREAM_POSTS, keys='language_name')}),
+     firsts AS (SELECT language_name, min(epoch_us(window_start)) // 1000000 AS first_s FROM counts GROUP BY language_name),
+     grid AS (SELECT language_name,
+                     unnest(generate_series(first_s, (SELECT max(epoch_us(window_start)) // 1000000 FROM counts), 20)) AS ws
+              FROM firsts)
+SELECT to_timestamp(g.ws) AS window_start, to_timestamp(g.ws + 60) AS window_end, g.language_name,
+       coalesce(c.count, 0) AS count
+FROM grid g LEFT JOIN counts c
+  ON c.language_name = g.language_name AND epoch_us(c.window_start) // 1000000 = g.ws
+"""

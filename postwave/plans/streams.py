@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from postwave.functions.format import format_result
 from postwave.operators import hashtags as hashtag_ops
 from postwave.operators.ranking import top_k, top_k_per_group
-from postwave.plans import tables
+from postwave.plans import sql_parts, tables
 from postwave.schemas import STREAM_POST
 from postwave.session import new_run_dir
 from postwave.sources.stream import read_post_stream
@@ -233,3 +233,78 @@ def hashtag_posts(spark: SparkSession, table_dir: str, hashtag: str = "VoteNow",
     """The posts stored for one hashtag and language after the stream."""
     store = _hashtag_store(spark, table_dir)
     return hashtag_ops.hashtag_posts(spark, store, hashtag, lang)
+
+
+# ------------------------------------------------------------------ reference SQL
+
+TUMBLING_COUNT_SQL = sql_parts.tumbling("ts", 5, count="posts")
+
+SLIDING_COUNT_SQL = sql_parts.sliding("ts", 15, 5, count="posts")
+
+STREAM_VOLUME_SQL = f"""
+SELECT 5 AS window_seconds, * FROM ({TUMBLING_COUNT_SQL}) a
+UNION ALL
+SELECT 15 AS window_seconds, * FROM ({SLIDING_COUNT_SQL}) b
+"""
+
+ARRIVAL_TIME_VOLUME_SQL = sql_parts.tumbling("received_at", 5, count="posts")
+
+TUMBLING_LANGUAGE_COUNTS_SQL = sql_parts.tumbling("ts", 20, sql_parts.NAMED_STREAM_POSTS, keys="language_name")
+
+SLIDING_LANGUAGE_COUNTS_SQL = sql_parts.sliding("ts", 60, 20, sql_parts.NAMED_STREAM_POSTS, keys="language_name")
+
+ARRIVAL_TIME_LANGUAGE_COUNTS_SQL = sql_parts.tumbling(
+    "received_at", 20, sql_parts.NAMED_STREAM_POSTS, keys="language_name"
+)
+
+STREAM_TOP_LANGUAGES_SQL = sql_parts.ranked_windows(TUMBLING_LANGUAGE_COUNTS_SQL, 10)
+
+STREAM_TOP_LANGUAGES_BY_ARRIVAL_SQL = sql_parts.ranked_windows(ARRIVAL_TIME_LANGUAGE_COUNTS_SQL, 10)
+
+STREAM_WINDOW_TOP_LANGUAGES_SQL = f"""
+SELECT 20 AS window_seconds, * FROM ({sql_parts.ranked_windows(TUMBLING_LANGUAGE_COUNTS_SQL, 15)}) a
+UNION ALL
+SELECT 60 AS window_seconds, * FROM ({sql_parts.ranked_windows(SLIDING_LANGUAGE_COUNTS_SQL, 15)}) b
+"""
+
+WINDOW_HASHTAG_COUNTS_SQL = sql_parts.tumbling("ts", 60, sql_parts.HASHTAG_OCCURRENCES, keys="hashtag, language")
+
+RUNNING_USER_COUNTS_SQL = """
+SELECT user_name, language, count(*) AS count FROM stream_posts WHERE user_name IS NOT NULL GROUP BY user_name, language
+"""
+
+STREAM_TOP_USERS_SQL = """
+SELECT CAST(rank AS INTEGER) AS rank, count, user_name, language
+FROM (SELECT *, row_number() OVER (ORDER BY count DESC, user_name, language) AS rank
+      FROM (SELECT user_name, language, count(*) AS count FROM stream_posts
+            WHERE lower(language) = 'en' AND user_name IS NOT NULL AND user_name <> ''
+            GROUP BY user_name, language) c) r
+WHERE rank <= 20
+"""
+
+TOP_USERS_PER_LANGUAGE_SQL = """
+SELECT lang_group, CAST(rank AS INTEGER) AS rank, user_name, language, count
+FROM (SELECT *, row_number() OVER (PARTITION BY lang_group ORDER BY count DESC, user_name, language) AS rank
+      FROM (SELECT lower(language) AS lang_group, user_name, language, count(*) AS count FROM stream_posts
+            WHERE language IS NOT NULL AND user_name IS NOT NULL AND user_name <> ''
+            GROUP BY user_name, language) c) r
+WHERE rank <= 20
+"""
+
+LAND_POST_STREAM_SQL = "SELECT tweet_id, user_name, language, hashtags, ts, received_at FROM stream_posts"
+
+STREAM_LANGUAGE_EXPORT_SQL = f"{LAND_POST_STREAM_SQL} WHERE language = 'en'"
+
+STREAM_HASHTAGS_SQL = sql_parts.HASHTAG_TABLE_AFTER_STREAM
+
+TOP_HASHTAGS_AFTER_STREAM_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, hashtag, language, count
+FROM (SELECT *, row_number() OVER (ORDER BY count DESC, hashtag) AS rank
+      FROM ({sql_parts.HASHTAG_TABLE_AFTER_STREAM}) t WHERE language = 'en') r
+WHERE rank <= 10
+"""
+
+HASHTAG_POSTS_SQL = f"""
+SELECT unnest(tweet_ids) AS tweet_id
+FROM ({sql_parts.HASHTAG_TABLE_AFTER_STREAM}) t WHERE hashtag = 'VoteNow' AND language = 'en'
+"""
