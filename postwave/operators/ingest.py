@@ -6,18 +6,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def ingest_stats(validated: DataFrame, lang: str) -> DataFrame:
+def ingest_stats(flags: DataFrame, kept: str = "kept") -> DataFrame:
     """``(file_name, lines_read, posts_kept)`` for every input file.
 
-    ``validated`` has one row per landed line with ``file_name``, ``language``
-    and ``reason`` (``NULL`` for a valid post).  Every line counts as read,
-    blank and malformed ones included; a post is kept when valid and in
-    ``lang`` exactly.  Files that keep nothing still get a row.
+    ``flags`` has one row per landed line with ``file_name`` and a boolean
+    ``kept`` column.  Every line counts as read, blank and malformed ones
+    included; files that keep nothing still get a row.  The counts are
+    partial aggregates, so a large file never gathers its lines in one task.
     """
-    kept = F.col("reason").isNull() & (F.col("language") == F.lit(lang))
-    return validated.groupBy("file_name").agg(
+    return flags.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(kept).alias("posts_kept"),
+        F.count_if(F.col(kept)).alias("posts_kept"),
+    )
+
+
+def kept_flags(validated: DataFrame, lang: str) -> DataFrame:
+    """``(file_name, kept)``: a line is kept when valid and in ``lang`` exactly."""
+    return validated.select(
+        "file_name", (F.col("reason").isNull() & (F.col("language") == F.lit(lang))).alias("kept")
     )
 
 

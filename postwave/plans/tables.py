@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postwave.operators.parse import parse_extended_posts, parse_posts
 from postwave.sources.language_map import read_language_map
-from postwave.sources.tables import read_table
+from postwave.sources.tables import read_table, spread
 
 
 def post_lines(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Raw landed lines: ``file_name, line_no, line``."""
-    return read_table(spark, table_dir, "post_lines")
+    """Raw landed lines: ``file_name, line_no, line``, spread over the cluster's cores."""
+    return spread(read_table(spark, table_dir, "post_lines"))
 
 
 def posts(spark: SparkSession, table_dir: str, keep: list[str] | None = None) -> DataFrame:

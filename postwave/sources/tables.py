@@ -13,3 +13,17 @@ def table_path(table_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``table_dir``."""
     return spark.read.parquet(table_path(table_dir, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    A small table stored as one file with one row group is read by a single
+    task; per-row work on it (JSON parsing) would then use one core.  Such
+    scans are repartitioned round-robin; large inputs already split into
+    many partitions and pass through unchanged, without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
