@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postwave.session import checkpointed
+
 _US_PER_SECOND = 1_000_000
 _SECONDS_PER_DAY = 86_400
 
@@ -38,17 +40,25 @@ def _earlier(partition: list[str], order: str) -> Window:
 
 def seen_event_time(posts: DataFrame, arrival: str = "received_at", event: str = "ts") -> DataFrame:
     """``(arrival, seen_us)``: per distinct arrival instant, the greatest event time
-    (epoch microseconds) of rows that arrived strictly earlier, or ``NULL``."""
+    (epoch microseconds) of rows that arrived strictly earlier, or ``NULL``.
+
+    The per-instant level (one row per distinct arrival instant, with the
+    windows over its second) is computed once and checkpointed, since the
+    per-second and per-day levels and the final lookup all read it.
+    """
     instants = (
         posts.groupBy(F.col(arrival).alias("arrival"))
         .agg(F.max(F.unix_micros(F.col(event))).alias("max_us"))
         .withColumn("second", _div(F.unix_micros("arrival"), _US_PER_SECOND))
     )
-    in_second = instants.withColumn(
-        "before_in_second", F.max("max_us").over(_earlier(["second"], "arrival"))
-    )
+    whole_second = Window.partitionBy("second")
+    in_second = checkpointed(instants.select(
+        "arrival", "second",
+        F.max("max_us").over(_earlier(["second"], "arrival")).alias("before_in_second"),
+        F.max("max_us").over(whole_second).alias("second_max"),
+    ))
     seconds = (
-        instants.groupBy("second").agg(F.max("max_us").alias("second_max"))
+        in_second.groupBy("second").agg(F.max("second_max").alias("second_max"))
         .withColumn("day", _div(F.col("second"), _SECONDS_PER_DAY))
     )
     seconds = seconds.withColumn("before_in_day", F.max("second_max").over(_earlier(["day"], "second")))

@@ -62,3 +62,14 @@ def working_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder below the working folder for one run of ``job``."""
     return f"{working_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediates that several branches of one plan read:
+    they are computed once, and a lost executor re-reads the files instead
+    of recomputing the chain.
+    """
+    working_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
