@@ -87,3 +87,21 @@ def late_posts(posts: DataFrame, delay_s: int = 60, arrival: str = "received_at"
             _div(F.col("seen_us") - event_us, 1000).alias("behind_ms"),
         )
     )
+
+
+def duplicate_deliveries(posts: DataFrame, arrival: str = "received_at") -> DataFrame:
+    """Records delivered more than once: ``(tweet_id, copies, first_received_at,
+    last_received_at, spread_ms)`` for every id with two or more rows."""
+    return (
+        posts.groupBy("tweet_id")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min(arrival).alias("first_received_at"),
+            F.max(arrival).alias("last_received_at"),
+        )
+        .where(F.col("copies") > 1)
+        .withColumn(
+            "spread_ms",
+            _div(F.unix_micros("last_received_at") - F.unix_micros("first_received_at"), 1000),
+        )
+    )

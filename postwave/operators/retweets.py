@@ -91,3 +91,33 @@ def retweets_of_top_authors(posts: DataFrame, k: int = 10) -> DataFrame:
         "rank", "tweet_id", "text", "user_id", "user_name", "followers_count", "language",
         "is_retweet", "retweeted_user_id", "retweeted_tweet_id", "timestamp_ms",
     )
+
+
+def retweet_delay(posts: DataFrame) -> DataFrame:
+    """Per original post present in the data, how fast its retweets followed.
+
+    ``(retweeted_tweet_id, retweeted_user_id, original_ms, retweets,
+    first_delay_ms, last_delay_ms)``.  Retweets are folded per original id
+    and originals per id before the join, so a viral post is one row on
+    each side and the join never meets a hot key.  A post seen twice keeps
+    its earliest timestamp.
+    """
+    retweets = (
+        filter_retweets(posts).groupBy("retweeted_tweet_id")
+        .agg(
+            F.min("retweeted_user_id").alias("retweeted_user_id"),
+            F.count(F.lit(1)).alias("retweets"),
+            F.min("timestamp_ms").alias("first_ms"),
+            F.max("timestamp_ms").alias("last_ms"),
+        )
+    )
+    originals = (
+        posts.where(~F.col("is_retweet")).groupBy("tweet_id")
+        .agg(F.min("timestamp_ms").alias("original_ms"))
+    )
+    joined = retweets.join(originals, retweets["retweeted_tweet_id"] == originals["tweet_id"], "inner")
+    return joined.select(
+        "retweeted_tweet_id", "retweeted_user_id", "original_ms", "retweets",
+        (F.col("first_ms") - F.col("original_ms")).alias("first_delay_ms"),
+        (F.col("last_ms") - F.col("original_ms")).alias("last_delay_ms"),
+    )

@@ -76,6 +76,11 @@ def most_retweeted(spark: SparkSession, table_dir: str, k: int = 10) -> DataFram
     return _save_ranking(spark, ranked, "most_retweeted", "retweeted_post")
 
 
+def retweet_delay(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For every original post in the data: its retweets and the delay to the first and last."""
+    return retweets.retweet_delay(tables.extended_posts(spark, table_dir))
+
+
 # ------------------------------------------------------------------ reference SQL
 
 TOKENIZE_POSTS_SQL = sql_parts.TOKENIZED
@@ -133,3 +138,14 @@ MOST_RETWEETED_SQL = f"""
 SELECT a.rank, a.retweeted_user_id, a.retweets, t.retweeted_tweet_id, t.text, t.post_retweets
 FROM ({TOP_RETWEETED_AUTHORS_SQL}) a JOIN ({TOP_POST_PER_USER_SQL}) t ON t.retweeted_user_id = a.retweeted_user_id
 """
+
+RETWEET_DELAY_SQL = f"""
+SELECT r.retweeted_tweet_id, r.retweeted_user_id, o.original_ms, r.retweets,
+       r.first_ms - o.original_ms AS first_delay_ms, r.last_ms - o.original_ms AS last_delay_ms
+FROM (SELECT retweeted_tweet_id, min(retweeted_user_id) AS retweeted_user_id, count(*) AS retweets,
+             min(timestamp_ms) AS first_ms, max(timestamp_ms) AS last_ms
+      FROM ({_RETWEETS}) t GROUP BY retweeted_tweet_id) r
+JOIN (SELECT tweet_id, min(timestamp_ms) AS original_ms
+      FROM ({sql_parts.EXTENDED_POSTS}) p WHERE NOT is_retweet GROUP BY tweet_id) o
+  ON o.tweet_id = r.retweeted_tweet_id
+"""

@@ -32,6 +32,7 @@ def reference_sql() -> dict[str, str]:
         "top_retweeted_authors": posts.TOP_RETWEETED_AUTHORS_SQL,
         "retweets_of_top_authors": posts.RETWEETS_OF_TOP_AUTHORS_SQL,
         "most_retweeted": posts.MOST_RETWEETED_SQL,
+        "retweet_delay": posts.RETWEET_DELAY_SQL,
         "read_language_map": stream_tables.READ_LANGUAGE_MAP_SQL,
         "language_name_counts": stream_tables.LANGUAGE_NAME_COUNTS_SQL,
         "unmapped_language_codes": stream_tables.UNMAPPED_LANGUAGE_CODES_SQL,
@@ -42,6 +43,7 @@ def reference_sql() -> dict[str, str]:
         "top_hashtags_per_language": stream_tables.TOP_HASHTAGS_PER_LANGUAGE_SQL,
         "upsert_hashtags": stream_tables.UPSERT_HASHTAGS_SQL,
         "late_posts": stream_tables.LATE_POSTS_SQL,
+        "duplicate_deliveries": stream_tables.DUPLICATE_DELIVERIES_SQL,
         "stream_volume_zero_filled": stream_tables.STREAM_VOLUME_ZERO_FILLED_SQL,
         "sliding_language_counts_with_expiry": stream_tables.SLIDING_LANGUAGE_COUNTS_WITH_EXPIRY_SQL,
         "tumbling_count": streams.TUMBLING_COUNT_SQL,

@@ -91,6 +91,11 @@ def sliding_language_counts_with_expiry(spark: SparkSession, table_dir: str, siz
     return windows.with_expiry_zeros(counts, slide_s)
 
 
+def duplicate_deliveries(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Stream records delivered more than once, with how far apart the copies arrived."""
+    return lateness.duplicate_deliveries(tables.stream_posts(spark, table_dir))
+
+
 # ------------------------------------------------------------------ reference SQL
 
 READ_LANGUAGE_MAP_SQL = sql_parts.LANGUAGE_MAP
@@ -165,3 +170,9 @@ SELECT to_timestamp(g.ws) AS window_start, to_timestamp(g.ws + 60) AS window_end
 FROM grid g LEFT JOIN counts c
   ON c.language_name = g.language_name AND epoch_us(c.window_start) // 1000000 = g.ws
 """
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT tweet_id, count(*) AS copies, min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+       (epoch_us(max(received_at)) - epoch_us(min(received_at))) // 1000 AS spread_ms
+FROM stream_posts GROUP BY tweet_id HAVING count(*) > 1
+"""

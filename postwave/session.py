@@ -16,8 +16,13 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 # Settings every job relies on: UTC timestamps (window boundaries are defined in
-# UTC), adaptive execution for runtime re-planning and skewed-join splitting.
+# UTC), adaptive execution for runtime re-planning and skewed-join splitting,
+# and streaming state kept in RocksDB off the JVM heap with incremental
+# (changelog) checkpoints, since running counts never expire.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
