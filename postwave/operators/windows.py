@@ -126,3 +126,16 @@ def with_expiry_zeros(counts: DataFrame, slide_s: int, key: str = "language_name
             count,
         )
     )
+
+
+def top_k_per_window(counts: DataFrame, k: int, key: str = "language_name", count: str = "count") -> DataFrame:
+    """Rank each window on its own: the ``k`` keys with the highest count, ties by key.
+
+    ``counts`` has ``window_start, window_end, <key>, <count>``; the result
+    adds ``rank`` (1..k).  Each window is ranked in its own group with a
+    partial limit before the shuffle.
+    """
+    from postwave.operators.ranking import top_k_per_group
+
+    ranked = top_k_per_group(counts, ["window_start"], [key], k, count=count)
+    return ranked.select("window_start", "window_end", "rank", key, count)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from postwave.functions.format import format_result
 from postwave.operators import hashtags as hashtag_ops
 from postwave.operators.ranking import top_k, top_k_per_group
+from postwave.operators.windows import top_k_per_window
 from postwave.plans import sql_parts, tables
 from postwave.schemas import STREAM_POST
 from postwave.session import new_run_dir
@@ -101,8 +102,7 @@ def arrival_time_language_counts(spark: SparkSession, table_dir: str, size_s: in
 
 
 def _rank_windows(counts: DataFrame, k: int) -> DataFrame:
-    ranked = top_k_per_group(counts, ["window_start"], ["language_name"], k)
-    return ranked.select("window_start", "window_end", "rank", "language_name", "count")
+    return top_k_per_window(counts, k)
 
 
 def stream_top_languages(spark: SparkSession, table_dir: str, k: int = 10, size_s: int = 20) -> DataFrame:

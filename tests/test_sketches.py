@@ -83,3 +83,25 @@ def test_stream_state_is_bounded_and_meets_the_bound(spark, scratch_dir):
     assert stored.count() <= buckets * sketches.counters_for(eps) + buckets
     ranked = sketches.estimate_top_k(sketches.bucket_summaries_to_rows(stored, ["tag"]), ["tag"], k, eps).collect()
     check_bounds([(r.tag, r.estimate) for r in ranked], Counter(keys), k, eps)
+
+
+def test_approximate_jobs_meet_their_bounds_on_the_tables(spark, table_dir):
+    from postwave.operators.bigrams import bigram_counts
+    from postwave.operators.filters import drop_unnamed_users, filter_language, filter_language_ci
+    from postwave.operators.hashtags import explode_hashtags
+    from postwave.plans import sketches as approx
+    from postwave.plans import tables
+
+    eps = 0.001
+    pairs = Counter({(r.w1, r.w2): r["count"] for r in bigram_counts(tables.extended_posts(spark, table_dir), "en").collect()})
+    ranked = approx.approx_top_bigrams(spark, table_dir, "en", 10, eps).collect()
+    check_bounds([((r.w1, r.w2), r.estimate) for r in ranked], pairs, 10, eps)
+
+    stream = tables.stream_posts(spark, table_dir)
+    tags = Counter(r.hashtag for r in filter_language(explode_hashtags(stream), "en").collect())
+    ranked = approx.approx_top_hashtags(spark, table_dir, "en", 10, eps).collect()
+    check_bounds([(r.hashtag, r.estimate) for r in ranked], tags, 10, eps)
+
+    users = Counter((r.user_name, r.language) for r in drop_unnamed_users(filter_language_ci(stream, "en")).collect())
+    ranked = approx.approx_running_top_users(spark, table_dir, "en", 20, eps).collect()
+    check_bounds([((r.user_name, r.language), r.estimate) for r in ranked], users, 20, eps)
