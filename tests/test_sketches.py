@@ -70,15 +70,24 @@ def test_stream_state_is_bounded_and_meets_the_bound(spark, scratch_dir):
         spark.createDataFrame(
             [(part * 4000 + i, "u", "en", [x], t, t) for i, x in enumerate(chunk)], STREAM_POST
         ).coalesce(1).write.mode("append").parquet(landing)
-    stream = spark.readStream.schema(STREAM_POST).option("maxFilesPerTrigger", "1").parquet(landing)
-    rows = stream.selectExpr("tweet_id", "hashtags[0] AS tag")
-    summaries = sketches.streaming_summaries(rows, ["tag"], eps, salt="tweet_id", buckets=buckets)
     current = f"{scratch_dir}/current"
 
     def keep(batch, batch_id):
         batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(current)
 
-    run_checkpointed(summaries.writeStream.outputMode("update").foreachBatch(keep), f"{scratch_dir}/ckpt")
+    def run_once():
+        stream = spark.readStream.schema(STREAM_POST).option("maxFilesPerTrigger", "1").parquet(landing)
+        rows = stream.selectExpr("tweet_id", "hashtags[0] AS tag")
+        summaries = sketches.streaming_summaries(rows, ["tag"], eps, salt="tweet_id", buckets=buckets)
+        run_checkpointed(summaries.writeStream.outputMode("update").foreachBatch(keep), f"{scratch_dir}/ckpt")
+
+    run_once()
+    more = [f"k{i}" for i in range(300)] + ["hot"] * 500  # a third landing after a restart
+    keys += more
+    spark.createDataFrame(
+        [(100000 + i, "u", "en", [x], t, t) for i, x in enumerate(more)], STREAM_POST
+    ).coalesce(1).write.mode("append").parquet(landing)
+    run_once()
     stored = spark.read.parquet(current)
     assert stored.count() <= buckets * sketches.counters_for(eps) + buckets
     ranked = sketches.estimate_top_k(sketches.bucket_summaries_to_rows(stored, ["tag"]), ["tag"], k, eps).collect()
