@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from postwave.functions.format import format_result
 from postwave.operators import hashtags as hashtag_ops
-from postwave.operators.ranking import top_k, top_k_per_group
 from postwave.operators.windows import top_k_per_window
 from postwave.plans import sql_parts, tables
 from postwave.schemas import STREAM_POST
@@ -23,6 +22,7 @@ from postwave.sources.stream import read_post_stream
 from postwave.sources.tables import table_path
 from postwave.streaming import jobs
 from postwave.streaming.jobs import WindowCountJob
+from postwave.streaming.leaderboard import Leaderboard
 from postwave.streaming.report import ranking_reporter, read_report
 
 
@@ -163,9 +163,10 @@ def window_hashtag_counts(spark: SparkSession, table_dir: str, size_s: int = 60)
 # ----------------------------------------------------------------- running user counts
 
 
-def _running(spark: SparkSession, table_dir: str, job_name: str, build) -> DataFrame:
-    out, checkpoint = _folders(spark, job_name)
-    jobs.run_running_counts(build(post_stream(spark, table_dir)), out, checkpoint)
+def _running(spark: SparkSession, table_dir: str, job_name: str, build, on_batch=None, run: str | None = None):
+    run = run or new_run_dir(spark, job_name)
+    out, checkpoint = f"{run}/out", f"{run}/checkpoint"
+    jobs.run_running_counts(build(post_stream(spark, table_dir)), out, checkpoint, on_batch=on_batch)
     schema = build(spark.createDataFrame([], STREAM_POST)).schema
     return jobs.read_running_counts(spark, out, ["user_name", "language"], schema)
 
@@ -175,18 +176,32 @@ def running_user_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return _running(spark, table_dir, "running_user_counts", jobs.running_user_counts)
 
 
+def _with_board(spark: SparkSession, table_dir: str, job_name: str, build, k: int, group=None, derive=None):
+    """Run running counts with a live top-k board updated after every trigger; return the last board."""
+    run = new_run_dir(spark, job_name)
+    counts_schema = build(spark.createDataFrame([], STREAM_POST)).schema
+    board = Leaderboard(spark, f"{run}/board", counts_schema, ["user_name", "language"], k, group=group, derive=derive)
+    _running(spark, table_dir, job_name, build, on_batch=board.updater(), run=run)
+    return board.current()
+
+
 def stream_top_users(spark: SparkSession, table_dir: str, lang: str = "en", k: int = 20) -> DataFrame:
-    """The ``k`` named users with the most posts in ``lang`` (ignoring case) since the stream began."""
-    counts = _running(spark, table_dir, "stream_top_users", lambda s: jobs.language_user_counts(s, lang))
-    return top_k(counts, ["user_name", "language"], k).select("rank", "count", "user_name", "language")
+    """The ``k`` named users with the most posts in ``lang`` (ignoring case) since the stream began.
+
+    The board is kept up to date after every trigger from the previous board
+    and the counts that changed.
+    """
+    board = _with_board(spark, table_dir, "stream_top_users", lambda s: jobs.language_user_counts(s, lang), k)
+    return board.select("rank", "count", "user_name", "language")
 
 
 def top_users_per_language(spark: SparkSession, table_dir: str, k: int = 20) -> DataFrame:
     """For every lower-cased language, the ``k`` named users with the most posts."""
-    counts = _running(spark, table_dir, "top_users_per_language", jobs.all_language_user_counts)
-    grouped = counts.withColumn("lang_group", F.lower("language"))
-    ranked = top_k_per_group(grouped, ["lang_group"], ["user_name", "language"], k)
-    return ranked.select("lang_group", "rank", "user_name", "language", "count")
+    board = _with_board(
+        spark, table_dir, "top_users_per_language", jobs.all_language_user_counts, k,
+        group=["lang_group"], derive=lambda df: df.withColumn("lang_group", F.lower("language")),
+    )
+    return board.select("lang_group", "rank", "user_name", "language", "count")
 
 
 # ----------------------------------------------------------------- landing and exports

@@ -113,3 +113,36 @@ def test_hashtag_stream_replay_and_new_checkpoint(spark, scratch_dir):
     jobs.stream_hashtags(read_post_stream(spark, landing), store, f"{scratch_dir}/ckpt2")
     counts = {(r.hashtag, r.language): r["count"] for r in hashtag_ops.read_hashtag_counts(spark, store).collect()}
     assert counts == {("x", "en"): 18, ("y", "en"): 2, ("X", "EN"): 4}
+
+
+def test_leaderboard_after_every_trigger_equals_exact_ranking(spark, scratch_dir):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from postwave.operators.ranking import top_k
+    from postwave.streaming.leaderboard import Leaderboard
+
+    rng = random.Random(5)
+    landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    batches = []
+    for b in range(4):
+        # made-up users; later files push new users past earlier leaders, with ties
+        names = [f"u{rng.randint(0, 12 + 4 * b)}" for _ in range(40)]
+        rows = [(b * 100 + i, name, rng.choice(["en", "EN"]), None, float(i), float(b * 100 + i)) for i, name in enumerate(names)]
+        batches.append(rows)
+        land(landing, f"part-{b}.parquet", rows)
+        stamp = 1_700_000_000 + b  # files are picked up in modification-time order
+        os.utime(f"{landing}/part-{b}.parquet", (stamp, stamp))
+    build = jobs.running_user_counts
+    board = Leaderboard(spark, f"{scratch_dir}/board", build(spark.createDataFrame([], STREAM_POST)).schema,
+                        ["user_name", "language"], 5)
+    stream = spark.readStream.schema(STREAM_POST).option("maxFilesPerTrigger", "1").parquet(landing)
+    jobs.run_running_counts(build(stream), out, ckpt, on_batch=board.updater())
+    boards = spark.read.parquet(f"{scratch_dir}/board")
+    seen = []
+    for b, rows in enumerate(batches):
+        seen += rows
+        exact = top_k(build(batch_of(spark, seen)), ["user_name", "language"], 5)
+        got = boards.where(F.col("batch_id") == b).select("user_name", "language", "count", "rank")
+        assert df_rows(got) == df_rows(exact.select("user_name", "language", "count", "rank"))
