@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postwave.operators import bigrams, retweets
 from postwave.plans import sql_parts, tables
-from postwave.session import new_run_dir
+from postwave.operators.filters import filter_retweets
+from postwave.session import checkpointed, new_run_dir
 from postwave.sinks.files import write_ranking
 
 
@@ -66,8 +67,14 @@ def top_retweeted_authors(spark: SparkSession, table_dir: str, k: int = 10) -> D
 
 
 def retweets_of_top_authors(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
-    """Every retweet of the ``k`` most-retweeted authors, with the author's rank."""
-    return retweets.retweets_of_top_authors(tables.extended_posts(spark, table_dir), k)
+    """Every retweet of the ``k`` most-retweeted authors, with the author's rank.
+
+    The retweets are read twice (to rank authors, then to pick their rows),
+    so the parsed retweet rows are checkpointed once instead of parsing the
+    raw lines twice; they are a fraction of the raw lines' size.
+    """
+    parsed = checkpointed(filter_retweets(tables.extended_posts(spark, table_dir)))
+    return retweets.retweets_of_top_authors(parsed, k)
 
 
 def most_retweeted(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
