@@ -23,6 +23,7 @@ from postwave.sources.tables import table_path
 from postwave.streaming import jobs
 from postwave.streaming.jobs import WindowCountJob
 from postwave.streaming.leaderboard import Leaderboard
+from postwave.streaming.runner import read_changelog
 from postwave.streaming.report import ranking_reporter, read_report
 
 
@@ -105,9 +106,27 @@ def _rank_windows(counts: DataFrame, k: int) -> DataFrame:
     return top_k_per_window(counts, k)
 
 
-def stream_top_languages(spark: SparkSession, table_dir: str, k: int = 10, size_s: int = 20) -> DataFrame:
-    """The ``k`` language names with the most posts in each tumbling window of event time."""
-    return _rank_windows(tumbling_language_counts(spark, table_dir, size_s), k)
+def stream_top_languages(spark: SparkSession, table_dir: str, k: int = 10, size_s: int = 20,
+                         watermark_delay: str | None = None) -> DataFrame:
+    """The ``k`` language names with the most posts in each tumbling window of event time.
+
+    By default every row counts however late it arrives and windows are
+    ranked from the current counts.  With ``watermark_delay`` each window is
+    ranked once, as it completes, from the trigger that closes it; rows later
+    than the delay are dropped and the windows still open when the stream
+    stops are not ranked.
+    """
+    if watermark_delay is None:
+        return _rank_windows(tumbling_language_counts(spark, table_dir, size_s), k)
+    run = new_run_dir(spark, "stream_top_languages")
+    out, checkpoint, rankings = f"{run}/out", f"{run}/checkpoint", f"{run}/rankings"
+    job = WindowCountJob(size_s, keys=["language_name"], watermark_delay=watermark_delay)
+    stream = jobs.language_rows(post_stream(spark, table_dir), tables.language_map(spark, table_dir))
+    job.run(stream, out, checkpoint, on_batch=jobs.completed_window_rankings(k, rankings))
+    ranked_schema = _rank_windows(job.read(spark, out, _joined_schema(spark, table_dir)), k).schema
+    return read_changelog(spark, rankings, ranked_schema, ["window_start", "language_name"]).select(
+        "window_start", "window_end", "rank", "language_name", "count"
+    )
 
 
 def stream_top_languages_by_arrival(spark: SparkSession, table_dir: str, k: int = 10, size_s: int = 20) -> DataFrame:

@@ -7,9 +7,11 @@ current result.  The transformations are the batch operators of
 :mod:`postwave.operators`; only checkpointing and output handling are added.
 
 Windowed counts keep every window in state by default, so rows count in
-their event-time window however late they arrive.  Passing
-``watermark_delay`` bounds the state instead, and rows later than the delay
-are then dropped (:func:`postwave.operators.lateness.late_posts` lists them).
+their event-time window however late they arrive, and each trigger emits
+the windows it changed.  Passing ``watermark_delay`` bounds the state
+instead: each window is emitted once, complete, when the watermark passes
+its end, and rows later than the delay are dropped
+(:func:`postwave.operators.lateness.late_posts` lists them).
 """
 
 from __future__ import annotations
@@ -46,9 +48,15 @@ class WindowCountJob:
         rows = _watermarked(rows, self.time_col, self.watermark_delay)
         return windowed_counts(rows, self.time_col, self.size_s, self.slide_s, self.keys, self.count)
 
+    @property
+    def output_mode(self) -> str:
+        """``append`` with a watermark (each window once, when complete), else ``update``."""
+        return "append" if self.watermark_delay else "update"
+
     def run(self, rows: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
             on_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
-        return run_changelog(self.aggregate(rows), out, checkpoint, trigger, on_batch)
+        return run_changelog(self.aggregate(rows), out, checkpoint, trigger, on_batch,
+                             output_mode=self.output_mode)
 
     def read(self, spark: SparkSession, out: str, rows_schema) -> DataFrame:
         """Current counts, from the changelog at ``out``."""
@@ -134,3 +142,18 @@ def stream_hashtags(stream: DataFrame, store: str, checkpoint: str, trigger: dic
 
     writer = stream.writeStream.foreachBatch(apply)
     return run_checkpointed(writer, checkpoint, trigger)
+
+
+def completed_window_rankings(k: int, out: str, key: str = "language_name") -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` hook ranking windows as they complete (append mode).
+
+    In append mode a batch holds every row of each window it emits, so the
+    ranking needs nothing but the batch; it is written to ``out/batch_id=N``,
+    replaced if the batch is replayed.
+    """
+    from postwave.operators.windows import top_k_per_window
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        top_k_per_window(batch, k, key=key).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return rank

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 # Trigger settings: process what has landed and stop, or run at a fixed interval.
 AVAILABLE_NOW = {"availableNow": True}
@@ -66,9 +66,13 @@ def changelog_sink(out: str, on_batch: Callable[[DataFrame, int], None] | None =
 
 def run_changelog(agg: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
                   on_batch: Callable[[DataFrame, int], None] | None = None,
-                  name: str | None = None) -> StreamingQuery:
-    """Run a streaming aggregate in update mode into a changelog table at ``out``."""
-    writer = agg.writeStream.outputMode("update").foreachBatch(changelog_sink(out, on_batch))
+                  name: str | None = None, output_mode: str = "update") -> StreamingQuery:
+    """Run a streaming aggregate into a changelog table at ``out``.
+
+    ``update`` mode emits a key whenever its value changes; ``append`` mode
+    (with a watermark) emits each key once, when it can no longer change.
+    """
+    writer = agg.writeStream.outputMode(output_mode).foreachBatch(changelog_sink(out, on_batch))
     return run_checkpointed(writer, checkpoint, trigger, name)
 
 
@@ -77,7 +81,7 @@ def read_changelog(spark: SparkSession, out: str, schema: StructType, keys: list
 
     ``schema`` is the aggregate's schema; an empty changelog gives no rows.
     """
-    full = StructType(list(schema.fields) + [StructField("batch_id", IntegerType())])
+    full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
     try:
         rows = spark.read.schema(full).parquet(out)
     except Exception as err:  # an absent folder means no batch has written yet

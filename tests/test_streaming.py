@@ -146,3 +146,29 @@ def test_leaderboard_after_every_trigger_equals_exact_ranking(spark, scratch_dir
         exact = top_k(build(batch_of(spark, seen)), ["user_name", "language"], 5)
         got = boards.where(F.col("batch_id") == b).select("user_name", "language", "count", "rank")
         assert df_rows(got) == df_rows(exact.select("user_name", "language", "count", "rank"))
+
+
+def test_windows_ranked_once_as_they_complete(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from postwave.operators.windows import top_k_per_window, windowed_counts
+    from postwave.streaming.runner import read_changelog
+
+    landing, out, ckpt, ranks = (f"{scratch_dir}/{n}" for n in ("landing", "out", "ckpt", "ranks"))
+    # made-up posts: three 20-second windows, then a much later post that closes them
+    rows = [(i, "u", lang, None, ts, ts) for i, (lang, ts) in enumerate(
+        [("en", 1.0), ("es", 2.0), ("en", 3.0), ("es", 25.0), ("es", 26.0), ("en", 45.0), ("xx", 500.0)])]
+    for b, part in enumerate([rows[:3], rows[3:6], rows[6:]]):
+        land(landing, f"p{b}.parquet", part)
+        stamp = 1_700_000_000 + b
+        os.utime(f"{landing}/p{b}.parquet", (stamp, stamp))
+    job = WindowCountJob(20, keys=["language"], watermark_delay="30 seconds")
+    stream = spark.readStream.schema(STREAM_POST).option("maxFilesPerTrigger", "1").parquet(landing)
+    job.run(stream, out, ckpt, on_batch=jobs.completed_window_rankings(2, ranks, key="language"))
+    schema = top_k_per_window(windowed_counts(batch_of(spark, rows), "ts", 20, keys=["language"]), 2,
+                              key="language").schema
+    got = read_changelog(spark, ranks, schema, ["window_start", "language"])
+    closed = batch_of(spark, rows[:6])
+    want = top_k_per_window(windowed_counts(closed, "ts", 20, keys=["language"]), 2, key="language")
+    assert df_rows(got.select(*want.columns)) == df_rows(want)
+    assert got.where(F.col("language") == "xx").count() == 0
