@@ -44,19 +44,25 @@ KIND_TOTAL = "total"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def counters_for(eps: float) -> int:
-    """Counters per summary for a relative error of ``eps``: ``m + 1 >= 1/eps``."""
-    return max(1, math.ceil(1.0 / eps) - 1)
+def counters_for(eps: float, k: int = 1) -> int:
+    """Counters per summary for a relative error of ``eps`` (``m + 1 >= 1/eps``), at least ``k``."""
+    return max(k, math.ceil(1.0 / eps) - 1)
 
 
 def merge_counts(summary: pd.Series, counts: pd.Series, m: int) -> pd.Series:
-    """Add exact ``counts`` to a ``summary`` and shrink it back to ``m`` counters."""
+    """Add exact ``counts`` to a ``summary`` and shrink it back to ``m`` counters.
+
+    The ``m`` largest keys stay, each lowered by the ``(m+1)``-th largest
+    value (never below zero).  Keys left at zero are kept: they add nothing
+    to the counters, so the error bound is unchanged, and a summary always
+    names ``min(m, keys seen)`` keys, so a top-k can always list ``k`` keys.
+    """
     merged = counts if summary.empty else summary.add(counts, fill_value=0)
     merged = merged.astype("int64")
     if len(merged) > m:
-        threshold = merged.nlargest(m + 1).iloc[-1]
-        merged = merged - threshold
-        merged = merged[merged > 0]
+        largest = merged.nlargest(m + 1)
+        threshold = largest.iloc[-1]
+        merged = (largest.iloc[:m] - threshold).clip(lower=0)
     return merged
 
 
@@ -75,14 +81,14 @@ def _summary_schema(df: DataFrame, keys: list[str]) -> StructType:
     return StructType(fields + [StructField("count", LongType()), StructField("kind", StringType())])
 
 
-def summarize_partitions(rows: DataFrame, keys: list[str], eps: float) -> DataFrame:
+def summarize_partitions(rows: DataFrame, keys: list[str], eps: float, k: int = 1) -> DataFrame:
     """One Misra-Gries summary per partition of ``rows``, plus each partition's row total.
 
     Output rows are ``(*keys, count, kind)``: ``kind = 'counter'`` for a
     counter and ``'total'`` (keys null) for the number of rows summarized.
     Memory per task is ``m`` counters plus one Arrow batch.
     """
-    m = counters_for(eps)
+    m = counters_for(eps, k)
     schema = _summary_schema(rows, keys)
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -108,7 +114,7 @@ def estimate_top_k(summaries: DataFrame, keys: list[str], k: int, eps: float) ->
     disjoint summaries.  The totals are reduced to one row first; the
     estimate adds ``floor((N - n_hat) / (m + 1))`` to each key's counters.
     """
-    m = counters_for(eps)
+    m = counters_for(eps, k)
     summaries = summaries.persist()
     try:
         totals = summaries.agg(
@@ -136,7 +142,7 @@ def _materialize(ranked: DataFrame) -> DataFrame:
 
 def approx_top_k(rows: DataFrame, keys: list[str], k: int, eps: float) -> DataFrame:
     """The ``k`` most frequent keys of ``rows`` within ``eps * N``, ranked by estimate."""
-    return estimate_top_k(summarize_partitions(rows, keys, eps), keys, k, eps)
+    return estimate_top_k(summarize_partitions(rows, keys, eps, k), keys, k, eps)
 
 
 # ----------------------------------------------------------------- streaming state
@@ -153,7 +159,7 @@ def bucket_column(salt: str, buckets: int):
 
 
 def streaming_summaries(stream: DataFrame, keys: list[str], eps: float, salt: str,
-                        buckets: int = 64) -> DataFrame:
+                        buckets: int = 64, k: int = 1) -> DataFrame:
     """Per-bucket Misra-Gries summaries of a stream, kept in checkpointed state.
 
     Emits, for every bucket touched by a trigger, its whole current summary:
@@ -161,7 +167,7 @@ def streaming_summaries(stream: DataFrame, keys: list[str], eps: float, salt: st
     rows the bucket has seen.  A bucket with no counters emits one row with
     null keys so its row total is still reported.
     """
-    m = counters_for(eps)
+    m = counters_for(eps, k)
     key_types = [stream.schema[k].dataType for k in keys]
     state_schema = _state_schema(key_types)
     out_schema = StructType(
@@ -200,7 +206,10 @@ def streaming_summaries(stream: DataFrame, keys: list[str], eps: float, salt: st
 
 def bucket_summaries_to_rows(current: DataFrame, keys: list[str]) -> DataFrame:
     """Turn the current per-bucket summaries into ``(*keys, count, kind)`` summary rows."""
-    counters = current.where(F.col("count") > 0).select(*keys, "count", F.lit(KIND_COUNTER).alias("kind"))
+    named = F.lit(True)
+    for key in keys:
+        named = named & F.col(key).isNotNull()
+    counters = current.where(named).select(*keys, "count", F.lit(KIND_COUNTER).alias("kind"))
     totals = (
         current.groupBy("bucket").agg(F.max("rows").alias("count"))
         .select(*[F.lit(None).cast(current.schema[k].dataType).alias(k) for k in keys],

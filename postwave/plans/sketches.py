@@ -35,7 +35,7 @@ def _stream_top_k(spark: SparkSession, table_dir: str, job: str, rows_of, keys:
     run = new_run_dir(spark, job)
     current, checkpoint = f"{run}/summaries", f"{run}/checkpoint"
     summaries = sketches.streaming_summaries(rows_of(post_stream(spark, table_dir)), keys, eps,
-                                             salt="tweet_id", buckets=buckets)
+                                             salt="tweet_id", buckets=buckets, k=k)
 
     def keep_current(batch: DataFrame, batch_id: int) -> None:
         # each touched bucket replaces its own folder; a replayed batch writes the same summaries
@@ -44,7 +44,7 @@ def _stream_top_k(spark: SparkSession, table_dir: str, job: str, rows_of, keys:
 
     run_checkpointed(summaries.writeStream.outputMode("update").foreachBatch(keep_current), checkpoint)
     schema = sketches.streaming_summaries(rows_of(spark.createDataFrame([], STREAM_POST)), keys, eps,
-                                          salt="tweet_id", buckets=buckets).schema
+                                          salt="tweet_id", buckets=buckets, k=k).schema
     try:
         stored = spark.read.schema(schema).parquet(current)
     except Exception as err:  # no trigger wrote summaries: the stream was empty

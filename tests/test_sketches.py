@@ -114,3 +114,12 @@ def test_approximate_jobs_meet_their_bounds_on_the_tables(spark, table_dir):
     users = Counter((r.user_name, r.language) for r in drop_unnamed_users(filter_language_ci(stream, "en")).collect())
     ranked = approx.approx_running_top_users(spark, table_dir, "en", 20, eps).collect()
     check_bounds([((r.user_name, r.language), r.estimate) for r in ranked], users, 20, eps)
+
+
+def test_flat_data_still_lists_k_keys(spark):
+    eps, k = 0.05, 10
+    keys = [f"k{i}" for i in range(3000)]
+    df = spark.createDataFrame([(x,) for x in keys], "key string").repartition(4)
+    ranked = sketches.approx_top_k(df, ["key"], k, eps).collect()
+    assert len(ranked) == k
+    check_bounds([(r.key, r.estimate) for r in ranked], Counter(keys), k, eps)
