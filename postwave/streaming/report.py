@@ -26,16 +26,26 @@ REPORT_SCHEMA = StructType([
 STORED_REPORT_SCHEMA = StructType(list(REPORT_SCHEMA.fields) + [StructField("batch_id", LongType())])
 
 
-def report_stream(df: DataFrame, checkpoint: str, n: int = 10, output_mode: str = "complete",
+def report_stream(df: DataFrame, checkpoint: str, n: int = 10, label: str | None = None,
+                  output_mode: str = "append", order: list[str] | None = None,
                   trigger: dict | None = None) -> StreamingQuery:
-    """Print the first ``n`` rows of a streaming result on every trigger (console sink).
+    """Print, on every trigger, a time header, an optional label and the first ``n`` rows.
 
-    Use ``output_mode="complete"`` for aggregates and ``"append"`` for plain rows.
+    ``df`` is any streaming result (``output_mode="update"`` or
+    ``"complete"`` for aggregates); ``order`` sorts the rows shown.  Only
+    ``n`` rows reach the driver per trigger.
     """
-    writer = (
-        df.writeStream.format("console").option("numRows", str(n)).option("truncate", "false")
-        .outputMode(output_mode)
-    )
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        rows = (batch.orderBy(*order) if order else batch).limit(n).collect()
+        lines = ["-------------------------------------------", f"Time: {int(time.time() * 1000)} ms",
+                 "-------------------------------------------"]
+        if label:
+            lines.append(label)
+        lines += [str(tuple(row)) for row in rows]
+        print("\n".join(lines), flush=True)
+
+    writer = df.writeStream.outputMode(output_mode).foreachBatch(show)
     return run_checkpointed(writer, checkpoint, trigger)
 
 
