@@ -59,3 +59,13 @@ def test_console_report_shows_the_latest_window_ranking(spark, table_dir, capsys
     expected = [f"({r.language_name},{r['count']})" for r in ranking.where(F.col("window_start") == latest).orderBy("rank").collect()]
     assert lines[4:] == expected
     assert "Time: " in capsys.readouterr().out
+
+
+def test_export_all_languages_keeps_awkward_codes(spark, scratch_dir):
+    # Made-up posts whose language codes are empty, numeric, contain a slash or differ in case.
+    base = {"id": 1, "text": "t", "timestamp_ms": 1, "user": {"id": 2, "name": "n", "followers_count": 0}}
+    codes = ["", "1", "x/y", "EN", "en", "en"]
+    rows = [("f", i, json.dumps(dict(base, lang=code))) for i, code in enumerate(codes)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    written = {r.language: r.posts for r in exports.export_all_languages_to(spark, lines, f"{scratch_dir}/all").collect()}
+    assert written == {"": 1, "1": 1, "x/y": 1, "EN": 1, "en": 2}
