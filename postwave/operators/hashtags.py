@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -108,15 +109,28 @@ def _source_name(identity: str) -> str:
     return re.sub(r"[^A-Za-z0-9_.-]", "_", identity)
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable parquet table (a finished write)."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def create_hashtag_store(items: DataFrame, store: str) -> None:
     """Start a store from a stored hashtag table (``counter`` and ``tweet_ids``).
 
-    Does nothing when the store already has its starting table.
+    Does nothing when the store already has its starting table; a starting
+    table left unfinished by a failed write is written again.
     """
+    spark = items.sparkSession
     counts = items.select("hashtag", "language", F.col("counter").cast("bigint").alias("count"))
     ids = items.select("hashtag", "language", F.explode("tweet_ids").alias("tweet_id"))
-    counts.write.mode("ignore").parquet(f"{store}/counts/source={BASE_SOURCE}")
-    ids.write.mode("ignore").parquet(f"{store}/ids/source={BASE_SOURCE}")
+    for part, rows in (("counts", counts), ("ids", ids)):
+        path = f"{store}/{part}/source={BASE_SOURCE}"
+        if not _committed(spark, path):
+            rows.write.mode("overwrite").parquet(path)
 
 
 def upsert_hashtags(posts: DataFrame, store: str, batch_identity: str) -> None:
