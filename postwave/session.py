@@ -76,5 +76,8 @@ def checkpointed(df):
     they are computed once, and a lost executor re-reads the files instead
     of recomputing the chain.
     """
-    working_dir(df.sparkSession)
+    spark = df.sparkSession
+    base = working_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{base}/checkpoints")
     return df.checkpoint(eager=True)
