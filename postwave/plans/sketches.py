@@ -29,9 +29,19 @@ def approx_top_bigrams(spark: SparkSession, table_dir: str, lang: str = "en", k:
     return sketches.approx_top_k(pairs, ["w1", "w2"], k, eps)
 
 
+def _buckets(spark: SparkSession, buckets: int | None) -> int:
+    """Summary buckets: by default one per shuffle partition, so the state spreads over the cluster."""
+    return buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _stream_top_k(spark: SparkSession, table_dir: str, job: str, rows_of, keys: list[str], k: int,
-                  eps: float, buckets: int) -> DataFrame:
-    """Keep salted per-bucket summaries of a stream in state; rank the merged estimates."""
+                  eps: float, buckets: int | None) -> DataFrame:
+    """Keep salted per-bucket summaries of a stream in state; rank the merged estimates.
+
+    The state holds at most ``buckets * max(k, ceil(1/eps))`` counters,
+    whatever the number of distinct keys.
+    """
+    buckets = _buckets(spark, buckets)
     run = new_run_dir(spark, job)
     current, checkpoint = f"{run}/summaries", f"{run}/checkpoint"
     summaries = sketches.streaming_summaries(rows_of(post_stream(spark, table_dir)), keys, eps,
@@ -55,7 +65,7 @@ def _stream_top_k(spark: SparkSession, table_dir: str, job: str, rows_of, keys:
 
 
 def approx_top_hashtags(spark: SparkSession, table_dir: str, lang: str = "en", k: int = 10,
-                        eps: float = 0.001, buckets: int = 16) -> DataFrame:
+                        eps: float = 0.001, buckets: int | None = None) -> DataFrame:
     """The ``k`` most-used hashtags of ``lang`` (exact) over the stream, from bounded state."""
     def rows_of(stream: DataFrame) -> DataFrame:
         return filter_language(explode_hashtags(stream), lang).select("tweet_id", "hashtag")
@@ -65,7 +75,7 @@ def approx_top_hashtags(spark: SparkSession, table_dir: str, lang: str = "en", k
 
 
 def approx_running_top_users(spark: SparkSession, table_dir: str, lang: str = "en", k: int = 20,
-                             eps: float = 0.001, buckets: int = 16) -> DataFrame:
+                             eps: float = 0.001, buckets: int | None = None) -> DataFrame:
     """The ``k`` most active named users of ``lang`` (ignoring case) since the stream
     began, from state whose size does not depend on the number of users."""
     def rows_of(stream: DataFrame) -> DataFrame:
