@@ -172,3 +172,17 @@ def test_windows_ranked_once_as_they_complete(spark, scratch_dir):
     want = top_k_per_window(windowed_counts(closed, "ts", 20, keys=["language"]), 2, key="language")
     assert df_rows(got.select(*want.columns)) == df_rows(want)
     assert got.where(F.col("language") == "xx").count() == 0
+
+
+def test_user_counts_ignore_case_for_the_filter_but_keep_exact_pairs(spark):
+    rows = [(1, "ana", "en", None, 1.0, 1.0), (2, "ana", "EN", None, 2.0, 2.0), (3, "", "en", None, 3.0, 3.0),
+            (4, "  ", "en", None, 4.0, 4.0), (5, None, "en", None, 5.0, 5.0), (6, "bob", None, None, 6.0, 6.0),
+            (7, "bob", "es", None, 7.0, 7.0)]
+    counts = jobs.language_user_counts(batch_of(spark, rows), "en")
+    assert {(r.user_name, r.language): r["count"] for r in counts.collect()} == {
+        ("ana", "en"): 1, ("ana", "EN"): 1, ("  ", "en"): 1,
+    }
+    everyone = jobs.running_user_counts(batch_of(spark, rows))
+    assert {(r.user_name, r.language) for r in everyone.collect()} == {
+        ("ana", "en"), ("ana", "EN"), ("", "en"), ("  ", "en"), ("bob", None), ("bob", "es"),
+    }
