@@ -121,3 +121,20 @@ def retweet_delay(posts: DataFrame) -> DataFrame:
         (F.col("first_ms") - F.col("original_ms")).alias("first_delay_ms"),
         (F.col("last_ms") - F.col("original_ms")).alias("last_delay_ms"),
     )
+
+
+def retweet_share(posts: DataFrame) -> DataFrame:
+    """Per language code: ``posts``, ``retweets``, ``originals`` and ``retweet_share``
+    (retweets over posts), from one partial aggregate."""
+    return (
+        posts.groupBy("language")
+        .agg(
+            F.count(F.lit(1)).alias("posts"),
+            F.count_if(F.col("is_retweet")).alias("retweets"),
+        )
+        .select(
+            "language", "posts", "retweets",
+            (F.col("posts") - F.col("retweets")).alias("originals"),
+            (F.col("retweets") / F.col("posts")).alias("retweet_share"),
+        )
+    )

@@ -27,7 +27,7 @@ JOB_NAMES = [
     "arrival_time_language_counts", "stream_top_languages", "stream_top_languages_by_arrival",
     "stream_window_top_languages", "stream_console_report", "running_user_counts",
     "stream_top_users", "top_users_per_language", "approx_running_top_users", "land_post_stream",
-    "stream_language_export", "retweet_delay", "duplicate_deliveries",
+    "stream_language_export", "retweet_delay", "duplicate_deliveries", "retweet_share", "trending_hashtags",
 ]
 
 

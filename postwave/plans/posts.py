@@ -88,6 +88,11 @@ def retweet_delay(spark: SparkSession, table_dir: str) -> DataFrame:
     return retweets.retweet_delay(tables.extended_posts(spark, table_dir))
 
 
+def retweet_share(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per language code: valid posts, retweets, originals and the share of retweets."""
+    return retweets.retweet_share(tables.extended_posts(spark, table_dir))
+
+
 # ------------------------------------------------------------------ reference SQL
 
 TOKENIZE_POSTS_SQL = sql_parts.TOKENIZED
@@ -156,3 +161,10 @@ JOIN (SELECT tweet_id, min(timestamp_ms) AS original_ms
       FROM ({sql_parts.EXTENDED_POSTS}) p WHERE NOT is_retweet GROUP BY tweet_id) o
   ON o.tweet_id = r.retweeted_tweet_id
 """
+
+RETWEET_SHARE_SQL = f"""
+SELECT language, count(*) AS posts, count(*) FILTER (WHERE is_retweet) AS retweets,
+       count(*) FILTER (WHERE NOT is_retweet) AS originals,
+       CAST(count(*) FILTER (WHERE is_retweet) AS DOUBLE) / count(*) AS retweet_share
+FROM ({sql_parts.EXTENDED_POSTS}) p GROUP BY language
+"""

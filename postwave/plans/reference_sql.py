@@ -33,6 +33,7 @@ def reference_sql() -> dict[str, str]:
         "retweets_of_top_authors": posts.RETWEETS_OF_TOP_AUTHORS_SQL,
         "most_retweeted": posts.MOST_RETWEETED_SQL,
         "retweet_delay": posts.RETWEET_DELAY_SQL,
+        "retweet_share": posts.RETWEET_SHARE_SQL,
         "read_language_map": stream_tables.READ_LANGUAGE_MAP_SQL,
         "language_name_counts": stream_tables.LANGUAGE_NAME_COUNTS_SQL,
         "unmapped_language_codes": stream_tables.UNMAPPED_LANGUAGE_CODES_SQL,
@@ -57,6 +58,7 @@ def reference_sql() -> dict[str, str]:
         "stream_top_languages_by_arrival": streams.STREAM_TOP_LANGUAGES_BY_ARRIVAL_SQL,
         "stream_window_top_languages": streams.STREAM_WINDOW_TOP_LANGUAGES_SQL,
         "window_hashtag_counts": streams.WINDOW_HASHTAG_COUNTS_SQL,
+        "trending_hashtags": streams.TRENDING_HASHTAGS_SQL,
         "running_user_counts": streams.RUNNING_USER_COUNTS_SQL,
         "stream_top_users": streams.STREAM_TOP_USERS_SQL,
         "top_users_per_language": streams.TOP_USERS_PER_LANGUAGE_SQL,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postwave.functions.format import format_result
 from postwave.operators import hashtags as hashtag_ops
+from postwave.operators.ranking import top_k_per_group
 from postwave.operators.windows import top_k_per_window
 from postwave.plans import sql_parts, tables
 from postwave.schemas import STREAM_POST
@@ -179,6 +180,13 @@ def window_hashtag_counts(spark: SparkSession, table_dir: str, size_s: int = 60)
     return job.read(spark, out, schema)
 
 
+def trending_hashtags(spark: SparkSession, table_dir: str, k: int = 5, size_s: int = 60) -> DataFrame:
+    """The ``k`` most-used hashtags of each language in each minute of event time, ranked."""
+    counts = window_hashtag_counts(spark, table_dir, size_s)
+    ranked = top_k_per_group(counts, ["window_start", "language"], ["hashtag"], k)
+    return ranked.select("window_start", "window_end", "language", "rank", "hashtag", "count")
+
+
 # ----------------------------------------------------------------- running user counts
 
 
@@ -342,3 +350,10 @@ HASHTAG_POSTS_SQL = f"""
 SELECT unnest(tweet_ids) AS tweet_id
 FROM ({sql_parts.HASHTAG_TABLE_AFTER_STREAM}) t WHERE hashtag = 'VoteNow' AND language = 'en'
 """
+
+TRENDING_HASHTAGS_SQL = f"""
+SELECT window_start, window_end, language, CAST(rank AS INTEGER) AS rank, hashtag, count
+FROM (SELECT *, row_number() OVER (PARTITION BY window_start, language ORDER BY count DESC, hashtag) AS rank
+      FROM ({WINDOW_HASHTAG_COUNTS_SQL}) c) r
+WHERE rank <= 5
+"""
