@@ -6,8 +6,10 @@ The hashtag table is kept in normalized form under one folder:
 - ``ids/source=S``: ``(hashtag, language, tweet_id)``, one row per occurrence,
 
 where ``S`` is ``base`` for the starting table and one name per applied
-batch.  Applying a batch overwrites only its own ``source`` folder, so a
-replayed batch changes nothing and concurrent readers see whole batches.
+batch.  Applying a batch overwrites only its own ``source`` folders, so a
+replayed batch changes nothing.  A batch is listed in ``manifest/`` only
+after both of its folders are written, and readers take only listed
+sources, so a half-written batch is never read.
 Counts are read with a partial aggregate; id lists are only assembled when
 the list form of the table is asked for, and a single key's posts are read
 with a pushed-down filter instead of a list.
@@ -20,7 +22,7 @@ import re
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from postwave.operators.filters import filter_language, filter_taggable
 from postwave.operators.ranking import top_k, top_k_per_group
@@ -29,11 +31,16 @@ COUNTS_SCHEMA = StructType([
     StructField("hashtag", StringType()),
     StructField("language", StringType()),
     StructField("count", LongType()),
+    StructField("source", StringType()),
 ])
 IDS_SCHEMA = StructType([
     StructField("hashtag", StringType()),
     StructField("language", StringType()),
     StructField("tweet_id", LongType()),
+    StructField("source", StringType()),
+])
+MANIFEST_SCHEMA = StructType([
+    StructField("source", StringType()),
 ])
 BASE_SOURCE = "base"
 
@@ -109,28 +116,43 @@ def _source_name(identity: str) -> str:
     return re.sub(r"[^A-Za-z0-9_.-]", "_", identity)
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable parquet table (a finished write)."""
+def _commit(spark: SparkSession, store: str, source: str) -> None:
+    """List ``source`` in the store's manifest (after its folders are written)."""
+    marker = spark.createDataFrame([(True,)], "committed boolean")
+    marker.coalesce(1).write.mode("overwrite").parquet(f"{store}/manifest/source={source}")
+
+
+def _committed_sources(spark: SparkSession, store: str) -> DataFrame:
+    """The sources listed in the manifest (one row per applied batch)."""
+    schema = StructType([StructField("committed", BooleanType()), *MANIFEST_SCHEMA.fields])
     try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+        listed = spark.read.schema(schema).parquet(f"{store}/manifest")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return listed.select("source")
+
+
+def _has_source(spark: SparkSession, store: str, source: str) -> bool:
+    listed = _committed_sources(spark, store)
+    return listed.where(F.col("source") == F.lit(source)).limit(1).count() > 0
 
 
 def create_hashtag_store(items: DataFrame, store: str) -> None:
     """Start a store from a stored hashtag table (``counter`` and ``tweet_ids``).
 
-    Does nothing when the store already has its starting table; a starting
+    Does nothing when the store already lists its starting table; a starting
     table left unfinished by a failed write is written again.
     """
     spark = items.sparkSession
+    if _has_source(spark, store, BASE_SOURCE):
+        return
     counts = items.select("hashtag", "language", F.col("counter").cast("bigint").alias("count"))
     ids = items.select("hashtag", "language", F.explode("tweet_ids").alias("tweet_id"))
-    for part, rows in (("counts", counts), ("ids", ids)):
-        path = f"{store}/{part}/source={BASE_SOURCE}"
-        if not _committed(spark, path):
-            rows.write.mode("overwrite").parquet(path)
+    counts.write.mode("overwrite").parquet(f"{store}/counts/source={BASE_SOURCE}")
+    ids.write.mode("overwrite").parquet(f"{store}/ids/source={BASE_SOURCE}")
+    _commit(spark, store, BASE_SOURCE)
 
 
 def upsert_hashtags(posts: DataFrame, store: str, batch_identity: str) -> None:
@@ -138,24 +160,32 @@ def upsert_hashtags(posts: DataFrame, store: str, batch_identity: str) -> None:
 
     New keys start at zero; known keys add the batch's occurrences and ids.
     Writing the same identity again replaces that batch's contribution, so a
-    retried batch is applied once.
+    retried batch is applied once.  The batch becomes visible to readers when
+    both of its folders are written.
     """
+    spark = posts.sparkSession
     occurrences = explode_hashtags(posts).select("hashtag", "language", "tweet_id")
     source = _source_name(batch_identity)
     counts = occurrences.groupBy("hashtag", "language").agg(F.count(F.lit(1)).alias("count"))
     counts.write.mode("overwrite").parquet(f"{store}/counts/source={source}")
     occurrences.write.mode("overwrite").parquet(f"{store}/ids/source={source}")
+    _commit(spark, store, source)
+
+
+def _listed(spark: SparkSession, store: str, part: str, schema: StructType) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(f"{store}/{part}")
+    return rows.join(_committed_sources(spark, store), "source", "left_semi")
 
 
 def read_hashtag_counts(spark: SparkSession, store: str) -> DataFrame:
     """Current ``(hashtag, language, count)`` of every key of the store."""
-    parts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{store}/counts")
+    parts = _listed(spark, store, "counts", COUNTS_SCHEMA)
     return parts.groupBy("hashtag", "language").agg(F.sum("count").cast("bigint").alias("count"))
 
 
 def read_hashtag_ids(spark: SparkSession, store: str) -> DataFrame:
     """Every stored ``(hashtag, language, tweet_id)`` occurrence of the store."""
-    return spark.read.schema(IDS_SCHEMA).parquet(f"{store}/ids").select("hashtag", "language", "tweet_id")
+    return _listed(spark, store, "ids", IDS_SCHEMA).select("hashtag", "language", "tweet_id")
 
 
 def read_hashtag_table(spark: SparkSession, store: str) -> DataFrame:

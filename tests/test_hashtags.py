@@ -86,3 +86,12 @@ def test_audit_finds_miscounted_and_repeated_lists(spark):
         ("ok", "en", 2, [1, 2]), ("lost", "en", 3, [1, 2]), ("twice", "en", 2, [1, 1]),
     ]))
     assert {(r.hashtag, r.list_size, r.distinct_ids) for r in audit.collect()} == {("lost", 2, 2), ("twice", 2, 1)}
+
+
+def test_unlisted_batch_folders_are_not_read(spark, scratch_dir):
+    store = f"{scratch_dir}/store"
+    hashtags.create_hashtag_store(items(spark, [("x", "en", 1, [1])]), store)
+    # a batch whose write stopped before it was listed in the manifest
+    half = spark.createDataFrame([("x", "en", 5)], "hashtag string, language string, count long")
+    half.write.parquet(f"{store}/counts/source=half-0")
+    assert table(hashtags.read_hashtag_table(spark, store)) == {("x", "en"): (1, [1])}
