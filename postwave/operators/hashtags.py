@@ -164,11 +164,13 @@ def upsert_hashtags(posts: DataFrame, store: str, batch_identity: str) -> None:
     both of its folders are written.
     """
     spark = posts.sparkSession
-    occurrences = explode_hashtags(posts).select("hashtag", "language", "tweet_id")
     source = _source_name(batch_identity)
-    counts = occurrences.groupBy("hashtag", "language").agg(F.count(F.lit(1)).alias("count"))
-    counts.write.mode("overwrite").parquet(f"{store}/counts/source={source}")
-    occurrences.write.mode("overwrite").parquet(f"{store}/ids/source={source}")
+    ids_path, counts_path = f"{store}/ids/source={source}", f"{store}/counts/source={source}"
+    explode_hashtags(posts).select("hashtag", "language", "tweet_id").write.mode("overwrite").parquet(ids_path)
+    # counted from the ids just written, so the batch's rows are exploded once
+    written = spark.read.parquet(ids_path)
+    counts = written.groupBy("hashtag", "language").agg(F.count(F.lit(1)).alias("count"))
+    counts.write.mode("overwrite").parquet(counts_path)
     _commit(spark, store, source)
 
 

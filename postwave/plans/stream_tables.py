@@ -56,8 +56,8 @@ def upsert_hashtags(spark: SparkSession, table_dir: str, start: str | None = Non
                     end: str | None = None) -> DataFrame:
     """Merge the stream posts received in ``[start, end)`` into a copy of the stored table.
 
-    The batch is applied twice under the same identity to show that a
-    retried batch is counted once.
+    The batch is applied under an identity made from its bounds, so running
+    it again on the same store replaces it instead of counting it twice.
     """
     store = new_run_dir(spark, "upsert_hashtags")
     hashtags.create_hashtag_store(tables.hashtag_items(spark, table_dir), store)
@@ -68,7 +68,6 @@ def upsert_hashtags(spark: SparkSession, table_dir: str, start: str | None = Non
         batch = batch.where(F.col("received_at") < F.lit(end).cast("timestamp"))
     identity = f"manual-{start or 'begin'}-{end or 'end'}"
     hashtags.upsert_hashtags(batch, store, identity)
-    hashtags.upsert_hashtags(batch, store, identity)
     return hashtags.read_hashtag_table(spark, store)
 
 
