@@ -27,8 +27,9 @@ def test_command_line_runs_a_job(spark, table_dir, capsys):
 def test_console_report_prints_label_and_rows(spark, scratch_dir, capsys):
     t = dt.datetime(2025, 3, 14, 19, 0, 0)
     landing = f"{scratch_dir}/landing"
-    spark.createDataFrame([(1, "ana", "en", None, t, t), (2, "ana", "en", None, t, t)], STREAM_POST) \
-        .write.parquet(landing)
+    # made-up stream records for the test
+    records = spark.createDataFrame([(1, "ana", "en", None, t, t), (2, "ana", "en", None, t, t)], STREAM_POST)
+    records.write.parquet(landing)
     stream = spark.readStream.schema(STREAM_POST).parquet(landing)
     report_stream(running_user_counts(stream), f"{scratch_dir}/ckpt", n=5, label="Top users",
                   output_mode="complete", order=["user_name"])

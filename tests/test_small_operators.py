@@ -36,6 +36,7 @@ def test_result_formats(spark):
 
 
 def test_posts_to_json_field_order_and_exact_ids(spark):
+    # a made-up post for the test
     df = spark.createDataFrame([(9007199254740993, "a\\nb", 1, "Ana", "es", 10)],
                                "tweet_id long, text string, user_id long, user_name string, language string, "
                                "timestamp_ms long")

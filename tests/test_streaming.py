@@ -175,6 +175,7 @@ def test_windows_ranked_once_as_they_complete(spark, scratch_dir):
 
 
 def test_user_counts_ignore_case_for_the_filter_but_keep_exact_pairs(spark):
+    # made-up stream records: one name in two spellings of a code, empty, spaces-only and null names
     rows = [(1, "ana", "en", None, 1.0, 1.0), (2, "ana", "EN", None, 2.0, 2.0), (3, "", "en", None, 3.0, 3.0),
             (4, "  ", "en", None, 4.0, 4.0), (5, None, "en", None, 5.0, 5.0), (6, "bob", None, None, 6.0, 6.0),
             (7, "bob", "es", None, 7.0, 7.0)]
