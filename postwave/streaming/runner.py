@@ -76,23 +76,64 @@ def run_changelog(agg: DataFrame, out: str, checkpoint: str, trigger: dict | Non
     return run_checkpointed(writer, checkpoint, trigger, name)
 
 
-def read_changelog(spark: SparkSession, out: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """The current table of a changelog: per key, the row of the latest batch.
-
-    ``schema`` is the aggregate's schema; an empty changelog gives no rows.
-    """
+def _batches(spark: SparkSession, out: str, schema: StructType) -> DataFrame | None:
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
     try:
-        rows = spark.read.schema(full).parquet(out)
+        return spark.read.schema(full).parquet(out)
     except Exception as err:  # an absent folder means no batch has written yet
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def _latest_per_key(rows: DataFrame, schema: StructType, keys: list[str]) -> DataFrame:
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("latest")
     return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"latest.{v}").alias(v) for v in values])
 
 
+def read_changelog(spark: SparkSession, out: str, schema: StructType, keys: list[str],
+                   snapshots: str | None = None) -> DataFrame:
+    """The current table of a changelog: per key, the row of the latest batch.
+
+    ``schema`` is the aggregate's schema; an empty changelog gives no rows.
+    With ``snapshots`` (written by :func:`snapshot_changelog`), the latest
+    snapshot is combined with the batches after it only, so batch folders
+    older than the snapshot are not read.
+    """
+    rows = _batches(spark, out, schema)
+    snapshot = _batches(spark, snapshots, schema) if snapshots else None
+    if snapshot is not None:
+        upto = snapshot.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            snapshot = snapshot.where(F.col("batch_id") == F.lit(upto))
+            newer = rows.where(F.col("batch_id") > F.lit(upto)) if rows is not None else None
+            rows = snapshot if newer is None else snapshot.unionByName(newer)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return _latest_per_key(rows, schema, keys)
+
+
+def snapshot_changelog(spark: SparkSession, out: str, schema: StructType, keys: list[str],
+                       snapshots: str) -> int | None:
+    """Write the current table of a changelog as a snapshot under ``snapshots``.
+
+    The snapshot is stored as ``snapshots/batch_id=N`` for the latest batch
+    ``N`` it covers; later reads with ``snapshots`` start from it.  Returns
+    ``N``, or ``None`` for an empty changelog.  Run it between triggers or
+    on a schedule; it reads the changelog once and deletes nothing.
+    """
+    current_rows = read_changelog(spark, out, schema, keys, snapshots)
+    rows = _batches(spark, out, schema)
+    if rows is None:
+        return None
+    upto = rows.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    current_rows.write.mode("overwrite").parquet(f"{snapshots}/batch_id={upto}")
+    return int(upto)
+
+
 def run_file_sink(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
                   fmt: str = "parquet", name: str | None = None) -> StreamingQuery:
     """Append a stream's rows to files at ``out`` exactly once.

@@ -187,3 +187,21 @@ def test_user_counts_ignore_case_for_the_filter_but_keep_exact_pairs(spark):
     assert {(r.user_name, r.language) for r in everyone.collect()} == {
         ("ana", "en"), ("ana", "EN"), ("", "en"), ("  ", "en"), ("bob", None), ("bob", "es"),
     }
+
+
+def test_snapshot_then_newer_batches_equals_the_full_changelog(spark, scratch_dir):
+    from postwave.streaming.runner import read_changelog, snapshot_changelog
+
+    landing, out, ckpt, snaps = (f"{scratch_dir}/{n}" for n in ("landing", "out", "ckpt", "snaps"))
+    build = jobs.running_user_counts
+    schema = build(spark.createDataFrame([], STREAM_POST)).schema
+    keys = ["user_name", "language"]
+    land(landing, "a.parquet", FIRST)
+    jobs.run_running_counts(build(read_post_stream(spark, landing)), out, ckpt)
+    assert snapshot_changelog(spark, out, schema, keys, snaps) == 0
+    land(landing, "b.parquet", SECOND)
+    jobs.run_running_counts(build(read_post_stream(spark, landing)), out, ckpt)
+    full = read_changelog(spark, out, schema, keys)
+    combined = read_changelog(spark, out, schema, keys, snapshots=snaps)
+    assert df_rows(combined) == df_rows(full)
+    assert {(r.user_name, r.language): r["count"] for r in combined.collect()}[("ana", "EN")] == 2
