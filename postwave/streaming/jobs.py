@@ -58,10 +58,10 @@ class WindowCountJob:
         return run_changelog(self.aggregate(rows), out, checkpoint, trigger, on_batch,
                              output_mode=self.output_mode)
 
-    def read(self, spark: SparkSession, out: str, rows_schema) -> DataFrame:
-        """Current counts, from the changelog at ``out``."""
+    def read(self, spark: SparkSession, out: str, rows_schema, snapshots: str | None = None) -> DataFrame:
+        """Current counts, from the changelog at ``out`` (and its snapshots, when given)."""
         schema = self.aggregate(spark.createDataFrame([], rows_schema)).schema
-        return read_changelog(spark, out, schema, ["window_start", "window_end", *self.keys])
+        return read_changelog(spark, out, schema, ["window_start", "window_end", *self.keys], snapshots)
 
 
 def language_rows(stream: DataFrame, lang_map: DataFrame) -> DataFrame:
@@ -102,9 +102,10 @@ def run_running_counts(counts: DataFrame, out: str, checkpoint: str, trigger: di
     return run_changelog(counts, out, checkpoint, trigger, on_batch)
 
 
-def read_running_counts(spark: SparkSession, out: str, keys: list[str], counts_schema) -> DataFrame:
-    """Current running counts from their changelog."""
-    return read_changelog(spark, out, counts_schema, keys)
+def read_running_counts(spark: SparkSession, out: str, keys: list[str], counts_schema,
+                        snapshots: str | None = None) -> DataFrame:
+    """Current running counts from their changelog (and its snapshots, when given)."""
+    return read_changelog(spark, out, counts_schema, keys, snapshots)
 
 
 # ----------------------------------------------------------------- exports and landing
