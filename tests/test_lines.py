@@ -30,3 +30,15 @@ def test_positions_survive_split_files(spark, scratch_dir):
     want = {("day1/a.jsonl", i + 1): line for i, line in enumerate(big)}
     want.update({("day2/b.jsonl", i + 1): line for i, line in enumerate(small)})
     assert got == want
+
+
+def test_single_file_and_list_of_files(spark, scratch_dir):
+    root = f"{scratch_dir}/landing"
+    write(f"{root}/a.jsonl", ["one", "", "three"])
+    write(f"{root}/b.jsonl", ["x"])
+    single = read_lines(spark, f"{root}/a.jsonl", root=root).collect()
+    assert sorted((r.file_name, r.line_no, r.line) for r in single) == [
+        ("a.jsonl", 1, "one"), ("a.jsonl", 2, ""), ("a.jsonl", 3, "three"),
+    ]
+    both = read_lines(spark, [f"{root}/a.jsonl", f"{root}/b.jsonl"], root=root).collect()
+    assert len(both) == 4 and ("b.jsonl", 1, "x") in {(r.file_name, r.line_no, r.line) for r in both}
