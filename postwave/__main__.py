@@ -1,8 +1,10 @@
-"""Command line: ``python -m postwave <job> <table_dir> [--show N]``.
+"""Command line: ``python -m postwave <job> <table_dir> [--param key=value ...] [--show N]``.
 
 Runs one ready-made job over the tables in ``table_dir`` and prints its
-first rows.  Set ``spark.checkpoint.dir`` (for example through
-``spark-submit --conf``) to the shared folder for job outputs.
+first rows.  ``--param`` sets a job parameter (``lang=es``, ``k=5``,
+``delay_s=120``); whole numbers and decimals are passed as numbers.  Set
+``spark.checkpoint.dir`` (for example through ``spark-submit --conf``) to
+the shared folder for job outputs.
 """
 
 from __future__ import annotations
@@ -13,14 +15,28 @@ from postwave.plans.catalog import JOB_NAMES, job
 from postwave.session import build_session
 
 
+def parse_param(text: str) -> tuple[str, object]:
+    """``key=value`` with the value as an int, a float or the text itself."""
+    key, sep, value = text.partition("=")
+    if not sep or not key:
+        raise argparse.ArgumentTypeError(f"expected key=value, got {text!r}")
+    for kind in (int, float):
+        try:
+            return key, kind(value)
+        except ValueError:
+            pass
+    return key, value
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="postwave")
     parser.add_argument("job", choices=JOB_NAMES)
     parser.add_argument("table_dir")
+    parser.add_argument("--param", action="append", type=parse_param, default=[])
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
     spark = build_session(f"postwave-{args.job}")
-    job(args.job)(spark, args.table_dir).show(args.show, truncate=False)
+    job(args.job)(spark, args.table_dir, **dict(args.param)).show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

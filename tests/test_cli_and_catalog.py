@@ -24,6 +24,12 @@ def test_command_line_runs_a_job(spark, table_dir, capsys):
     assert "rank" in out and "hashtag" in out
 
 
+def test_command_line_passes_parameters(spark, table_dir, capsys):
+    main(["top_hashtags", table_dir, "--param", "lang=es", "--param", "k=2"])
+    lines = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|") and "es" in line]
+    assert len(lines) == 2
+
+
 def test_console_report_prints_label_and_rows(spark, scratch_dir, capsys):
     t = dt.datetime(2025, 3, 14, 19, 0, 0)
     landing = f"{scratch_dir}/landing"
