@@ -205,3 +205,13 @@ def test_snapshot_then_newer_batches_equals_the_full_changelog(spark, scratch_di
     combined = read_changelog(spark, out, schema, keys, snapshots=snaps)
     assert df_rows(combined) == df_rows(full)
     assert {(r.user_name, r.language): r["count"] for r in combined.collect()}[("ana", "EN")] == 2
+
+
+def test_completed_window_rankings_job_on_the_table(spark, table_dir):
+    from postwave.plans import streams
+
+    bounded = streams.stream_top_languages(spark, table_dir, watermark_delay="30 minutes")
+    exact = streams.stream_top_languages(spark, table_dir)
+    got, want = df_rows(bounded), df_rows(exact.select(*bounded.columns))
+    # every window ranked as it completed is ranked exactly; windows still open at the end are not ranked
+    assert got and all(want[row] >= n for row, n in got.items())
