@@ -25,7 +25,7 @@ from postwave.streaming import jobs
 from postwave.streaming.jobs import WindowCountJob
 from postwave.streaming.leaderboard import Leaderboard
 from postwave.streaming.runner import read_changelog
-from postwave.streaming.report import ranking_reporter, read_report
+from postwave.streaming.report import board_reporter, read_report
 
 
 def post_stream(spark: SparkSession, table_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -150,18 +150,22 @@ def stream_window_top_languages(spark: SparkSession, table_dir: str, k: int = 15
 
 def stream_console_report(spark: SparkSession, table_dir: str, k: int = 10, size_s: int = 20) -> DataFrame:
     """Print, on every trigger, a time header, a label and the top language names of the
-    latest window; returns the printed lines."""
+    newest window the trigger changed; returns the printed lines.
+
+    The rankings are kept as per-window boards updated from the changed counts,
+    so a trigger never re-reads the whole count table.
+    """
     run = new_run_dir(spark, "stream_console_report")
     out, checkpoint, report_dir = f"{run}/out", f"{run}/checkpoint", f"{run}/report"
     job = WindowCountJob(size_s, keys=["language_name"])
-    schema = _joined_schema(spark, table_dir)
+    counts_schema = job.aggregate(spark.createDataFrame([], _joined_schema(spark, table_dir))).schema
+    board = Leaderboard(spark, f"{run}/board", counts_schema, ["language_name"], k,
+                        group=["window_start", "window_end"])
+
     def lines(ranked: DataFrame) -> DataFrame:
         return ranked.select(format_result("name_count").alias("line"))
 
-    hook = ranking_reporter(
-        spark, f"Top {k} languages per {size_s}-second window", lambda: job.read(spark, out, schema),
-        "window_start", ["language_name"], lines, k, report_dir,
-    )
+    hook = board_reporter(spark, board, f"Top {k} languages per {size_s}-second window", lines, report_dir)
     stream = jobs.language_rows(post_stream(spark, table_dir), tables.language_map(spark, table_dir))
     job.run(stream, out, checkpoint, on_batch=hook)
     return read_report(spark, report_dir)

@@ -4,16 +4,19 @@ Running counts only grow, so after a trigger the best ``k`` keys of a group
 are among the previous board's keys and the keys whose count changed in
 that trigger: a key in neither kept its count and was already outranked.
 Each trigger therefore ranks at most ``k`` plus the changed rows, never the
-whole state.  Boards are written to ``board_dir/batch_id=N`` (replaced if
-the batch is replayed), and a replayed batch starts from the board of the
-batch before it, so every board is computed exactly once.
+whole state.  With groups (for example one board per window), a trigger
+only rewrites the boards of the groups it touched; the current board of a
+group is the one from the latest trigger that touched it.  Boards are
+written to ``board_dir/batch_id=N`` (replaced if the batch is replayed), and
+a replayed batch starts from the boards written before it, so every board
+is computed exactly once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
@@ -38,17 +41,29 @@ def _boards(spark: SparkSession, board_dir: str, schema: StructType) -> DataFram
         return None
 
 
-def latest_board(spark: SparkSession, board_dir: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """The most recent board, or the most recent one written before batch ``before``."""
+def _latest_per_group(boards: DataFrame, group: list[str]) -> DataFrame:
+    """Each group's rows from the latest batch that wrote that group."""
+    if not group:
+        last = boards.agg(F.max("batch_id").alias("b")).first()["b"]
+        return boards.where(F.col("batch_id") == F.lit(last)) if last is not None else boards.limit(0)
+    newest = F.max("batch_id").over(Window.partitionBy(*group))
+    return boards.withColumn("newest", newest).where(F.col("batch_id") == F.col("newest")).drop("newest")
+
+
+def latest_board(spark: SparkSession, board_dir: str, schema: StructType, before: int | None = None,
+                 group: list[str] | None = None, touched: DataFrame | None = None) -> DataFrame:
+    """The current board of every group, or as it stood before batch ``before``.
+
+    ``touched`` restricts the result to the groups it lists.
+    """
     boards = _boards(spark, board_dir, schema)
     if boards is None:
         return spark.createDataFrame([], schema)
     if before is not None:
         boards = boards.where(F.col("batch_id") < F.lit(before))
-    last = boards.agg(F.max("batch_id").alias("b")).first()["b"]
-    if last is None:
-        return spark.createDataFrame([], schema)
-    return boards.where(F.col("batch_id") == F.lit(last))
+    if touched is not None and group:
+        boards = boards.join(touched, group, "left_semi")
+    return _latest_per_group(boards, group or [])
 
 
 class Leaderboard:
@@ -73,8 +88,11 @@ class Leaderboard:
         """A ``foreachBatch`` hook that writes the board after each trigger."""
 
         def update(changed: DataFrame, batch_id: int) -> None:
-            previous = latest_board(self.spark, self.board_dir, self.schema, before=batch_id).select(*self.columns)
-            merged = previous.unionByName(self.derive(changed).select(*self.columns))
+            rows = self.derive(changed).select(*self.columns)
+            touched = rows.select(*self.group).distinct() if self.group else None
+            previous = latest_board(self.spark, self.board_dir, self.schema, before=batch_id,
+                                    group=self.group, touched=touched).select(*self.columns)
+            merged = previous.unionByName(rows)
             best = merged.groupBy(*self.group, *self.keys).agg(F.max(self.count).alias(self.count))
             if self.group:
                 board = top_k_per_group(best, self.group, self.keys, self.k, count=self.count)
@@ -87,5 +105,12 @@ class Leaderboard:
         return update
 
     def current(self) -> DataFrame:
-        """The latest board: ``group`` columns, keys, count and rank."""
-        return latest_board(self.spark, self.board_dir, self.schema).select(*self.columns, "rank")
+        """The current boards: ``group`` columns, keys, count and rank."""
+        return latest_board(self.spark, self.board_dir, self.schema, group=self.group).select(*self.columns, "rank")
+
+    def written(self, batch_id: int) -> DataFrame:
+        """The boards written by one trigger (the groups it touched)."""
+        boards = _boards(self.spark, self.board_dir, self.schema)
+        if boards is None:
+            return self.spark.createDataFrame([], self.schema).select(*self.columns, "rank")
+        return boards.where(F.col("batch_id") == F.lit(batch_id)).select(*self.columns, "rank")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from postwave.operators.ranking import top_k_per_group
 from postwave.streaming.runner import run_checkpointed
 
 REPORT_SCHEMA = StructType([
@@ -49,30 +48,31 @@ def report_stream(df: DataFrame, checkpoint: str, n: int = 10, label: str | None
     return run_checkpointed(writer, checkpoint, trigger)
 
 
-def ranking_reporter(spark: SparkSession, label: str, current: Callable[[], DataFrame], group: str,
-                     keys: list[str], rank_line: Callable[[DataFrame], DataFrame], n: int,
-                     report_dir: str, echo: bool = True) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` hook that reports the ranking of the latest group touched by a batch.
+def board_reporter(spark: SparkSession, board, label: str, render: Callable[[DataFrame], DataFrame],
+                   report_dir: str, echo: bool = True) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` hook that updates per-window boards and reports the newest one.
 
-    ``current`` returns the current counts table; ``group`` names the column
-    that identifies a ranking (a window start); ``rank_line`` renders ranked
-    rows as a ``line`` column.  Only ``n`` rows reach the driver per trigger.
+    ``board`` is a :class:`postwave.streaming.leaderboard.Leaderboard` grouped
+    by window; each trigger updates the boards of the windows it changed and
+    prints the board of the newest of them.  ``render`` turns ranked rows
+    into a ``line`` column.  Only one board (``k`` rows) reaches the driver.
     """
+    update = board.updater()
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.agg(F.max(group).alias("g")).first()["g"]
+        update(batch, batch_id)
+        written = board.written(batch_id)
+        latest = written.agg(F.max("window_start").alias("w")).first()["w"]
         if latest is None:
             return
-        counts = current().where(F.col(group) == F.lit(latest))
-        ranked = top_k_per_group(counts, [group], keys, n).orderBy("rank")
-        body = [row["line"] for row in rank_line(ranked).limit(n).collect()]
-        header = [
+        ranked = written.where(F.col("window_start") == F.lit(latest)).orderBy("rank")
+        body = [row["line"] for row in render(ranked).collect()]
+        lines = [
             "-------------------------------------------",
             f"Time: {int(time.time() * 1000)} ms",
             "-------------------------------------------",
-            f"{label} ({group} = {latest})",
-        ]
-        lines = header + body
+            f"{label} (window_start = {latest})",
+        ] + body
         if echo:
             print("\n".join(lines), flush=True)
         rows = [(i + 1, line) for i, line in enumerate(lines)]

@@ -215,3 +215,38 @@ def test_completed_window_rankings_job_on_the_table(spark, table_dir):
     got, want = df_rows(bounded), df_rows(exact.select(*bounded.columns))
     # every window ranked as it completed is ranked exactly; windows still open at the end are not ranked
     assert got and all(want[row] >= n for row, n in got.items())
+
+
+def test_window_boards_after_every_trigger_equal_exact_rankings(spark, scratch_dir):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from postwave.operators.windows import top_k_per_window, windowed_counts
+    from postwave.streaming.leaderboard import Leaderboard
+
+    rng = random.Random(9)
+    landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    batches = []
+    for b in range(3):
+        # made-up posts spread over three 20-second windows, late rows included
+        rows = [(b * 100 + i, "u", rng.choice(["en", "es", "fr", "de"]), None, rng.uniform(0, 60), float(b * 100 + i))
+                for i in range(30)]
+        batches.append(rows)
+        land(landing, f"p{b}.parquet", rows)
+        stamp = 1_700_000_000 + b
+        os.utime(f"{landing}/p{b}.parquet", (stamp, stamp))
+    job = WindowCountJob(20, keys=["language"])
+    counts_schema = job.aggregate(spark.createDataFrame([], STREAM_POST)).schema
+    board = Leaderboard(spark, f"{scratch_dir}/board", counts_schema, ["language"], 2,
+                        group=["window_start", "window_end"])
+    stream = spark.readStream.schema(STREAM_POST).option("maxFilesPerTrigger", "1").parquet(landing)
+    job.run(stream, out, ckpt, on_batch=board.updater())
+    exact = top_k_per_window(windowed_counts(batch_of(spark, sum(batches, [])), "ts", 20, keys=["language"]), 2,
+                             key="language")
+    got = board.current().select("window_start", "window_end", "rank", "language", "count")
+    assert df_rows(got) == df_rows(exact)
+    first = top_k_per_window(windowed_counts(batch_of(spark, batches[0]), "ts", 20, keys=["language"]), 2,
+                             key="language")
+    after_first = spark.read.parquet(f"{scratch_dir}/board").where(F.col("batch_id") == 0)
+    assert df_rows(after_first.select(*first.columns)) == df_rows(first)
