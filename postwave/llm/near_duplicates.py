@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwave.llm.components import connected_components
-from postwave.llm.shingles import set_key, shingle_sets
+from postwave.llm.shingles import SHINGLE_WORDS, set_key, shingle_sets
 from postwave.llm.text import stored
 from postwave.sources.tables import read_table
 
@@ -34,11 +34,11 @@ MAX_BROADCAST_ROWS = 2_000_000
 CHEAP_CANDIDATES = 4
 
 
-def _sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
     """Size and key of the shingle set of each row."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), set_key(s)) for s in shingle_sets(batch["text"])]
+            found = [(len(s), set_key(s)) for s in shingle_sets(batch["text"], words)]
             sizes, keys = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
                                              ["id", "n_shingles", "key"])
@@ -48,7 +48,7 @@ def _sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         measure, f"id {kind}, n_shingles long, key long")
 
 
-def _shared_counts(docs: DataFrame, text_col: str, tasks: int) -> DataFrame:
+def _shared_counts(docs: DataFrame, text_col: str, words: int, tasks: int) -> DataFrame:
     """For each set ``key``, about how many of its shingles another set has, never fewer: rows to be summed.
 
     Shingles go to their tasks in packed runs of 32-bit codes.  One that
@@ -58,7 +58,7 @@ def _shared_counts(docs: DataFrame, text_col: str, tasks: int) -> DataFrame:
         for batch in batches:
             seen: dict[int, np.ndarray] = {}
             held = 0
-            for found in shingle_sets(batch["text"]):
+            for found in shingle_sets(batch["text"], words):
                 if len(found) and (key := set_key(found)) not in seen:
                     seen[key] = found
                     held += len(found)
@@ -175,10 +175,11 @@ def _links(sets: DataFrame, similar: int) -> DataFrame:
     return first.unionByName(_verified(enough.select("a", "b"), sets, similar))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similar: int = SIMILAR) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similar: int = SIMILAR,
+                    words: int = SHINGLE_WORDS) -> DataFrame:
     """The group of near duplicates of each document.
 
-    Two texts are linked if their sets of four-word shingles have at least
+    Two texts are linked if their sets of ``words``-word shingles have at least
     ``similar`` hundredths of their union in common.  Returns a row per row of
     ``docs``: the id, ``n_shingles`` and ``component_id``, the smallest id that
     links lead to, its own included.  A text without words is linked with
@@ -186,9 +187,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     null id is never the smallest unless a group has no other.  Other columns
     are ignored.
     """
-    read = stored(_sets(docs, id_col, text_col), "shingle_sets")
+    read = stored(_sets(docs, id_col, text_col, words), "shingle_sets")
     total = read.agg(F.sum("n_shingles")).first()[0] or 0
-    counts = _shared_counts(docs, text_col, 1 + total // SHINGLES_PER_TASK).groupBy("key").agg(F.sum("shared").alias("shared"))
+    counts = _shared_counts(docs, text_col, words, 1 + total // SHINGLES_PER_TASK).groupBy("key").agg(F.sum("shared").alias("shared"))
     sizes = read.where("n_shingles > 0").groupBy("key").agg(F.first("n_shingles").alias("n"), F.min("id").alias("first"))
     chosen = stored(sizes.join(counts, "key").where(F.col("shared") >= _least(F.col("n"), similar)), "shared_sets")
 
@@ -198,7 +199,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(shingle_sets(batch["text"]))
+            found = list(shingle_sets(batch["text"], words))
             yield pa.RecordBatch.from_arrays([
                 pa.array([set_key(s) for s in found], pa.int64()), pa.array([len(s) for s in found], pa.int64()),
                 pa.array([s.view("int64") for s in found], pa.list_(pa.int64()))], ["key", "n", "shingles"])
@@ -216,9 +217,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.when(F.col("n_shingles") > 0, F.coalesce("smallest", "id")).otherwise(F.col("id")).alias("component_id"))
 
 
-def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similar: int = SIMILAR) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similar: int = SIMILAR,
+                     words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with only the smallest id of every group of near duplicates; columns unchanged."""
-    others = near_duplicates(docs, id_col, text_col, similar).where(
+    others = near_duplicates(docs, id_col, text_col, similar, words).where(
         F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_id")).distinct()
     return docs.join(others, docs[id_col] == F.col("_id"), "left_anti")
 

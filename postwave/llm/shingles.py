@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SHINGLE_WORDS = 4
+MOST_SHINGLE_WORDS = 16
 # Text that is hashed in one go; a longer text is taken alone.
 SLICE_BYTES = 4_000_000
 
@@ -19,7 +20,7 @@ _BYTE_CODES[65:91] = _BYTE_CODES[97:123]  # A-Z count as a-z
 _SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _BYTE_CODES[_SPACES] = 0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_PLACES = _RANDOM.integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
+_PLACES = _RANDOM.integers(1, 2**63, MOST_SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -64,20 +65,20 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(starts, offsets)
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For every text, the sorted distinct hashes of its SHINGLE_WORDS-word shingles.
+def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
+    """For every text, the sorted distinct hashes of its shingles of ``size`` words.
 
     A text with fewer words has one for all of them; one without words, or null, has none.
     """
     for _, part in slices(texts):
         words, bounds = word_hashes(part)
-        runs = np.zeros(max(0, len(words) - SHINGLE_WORDS + 1), "uint64")
-        for k, place in enumerate(_PLACES):
+        runs = np.zeros(max(0, len(words) - size + 1), "uint64")
+        for k, place in enumerate(_PLACES[:size]):
             runs += words[k:k + len(runs)] * place
         runs = mixed(runs)
         for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-            if end - start >= SHINGLE_WORDS:
-                yield np.unique(runs[start:end - SHINGLE_WORDS + 1])
+            if end - start >= size:
+                yield np.unique(runs[start:end - size + 1])
             elif end > start:
                 yield mixed(np.sum(words[start:end] * _PLACES[:end - start], keepdims=True) + _BASE * np.array([end - start], "uint64"))
             else:
