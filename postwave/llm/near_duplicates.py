@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ SHINGLES_PER_TASK = 3_000_000
 MAX_BROADCAST_ROWS = 2_000_000
 # Mean number of sets a prefix shingle may lead to before the prefix grows; each doubling asks for one more match.
 CHEAP_CANDIDATES = 4
+# Classes of shingles whose numbers bound the overlap of two sets.
+CLASSES = 32
 
 
 def _sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
@@ -49,7 +52,7 @@ def _sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
 
 
 def _shared_counts(docs: DataFrame, text_col: str, words: int, tasks: int) -> DataFrame:
-    """For each set ``key``, about how many of its shingles another set has, never fewer: rows to be summed.
+    """For each set ``key``, about how many of its shingles (``shared``) another set has, never fewer.
 
     Shingles go to their tasks in packed runs of 32-bit codes.  One that
     several sets of a batch have is known to be shared, and goes there once.
@@ -95,8 +98,7 @@ def _shared_counts(docs: DataFrame, text_col: str, words: int, tasks: int) -> Da
     def count(group: pa.Table) -> pa.Table:
         keys = np.concatenate([np.frombuffer(x.as_py(), "int64") for x in group["keys"]])
         if group["task"][0].as_py() >= tasks:
-            counts = np.concatenate([np.frombuffer(x.as_py(), "int64") for x in group["codes"]])
-            return pa.table({"key": keys, "shared": counts})
+            return by_key(keys, np.concatenate([np.frombuffer(x.as_py(), "int64") for x in group["codes"]]))
         codes = np.concatenate([np.frombuffer(x.as_py(), "uint32") for x in group["codes"]])
         order = np.argsort(codes, kind="stable")
         codes, keys = codes[order], keys[order]
@@ -104,10 +106,25 @@ def _shared_counts(docs: DataFrame, text_col: str, words: int, tasks: int) -> Da
         several = np.minimum.reduceat(keys, starts) != np.maximum.reduceat(keys, starts)
         own = keys[np.repeat(several, np.diff(np.append(starts, len(keys))))]
         found, counts = np.unique(own[own != 0], return_counts=True)
-        return pa.table({"key": found, "shared": counts.astype("int64")})
+        return by_key(found, counts.astype("int64"))
+
+    def by_key(keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        part = keys % tasks
+        order = np.argsort(part, kind="stable")
+        ends = np.searchsorted(part[order], np.arange(tasks + 1))
+        keys, counts = keys[order], counts[order]
+        rows = [(t, keys[a:b].tobytes(), counts[a:b].tobytes()) for t, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if b > a]
+        parts, keys, counts = zip(*rows, strict=True) if rows else ((), (), ())
+        return pa.table({"part": pa.array(parts, pa.int32()), "keys": pa.array(keys, pa.binary()), "counts": pa.array(counts, pa.binary())})
+
+    def add(group: pa.Table) -> pa.Table:
+        keys, counts = (np.concatenate([np.frombuffer(x.as_py(), "int64") for x in group[name]]) for name in ("keys", "counts"))
+        found, where = np.unique(keys, return_inverse=True)
+        return pa.table({"key": found, "shared": np.bincount(where, counts, len(found)).astype("int64")})
 
     rows = docs.select(F.col(text_col).alias("text")).mapInArrow(pack, "task int, codes binary, keys binary")
-    return rows.groupBy("task").applyInArrow(count, "key long, shared long")
+    counted = rows.groupBy("task").applyInArrow(count, "part int, keys binary, counts binary")
+    return counted.groupBy("part").applyInArrow(add, "key long, shared long")
 
 
 def _least(n: Column, similar: int) -> Column:
@@ -116,28 +133,37 @@ def _least(n: Column, similar: int) -> Column:
 
 
 def _may_link(a: str, b: str, similar: int) -> Column:
-    """Whether the sizes, and the shingles that no other set has, leave room for enough similarity."""
+    """Whether two rows' sizes leave room for enough similarity.
+
+    Only shingles that other sets have can be in both, and of each class of
+    these no more than the set with fewer has.
+    """
     n, lone = (lambda x: F.col(f"{x}.n")), (lambda x: F.col(f"{x}.lone"))
-    overlap = F.least(n(a) - lone(a), n(b) - lone(b))
-    union = F.greatest(n(a) + lone(b), n(b) + lone(a))
-    return 100 * overlap >= similar * union
+    least = F.least(n(a) - lone(a), n(b) - lone(b))
+    of_class = lambda i: F.least(F.get(f"{a}.classes", F.lit(i)), F.get(f"{b}.classes", F.lit(i)))
+    overlap = reduce(lambda x, y: x + y, [of_class(i) for i in range(CLASSES)])
+    return ((100 * least >= similar * F.greatest(n(a) + lone(b), n(b) + lone(a)))
+            & ((100 + similar) * overlap >= similar * (n(a) + n(b))))
 
 
 def _prefixes(sets: DataFrame, similar: int) -> DataFrame:
-    """The shingles to join on: ``shingle``, ``key``, ``n``, ``lone`` (shingles of no other set) and ``matches``."""
+    """The shingles to join on, each with its set's ``key`` and ``n``, how many are ``lone`` (in no other set), how many of
+    each of the ``classes`` aren't, the ``cost`` (mean number of sets that a prefix shingle leads to) and how many ``matches`` a candidate needs.
+    """
     shingles = sets.select("key", "n", F.explode("shingles").alias("shingle"))
     common = shingles.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
     ranked = shingles.join(common, "shingle").groupBy("key", "n").agg(
-        F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("shared"))
+        F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("shared"),
+        F.array(*[F.count_if(F.pmod("shingle", F.lit(CLASSES)) == i).cast("int") for i in range(CLASSES)]).alias("classes"))
     lone = F.col("n") - F.size("shared")
     # The first of the order are the lone shingles, on which nothing joins.
     base = F.col("n") - _least(F.col("n"), similar) + 1 - lone
     cost = F.aggregate(F.slice("shared", F.lit(1), base.cast("int")), F.lit(0).cast("long"), lambda s, x: s + x["sets"]) / base
-    sized = ranked.withColumns({"lone": lone, "base": base}).where("base > 0").withColumn(
-        "matches", F.least(1 + F.floor(F.log2(F.greatest(cost / CHEAP_CANDIDATES, F.lit(1.0)))), _least(F.col("n"), similar)))
-    return sized.select("key", "n", "lone", "matches", F.explode(F.slice(
+    sized = ranked.withColumns({"lone": lone, "base": base, "cost": cost}).where("base > 0").withColumn(
+        "matches", F.least(1 + F.floor(F.log2(F.greatest(F.col("cost") / CHEAP_CANDIDATES, F.lit(1.0)))), _least(F.col("n"), similar)))
+    return sized.select("key", "n", "lone", "classes", "cost", "matches", F.explode(F.slice(
         "shared", F.lit(1), (F.col("base") + F.col("matches") - 1).cast("int"))).alias("x")).select(
-        "key", "n", "lone", "matches", F.col("x.shingle").alias("shingle"))
+        "key", "n", "lone", "classes", "cost", "matches", F.col("x.shingle").alias("shingle"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
@@ -151,18 +177,22 @@ def _verified(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
 def _links(sets: DataFrame, similar: int) -> DataFrame:
     """Links between sets that connect exactly those which a chain of similar sets connects."""
     prefixes = stored(_prefixes(sets, similar), "prefixes")
-    # The centre of a shingle's sets: the one with the smallest part of its own.
-    centres = prefixes.groupBy("shingle").agg(
-        F.min(F.struct((F.col("lone") / F.col("n")).alias("part"), (-F.col("n")).alias("size"), "key", "n", "lone")).alias("c")).select(
-        "shingle", F.col("c.key").alias("key"), F.col("c.n").alias("n"), F.col("c.lone").alias("lone"))
+    # A central set of a shingle has few shingles of its own, common ones otherwise, and a usual size.  No one order
+    # finds it in every group, so each of three proposes one.
+    usual = prefixes.groupBy("shingle").agg(F.avg("n").alias("usual"))
+    part, odd = F.col("lone") / F.col("n"), F.abs(F.col("n") - F.col("usual"))
+    orders = [(part, -F.col("cost"), odd), (part, odd, -F.col("cost")), (part, -F.round(F.log2("cost"), 1), odd)]
+    chosen = prefixes.join(usual, "shingle").groupBy("shingle").agg(F.array_distinct(F.array(*[
+        F.min_by(F.struct("key", "n", "lone", "classes"), F.struct(*order, "key")) for order in orders])).alias("centres"))
+    centres = chosen.select("shingle", F.inline("centres"))
     spokes = prefixes.alias("p").join(centres.alias("c"), "shingle").where(
         (F.col("p.key") != F.col("c.key")) & _may_link("p", "c", similar)).select(
-        F.col("p.key").alias("a"), F.col("c.key").alias("b")).distinct()
+        F.least("p.key", "c.key").alias("a"), F.greatest("p.key", "c.key").alias("b")).distinct()
     first = stored(_verified(spokes, sets, similar), "links")
-    hubs = first.select(F.col("b").alias("a"), "b").union(first).groupBy(F.col("a").alias("key")).agg(F.min("b").alias("hub"))
+    hubs = connected_components(first).select(F.col("node").alias("key"), F.col("component").alias("hub"))
     rows = stored(prefixes.join(hubs, "key", "left").withColumn("hub", F.coalesce("hub", "key")), "prefixes")
 
-    # Of each shingle's sets, those around its most frequent hub are connected: only the others look for partners.
+    # Of each shingle's sets, those with its most frequent hub are connected: only the others look for partners.
     main = rows.groupBy("shingle", "hub").agg(F.count("*").alias("n")).groupBy("shingle").agg(
         F.max(F.struct("n", "hub")).alias("m"), F.count("*").alias("hubs")).where("hubs > 1").select(
         "shingle", F.col("m.hub").alias("main"))
@@ -189,7 +219,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     read = stored(_sets(docs, id_col, text_col, words), "shingle_sets")
     total = read.agg(F.sum("n_shingles")).first()[0] or 0
-    counts = _shared_counts(docs, text_col, words, 1 + total // SHINGLES_PER_TASK).groupBy("key").agg(F.sum("shared").alias("shared"))
+    counts = _shared_counts(docs, text_col, words, 1 + total // SHINGLES_PER_TASK)
     sizes = read.where("n_shingles > 0").groupBy("key").agg(F.first("n_shingles").alias("n"), F.min("id").alias("first"))
     chosen = stored(sizes.join(counts, "key").where(F.col("shared") >= _least(F.col("n"), similar)), "shared_sets")
 
