@@ -16,6 +16,8 @@ text).  Null, absent keys, objects and arrays give ``NULL``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,12 +26,23 @@ _INTEGRAL_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _FLOATING_TYPES = ["DOUBLE", "FLOAT"]
 
 # A string accepted as a long: optional sign, then digits only.
-LONG_STRING_PATTERN = r"^[+-]?[0-9]+$"
+LONG_STRING_PATTERN = r"^[+-]?[0-9]+\z"
+
+
+# The parser stops at the end of the first value and ignores what follows.
+# Each line is therefore parsed as the first element of an array whose second
+# element no line can know: with anything but one value, that isn't found.
+_END_MARK = uuid.uuid4().hex
 
 
 def parse_json(line: Column) -> Column:
-    """Parse a JSON text into a variant; malformed text gives ``NULL``."""
-    return F.try_parse_json(line)
+    """Parse a JSON text into a variant array for :func:`only_value`; malformed text gives ``NULL``."""
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_END_MARK}"]')))
+
+
+def only_value(parsed: Column) -> Column:
+    """The value of a text parsed by :func:`parse_json`, or ``NULL`` if it held more than one."""
+    return F.when(F.try_variant_get(parsed, "$[1]", "string") == _END_MARK, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def json_node(v: Column, path: str) -> Column:

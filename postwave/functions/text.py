@@ -21,8 +21,9 @@ def tokenize(text: Column) -> Column:
     on runs of ASCII whitespace.  Punctuation, tags, links and emoji stay in
     the tokens; an empty or blank text gives one empty token.
     """
+    # In a Unicode collation, lower-casing doesn't depend on the JVM's locale.
     trimmed = F.btrim(text, F.lit(TRIM_CHARACTERS))
-    return F.split(F.lower(trimmed), SEPARATOR_PATTERN, -1)
+    return F.split(F.collate(F.lower(F.collate(trimmed, "UNICODE")), "UTF8_BINARY"), SEPARATOR_PATTERN, -1)
 
 
 def bigram_count(tokens: Column) -> Column:

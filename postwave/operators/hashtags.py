@@ -112,8 +112,8 @@ def top_hashtags_per_language(table: DataFrame, k: int = 10, count: str = "count
 
 
 def _source_name(identity: str) -> str:
-    """A folder-safe partition value for a batch identity."""
-    return re.sub(r"[^A-Za-z0-9_.-]", "_", identity)
+    """A folder-safe partition value, different for every batch identity and from the starting table's."""
+    return "batch-" + re.sub(r"[^A-Za-z0-9.-]", lambda m: f"_{ord(m[0]):x}_", identity)
 
 
 def _commit(spark: SparkSession, store: str, source: str) -> None:
@@ -159,12 +159,14 @@ def upsert_hashtags(posts: DataFrame, store: str, batch_identity: str) -> None:
     """Add one batch of stream posts to the store under ``batch_identity``.
 
     New keys start at zero; known keys add the batch's occurrences and ids.
-    Writing the same identity again replaces that batch's contribution, so a
-    retried batch is applied once.  The batch becomes visible to readers when
-    both of its folders are written.
+    An identity that the store already lists changes nothing, so a retried
+    batch is applied once and readers never miss it meanwhile.  The batch
+    becomes visible to readers when both of its folders are written.
     """
     spark = posts.sparkSession
     source = _source_name(batch_identity)
+    if _has_source(spark, store, source):
+        return
     ids_path, counts_path = f"{store}/ids/source={source}", f"{store}/counts/source={source}"
     explode_hashtags(posts).select("hashtag", "language", "tweet_id").write.mode("overwrite").parquet(ids_path)
     # counted from the ids just written, so the batch's rows are exploded once

@@ -2,7 +2,8 @@
 
 Each line is parsed exactly once.  The parse sits behind a generator
 (``explode(array(...))``) so that Catalyst cannot copy the expensive
-``try_parse_json`` into every filter that reads a field of it.
+``try_parse_json`` into every filter that reads a field of it.  The checked
+fields sit behind another one, so that filters reuse them too.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postwave.functions.json import json_long, json_string, parse_json, retweet_fields, variant_type
+from postwave.functions.json import json_long, json_string, only_value, parse_json, retweet_fields, variant_type
 from postwave.schemas import EXTENDED_POST_COLUMNS, POST_COLUMNS
 
 # Required fields of every post, as (column, JSON path, type).
@@ -28,7 +29,10 @@ EXTENDED_EXTRA_FIELDS = [
 
 
 def _with_variant(lines: DataFrame, keep: list[str]) -> DataFrame:
-    return lines.select(*keep, F.explode(F.array(parse_json(F.col("line")))).alias("_v"))
+    # A key that occurs twice doesn't make a post invalid; its last value counts.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = lines.select(*keep, F.explode(F.array(parse_json(F.col("line")))).alias("_parsed"))
+    return parsed.select(*keep, F.explode(F.array(only_value(F.col("_parsed")))).alias("_v"))
 
 
 def _field(v: Column, path: str, kind: str) -> Column:
@@ -44,7 +48,8 @@ def _extract(lines: DataFrame, extended: bool, keep: list[str]) -> DataFrame:
         is_rt, rt_user, rt_tweet = retweet_fields(v)
         cols += [is_rt.alias("is_retweet"), rt_user.alias("retweeted_user_id"),
                  rt_tweet.alias("retweeted_tweet_id")]
-    return parsed.select(*keep, "line", "_v", *cols)
+    return parsed.select(*keep, "line", "_v", F.explode(F.array(F.struct(*cols))).alias("_fields")).select(
+        *keep, "line", "_v", "_fields.*")
 
 
 def _required(extended: bool) -> list[str]:

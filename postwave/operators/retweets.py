@@ -77,10 +77,10 @@ def most_retweeted(posts: DataFrame, k: int = 10) -> DataFrame:
 def restrict_to_users(retweets: DataFrame, users: DataFrame, how: str = "left_semi") -> DataFrame:
     """Retweets whose author is in ``users`` (a table with ``retweeted_user_id``).
 
-    ``users`` is broadcast: callers pass a top-k table whose size is bounded
-    by ``k``.
+    Spark broadcasts ``users`` if it is small, as a top-k table is, and
+    shuffles both sides otherwise.
     """
-    return retweets.join(F.broadcast(users), "retweeted_user_id", how)
+    return retweets.join(users, "retweeted_user_id", how)
 
 
 def retweets_of_top_authors(posts: DataFrame, k: int = 10) -> DataFrame:

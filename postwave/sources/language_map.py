@@ -21,17 +21,16 @@ def read_language_map(lines: DataFrame) -> DataFrame:
     with fewer than three fields fails the job with a message naming it.
     Repeated lines stay repeated.
     """
-    fields = F.split(F.regexp_replace(F.col("line"), "\t+$", ""), "\t", -1)
-    checked = F.when(
-        F.size(fields) >= 3, fields
-    ).otherwise(
+    fields = F.split(F.regexp_replace(F.col("line"), "\t+\\z", ""), "\t", -1)
+    complete = F.when(F.size(fields) >= 3, F.lit(True)).otherwise(
         F.raise_error(F.concat(
             F.lit("language map line "), F.col("line_no").cast("string"),
             F.lit(" has fewer than three tab-separated fields: "), F.col("line"),
-        ))
+        )).cast("boolean")
     )
+    # A filter is evaluated even if the columns aren't read.
     return (
-        lines.select("line_no", checked.alias("fields"))
+        lines.where(complete).select("line_no", fields.alias("fields"))
         .select(
             "line_no",
             F.col("fields")[1].alias("code"),

@@ -69,3 +69,10 @@ def test_export_all_languages_keeps_awkward_codes(spark, scratch_dir):
     lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
     written = {r.language: r.posts for r in exports.export_all_languages_to(spark, lines, f"{scratch_dir}/all").collect()}
     assert written == {"": 1, "1": 1, "x/y": 1, "EN": 1, "en": 2}
+
+
+def test_an_empty_landing_gives_empty_tables(spark, scratch_dir):
+    lines = spark.createDataFrame([], "file_name string, line_no long, line string")
+    exports.write_post_tables(lines, scratch_dir + "/none")
+    assert exports.read_post_table(spark, scratch_dir + "/none").count() == 0
+    assert exports.read_quarantine(spark, scratch_dir + "/none").count() == 0

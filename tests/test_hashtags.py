@@ -95,3 +95,14 @@ def test_unlisted_batch_folders_are_not_read(spark, scratch_dir):
     half = spark.createDataFrame([("x", "en", 5)], "hashtag string, language string, count long")
     half.write.parquet(f"{store}/counts/source=half-0")
     assert table(hashtags.read_hashtag_table(spark, store)) == {("x", "en"): (1, [1])}
+
+
+def test_batch_names_never_collide(spark, scratch_dir):
+    # Posts made up for the test.
+    post = spark.createDataFrame([(1, "n", "en", ["a"], dt.datetime(2025, 3, 14), dt.datetime(2025, 3, 14))], STREAM_POST)
+    items = spark.createDataFrame([("a", "en", 5, [7])], "hashtag string, language string, counter long, tweet_ids array<long>")
+    store = scratch_dir + "/named"
+    hashtags.create_hashtag_store(items, store)
+    for name in ("day 1", "day:1", "day_1", "base", "day 1"):
+        hashtags.upsert_hashtags(post, store, name)
+    assert [r["count"] for r in hashtags.read_hashtag_counts(spark, store).collect()] == [9]

@@ -116,3 +116,14 @@ def test_one_json_parse_per_line(spark):
     df = spark.createDataFrame([(1, line())], "line_no long, line string")
     plan = plan_text(parse_extended_posts(df).where("language = 'es'"))
     assert plan.count("parseJson") == 1
+
+
+def test_only_whole_lines_are_posts(spark):
+    # Posts made up for the test.
+    post = ('{"id": 1, "text": "t", "user": {"id": 2, "name": "n"}, "lang": "en", "timestamp_ms": "3", "x": {"a": 1, "a": 2}}')
+    lines = [post, " " + post + " ", post + " xyz", post + post, post + "," + post, post + "}", post + "]",
+             post.replace('"3"', '"3\\n"'), "[" + post + "]", "null"]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "n int, line string")
+    assert sorted(r.n for r in parse_posts(df, keep=["n"]).collect()) == [0, 1]
+    reasons = {r.n: r.reason for r in validate_lines(df, extended=False, keep=["n"]).collect()}
+    assert [n for n, reason in reasons.items() if reason is None] == [0, 1]
