@@ -14,11 +14,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postwave.llm.text import stored
 from postwave.session import new_run_dir
 from postwave.sources.tables import read_table
 
 LEAST_SHARED_BYTES = 100
 RECORDS_PER_FILE = 5000
+# Repeated payloads (an id and a digest each) that are broadcast; more are joined by a shuffle of the pages.
+MAX_BROADCAST_ROWS = 1_000_000
 ID_PREFIX = "urn:x-page:"
 RECORD_SCHEMA = ("page_id string, record_type string, target_uri string, refers_to string, payload_digest string, "
                  "payload_bytes long, payload binary")
@@ -33,6 +36,9 @@ def resolve_revisits(pages: DataFrame, id_col: str, digest_col: str, bytes_col:
     """
     first = (pages.where(F.col(bytes_col) >= least_bytes).groupBy(F.col(digest_col).alias("_digest"))
              .agg(F.min(id_col).alias("_first"), F.count("*").alias("_n")).where("_n > 1 and _first is not null").drop("_n"))
+    first = stored(first, "repeated_payloads")
+    if first.count() <= MAX_BROADCAST_ROWS:
+        first = F.broadcast(first)
     repeated = F.col("_first").isNotNull() & ~F.col(id_col).eqNullSafe(F.col("_first")) & (F.col(bytes_col) >= least_bytes)
     return pages.join(first, F.col(digest_col) == F.col("_digest"), "left").withColumn(
         "refers_to", F.when(repeated, F.col("_first"))).drop("_digest", "_first")
