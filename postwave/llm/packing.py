@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from zlib import crc32
@@ -31,28 +32,41 @@ END_OF_TEXT = 1
 # Windows left open that one task merges; each is two numbers.
 MERGED_PER_TASK = 1_000_000
 # How texts are split before merging bytes, as the vocabulary was made for.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+# Strings that are one token wherever they occur in a text.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+# Longer runs of white space inside a text would exhaust the pattern matcher's stack.
+LONG_GAP = 100_000
+LONG_GAPS = re.compile(rf"[^\S\x1c-\x1f]{{{LONG_GAP},}}")
 
 
 class Tokenizer:
     """Byte-level BPE from a file of ``base64 rank`` lines; sent to the tasks with its content."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_tokens: dict[str, int] | None = None):
         with open(path, "rb") as file:
             self.content = file.read()
+        self.special_tokens = special_tokens or {}
         self.encoding = None
 
     def __getstate__(self) -> dict:
-        return {"content": self.content, "encoding": None}
+        return self.__dict__ | {"encoding": None}
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of ``text``, in which nothing counts as a special token."""
+        """The ids of ``text``; none are added at its ends."""
         if self.encoding is None:
             import tiktoken
 
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.content.splitlines())}
-            self.encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        return np.array(self.encoding.encode_ordinary(text), dtype="<u4")
+            self.encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.special_tokens)
+        parts = self._parts(text) if len(text) > LONG_GAP else [text]
+        return np.array([i for part in parts for i in self.encoding.encode(part, allowed_special="all")], dtype="<u4")
+
+    def _parts(self, text: str) -> list[str]:
+        """``text`` cut before the last character of every long gap, where the pattern splits it anyway."""
+        ends = [gap.end() for gap in LONG_GAPS.finditer(text)]
+        cuts = [end - 1 for end in ends if end < len(text) and not text.startswith(tuple(self.special_tokens), end)]
+        return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True)]
 
 
 class Windows:
@@ -152,7 +166,7 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, id_col: str = "doc_id"
 
 def default_tokenizer() -> Tokenizer:
     """The 50k byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return Tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return Tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), SPECIAL_TOKENS)
 
 
 def packed_documents(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import zlib
@@ -9,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import tokenizers
 
 from postwave.llm.decontamination import find_test_passages, remove_contaminated, remove_passages
 from postwave.llm.licenses import find_licenses, template_table
@@ -124,6 +126,18 @@ def test_packing_places_every_token_once(spark):
     assert sum(sum(own[-1]) for own in places.values()) > 0.95 * 512 * (len(places) - 1)
 
 
+def test_tokens_equal_those_of_the_vocabulary_file():
+    whole, fast = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), default_tokenizer()
+    chosen = random.Random(3)
+    texts = ["", " ", "x  ", "a<|endoftext|>  <|endoftext|> b", "I'll don't 'LL", "x\x1c \x85\u3000y"]
+    texts += ["a" + gap * 150_000 + end for gap in (" ", "\n", "\u3000 ") for end in ("", "b", "\tb", "<|endoftext|>")]
+    texts += ["".join(chr(chosen.choice([32, 10, chosen.randrange(32, 127), chosen.randrange(0x3000), chosen.randrange(0xE000, 0x1FFFF)]))
+                      for _ in range(12)) for _ in range(2000)]
+    for text in texts:
+        assert fast.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids, text[:20]
+    assert len(fast.encode("a" + " " * 3_000_000 + "b" + "\n" * 3_000_000)) > 0
+
+
 def test_archives_give_back_every_page(spark, scratch_dir):
     # WARC headers inside a page must not be taken for records.
     page = "<p>é</p>\r\n\r\nWARC/1.1\r\n" * 9
