@@ -6,6 +6,7 @@ from postwave.functions.json import (
     json_has_key,
     json_long,
     json_string,
+    only_value,
     parse_json,
     retweet_fields,
 )
@@ -18,6 +19,7 @@ __all__ = [
     "json_has_key",
     "json_long",
     "json_string",
+    "only_value",
     "parse_json",
     "posts_to_json",
     "retweet_fields",

@@ -97,26 +97,23 @@ def retweet_delay(posts: DataFrame) -> DataFrame:
     """Per original post present in the data, how fast its retweets followed.
 
     ``(retweeted_tweet_id, retweeted_user_id, original_ms, retweets,
-    first_delay_ms, last_delay_ms)``.  Retweets are folded per original id
-    and originals per id before the join, so a viral post is one row on
-    each side and the join never meets a hot key.  A post seen twice keeps
-    its earliest timestamp.
+    first_delay_ms, last_delay_ms)``.  A post and its retweets are folded by the
+    post's id in one partial aggregate, so a viral post costs a row per task.
+    A post seen twice keeps its earliest timestamp.
     """
-    retweets = (
-        filter_retweets(posts).groupBy("retweeted_tweet_id")
+    retweeted = F.col("is_retweet")
+    of_retweets = lambda c: F.when(retweeted, F.col(c))
+    folded = (
+        posts.groupBy(F.when(retweeted, F.col("retweeted_tweet_id")).otherwise(F.col("tweet_id")).alias("retweeted_tweet_id"))
         .agg(
-            F.min("retweeted_user_id").alias("retweeted_user_id"),
-            F.count(F.lit(1)).alias("retweets"),
-            F.min("timestamp_ms").alias("first_ms"),
-            F.max("timestamp_ms").alias("last_ms"),
+            F.min(of_retweets("retweeted_user_id")).alias("retweeted_user_id"),
+            F.min(F.when(~retweeted, F.col("timestamp_ms"))).alias("original_ms"),
+            F.count_if(retweeted).alias("retweets"),
+            F.min(of_retweets("timestamp_ms")).alias("first_ms"),
+            F.max(of_retweets("timestamp_ms")).alias("last_ms"),
         )
     )
-    originals = (
-        posts.where(~F.col("is_retweet")).groupBy("tweet_id")
-        .agg(F.min("timestamp_ms").alias("original_ms"))
-    )
-    joined = retweets.join(originals, retweets["retweeted_tweet_id"] == originals["tweet_id"], "inner")
-    return joined.select(
+    return folded.where("retweeted_tweet_id is not null and original_ms is not null and retweets > 0").select(
         "retweeted_tweet_id", "retweeted_user_id", "original_ms", "retweets",
         (F.col("first_ms") - F.col("original_ms")).alias("first_delay_ms"),
         (F.col("last_ms") - F.col("original_ms")).alias("last_delay_ms"),

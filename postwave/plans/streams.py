@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from postwave.functions.format import format_result
 from postwave.operators import hashtags as hashtag_ops
 from postwave.operators.ranking import top_k_per_group
-from postwave.operators.windows import top_k_per_window
 from postwave.plans import sql_parts, tables
 from postwave.schemas import STREAM_POST
 from postwave.session import new_run_dir
@@ -24,7 +23,6 @@ from postwave.sources.tables import table_path
 from postwave.streaming import jobs
 from postwave.streaming.jobs import WindowCountJob
 from postwave.streaming.leaderboard import Leaderboard
-from postwave.streaming.runner import read_changelog
 from postwave.streaming.report import board_reporter, read_report
 
 
@@ -103,47 +101,44 @@ def arrival_time_language_counts(spark: SparkSession, table_dir: str, size_s: in
     return _window_counts(spark, table_dir, "arrival_time_language_counts", job, by_language=True)
 
 
-def _rank_windows(counts: DataFrame, k: int) -> DataFrame:
-    return top_k_per_window(counts, k)
+def _window_rankings(spark: SparkSession, table_dir: str, job_name: str, job: WindowCountJob, k: int) -> DataFrame:
+    """Count languages per window and rank, after every trigger, the windows it changed; the last rankings.
 
-
-def stream_top_languages(spark: SparkSession, table_dir: str, k: int = 10, size_s: int = 20,
-                         watermark_delay: str | None = None) -> DataFrame:
-    """The ``k`` language names with the most posts in each tumbling window of event time.
-
-    By default every row counts however late it arrives and windows are
-    ranked from the current counts.  With ``watermark_delay`` each window is
-    ranked once, as it completes, from the trigger that closes it; rows later
-    than the delay are dropped and the windows still open when the stream
-    stops are not ranked.
+    A late row corrects the ranking of its window in the trigger that reads it.
     """
-    if watermark_delay is None:
-        return _rank_windows(tumbling_language_counts(spark, table_dir, size_s), k)
-    run = new_run_dir(spark, "stream_top_languages")
-    out, checkpoint, rankings = f"{run}/out", f"{run}/checkpoint", f"{run}/rankings"
-    job = WindowCountJob(size_s, keys=["language_name"], watermark_delay=watermark_delay)
+    run = new_run_dir(spark, job_name)
+    board = _window_board(spark, table_dir, job, f"{run}/board", k)
     stream = jobs.language_rows(post_stream(spark, table_dir), tables.language_map(spark, table_dir))
-    job.run(stream, out, checkpoint, on_batch=jobs.completed_window_rankings(k, rankings))
-    ranked_schema = _rank_windows(job.read(spark, out, _joined_schema(spark, table_dir)), k).schema
-    return read_changelog(spark, rankings, ranked_schema, ["window_start", "language_name"]).select(
-        "window_start", "window_end", "rank", "language_name", "count"
-    )
+    job.run(stream, f"{run}/out", f"{run}/checkpoint", on_batch=board.updater())
+    return board.current().select("window_start", "window_end", "rank", "language_name", "count")
+
+
+def _window_board(spark: SparkSession, table_dir: str, job: WindowCountJob, board_dir: str, k: int) -> Leaderboard:
+    counts_schema = job.aggregate(spark.createDataFrame([], _joined_schema(spark, table_dir))).schema
+    return Leaderboard(spark, board_dir, counts_schema, ["language_name"], k, group=["window_start", "window_end"])
+
+
+def stream_top_languages(spark: SparkSession, table_dir: str, k: int = 10, size_s: int = 20) -> DataFrame:
+    """The ``k`` language names with the most posts in each tumbling window of event time."""
+    return _window_rankings(spark, table_dir, "stream_top_languages", WindowCountJob(size_s, keys=["language_name"]), k)
 
 
 def stream_top_languages_by_arrival(spark: SparkSession, table_dir: str, k: int = 10, size_s: int = 20) -> DataFrame:
     """The ``k`` language names with the most posts in each tumbling window of arrival time."""
-    return _rank_windows(arrival_time_language_counts(spark, table_dir, size_s), k)
+    job = WindowCountJob(size_s, keys=["language_name"], time_col="received_at")
+    return _window_rankings(spark, table_dir, "stream_top_languages_by_arrival", job, k)
 
 
 def stream_window_top_languages(spark: SparkSession, table_dir: str, k: int = 15) -> DataFrame:
     """Two rankings every 20 seconds: over the last 20 and the last 60 seconds.
 
-    The two rankings are separate streams with their own checkpoints, so
-    each restarts on its own.
+    The two rankings are separate streams with their own checkpoints and
+    outputs, so each restarts on its own.
     """
-    short = _rank_windows(tumbling_language_counts(spark, table_dir, 20), k).withColumn("window_seconds", F.lit(20))
-    long = _rank_windows(sliding_language_counts(spark, table_dir, 60, 20), k).withColumn("window_seconds", F.lit(60))
-    return short.unionByName(long).select(
+    rankings = [
+        _window_rankings(spark, table_dir, f"stream_window_top_languages_{size_s}", job, k).withColumn("window_seconds", F.lit(size_s))
+        for size_s, job in ((20, WindowCountJob(20, keys=["language_name"])), (60, WindowCountJob(60, 20, keys=["language_name"])))]
+    return rankings[0].unionByName(rankings[1]).select(
         "window_seconds", "window_start", "window_end", "rank", "language_name", "count"
     )
 
@@ -158,9 +153,7 @@ def stream_console_report(spark: SparkSession, table_dir: str, k: int = 10, size
     run = new_run_dir(spark, "stream_console_report")
     out, checkpoint, report_dir = f"{run}/out", f"{run}/checkpoint", f"{run}/report"
     job = WindowCountJob(size_s, keys=["language_name"])
-    counts_schema = job.aggregate(spark.createDataFrame([], _joined_schema(spark, table_dir))).schema
-    board = Leaderboard(spark, f"{run}/board", counts_schema, ["language_name"], k,
-                        group=["window_start", "window_end"])
+    board = _window_board(spark, table_dir, job, f"{run}/board", k)
 
     def lines(ranked: DataFrame) -> DataFrame:
         return ranked.select(format_result("name_count").alias("line"))

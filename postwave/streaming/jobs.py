@@ -6,12 +6,9 @@ checkpoint folder, runs with the given trigger, and has a reader for its
 current result.  The transformations are the batch operators of
 :mod:`postwave.operators`; only checkpointing and output handling are added.
 
-Windowed counts keep every window in state by default, so rows count in
-their event-time window however late they arrive, and each trigger emits
-the windows it changed.  Passing ``watermark_delay`` bounds the state
-instead: each window is emitted once, complete, when the watermark passes
-its end, and rows later than the delay are dropped
-(:func:`postwave.operators.lateness.late_posts` lists them).
+Windowed counts keep every window in state, so rows count in their
+event-time window however late they arrive, and each trigger emits the
+windows it changed.
 """
 
 from __future__ import annotations
@@ -26,37 +23,25 @@ from postwave.operators import hashtags as hashtag_ops
 from postwave.operators.filters import drop_unnamed_users, filter_language, filter_language_ci
 from postwave.operators.languages import join_language_names
 from postwave.operators.windows import windowed_counts
-from postwave.streaming.runner import read_changelog, run_changelog, run_checkpointed, run_file_sink, run_id
-
-
-def _watermarked(stream: DataFrame, time_col: str, watermark_delay: str | None) -> DataFrame:
-    return stream.withWatermark(time_col, watermark_delay) if watermark_delay else stream
+from postwave.streaming.runner import read_changelog, run_changelog, run_checkpointed, run_file_sink, stream_run
 
 
 class WindowCountJob:
     """Counts per (window, keys) of a post stream, kept as a changelog table."""
 
     def __init__(self, size_s: int, slide_s: int | None = None, keys: list[str] | None = None,
-                 time_col: str = "ts", count: str = "count", watermark_delay: str | None = None):
+                 time_col: str = "ts", count: str = "count"):
         self.size_s, self.slide_s = size_s, slide_s
         self.keys = keys or []
         self.time_col, self.count = time_col, count
-        self.watermark_delay = watermark_delay
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
         """The streaming (or batch) aggregate of ``rows``."""
-        rows = _watermarked(rows, self.time_col, self.watermark_delay)
         return windowed_counts(rows, self.time_col, self.size_s, self.slide_s, self.keys, self.count)
 
-    @property
-    def output_mode(self) -> str:
-        """``append`` with a watermark (each window once, when complete), else ``update``."""
-        return "append" if self.watermark_delay else "update"
-
     def run(self, rows: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
             on_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
-        return run_changelog(self.aggregate(rows), out, checkpoint, trigger, on_batch,
-                             output_mode=self.output_mode)
+        return run_changelog(self.aggregate(rows), out, checkpoint, trigger, on_batch)
 
     def read(self, spark: SparkSession, out: str, rows_schema, snapshots: str | None = None) -> DataFrame:
         """Current counts, from the changelog at ``out`` (and its snapshots, when given)."""
@@ -129,32 +114,15 @@ def stream_hashtags(stream: DataFrame, store: str, checkpoint: str, trigger: dic
     """Add every batch's hashtags to the durable hashtag table at ``store``.
 
     Each batch is applied under the identity ``<run>-<batch_id>``, where the
-    run is tied to the checkpoint: a replayed batch replaces its own earlier
-    write, and a new checkpoint keeps counting on the same table.
+    run is the id that the checkpoint holds: a replayed batch is applied once,
+    and a new checkpoint keeps counting on the same table.
     """
-    run = run_id(checkpoint)
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            hashtag_ops.upsert_hashtags(batch, store, f"{run}-{batch_id}")
+            hashtag_ops.upsert_hashtags(batch, store, f"{stream_run(batch)}-{batch_id}")
         finally:
             batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(apply)
     return run_checkpointed(writer, checkpoint, trigger)
-
-
-def completed_window_rankings(k: int, out: str, key: str = "language_name") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` hook ranking windows as they complete (append mode).
-
-    In append mode a batch holds every row of each window it emits, so the
-    ranking needs nothing but the batch; it is written to ``out/batch_id=N``,
-    replaced if the batch is replayed.
-    """
-    from postwave.operators.windows import top_k_per_window
-
-    def rank(batch: DataFrame, batch_id: int) -> None:
-        top_k_per_window(batch, k, key=key).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    return rank

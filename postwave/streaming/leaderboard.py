@@ -7,8 +7,8 @@ Each trigger therefore ranks at most ``k`` plus the changed rows, never the
 whole state.  With groups (for example one board per window), a trigger
 only rewrites the boards of the groups it touched; the current board of a
 group is the one from the latest trigger that touched it.  Boards are
-written to ``board_dir/batch_id=N`` (replaced if the batch is replayed), and
-a replayed batch starts from the boards written before it, so every board
+written to a folder per batch (replaced if the batch is replayed), and a
+replayed batch starts from the boards written before it, so every board
 is computed exactly once.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from postwave.operators.ranking import top_k, top_k_per_group
+from postwave.streaming.runner import batch_folder, latest_run, read_batches, stream_run
 
 
 def _board_schema(counts_schema: StructType, keys: list[str], group: list[str], count: str) -> StructType:
@@ -28,42 +29,27 @@ def _board_schema(counts_schema: StructType, keys: list[str], group: list[str],
     fields = [counts_schema[n] for n in names if n in counts_schema.fieldNames()]
     return StructType(
         [StructField(f.name, f.dataType, True) for f in fields]
-        + [StructField(count, LongType()), StructField("rank", IntegerType()), StructField("batch_id", LongType())]
+        + [StructField(count, LongType()), StructField("rank", IntegerType())]
     )
 
 
-def _boards(spark: SparkSession, board_dir: str, schema: StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(board_dir)
-    except Exception as err:  # no board written yet
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return None
-
-
-def _latest_per_group(boards: DataFrame, group: list[str]) -> DataFrame:
-    """Each group's rows from the latest batch that wrote that group."""
-    if not group:
-        last = boards.agg(F.max("batch_id").alias("b")).first()["b"]
-        return boards.where(F.col("batch_id") == F.lit(last)) if last is not None else boards.limit(0)
-    newest = F.max("batch_id").over(Window.partitionBy(*group))
-    return boards.withColumn("newest", newest).where(F.col("batch_id") == F.col("newest")).drop("newest")
-
-
-def latest_board(spark: SparkSession, board_dir: str, schema: StructType, before: int | None = None,
+def latest_board(spark: SparkSession, board_dir: str, schema: StructType, run: str | None, before: int | None = None,
                  group: list[str] | None = None, touched: DataFrame | None = None) -> DataFrame:
-    """The current board of every group, or as it stood before batch ``before``.
+    """The current board of every group in ``run``, or as it stood before batch ``before``.
 
     ``touched`` restricts the result to the groups it lists.
     """
-    boards = _boards(spark, board_dir, schema)
-    if boards is None:
-        return spark.createDataFrame([], schema)
+    boards = read_batches(spark, board_dir, schema, run)
+    if not group:
+        # Every batch writes the whole board.
+        last = before - 1 if before is not None else boards.agg(F.max("batch_id").alias("b")).first()["b"]
+        return boards.where(F.col("batch_id") == F.lit(last))
     if before is not None:
         boards = boards.where(F.col("batch_id") < F.lit(before))
-    if touched is not None and group:
+    if touched is not None:
         boards = boards.join(touched, group, "left_semi")
-    return _latest_per_group(boards, group or [])
+    newest = F.max("batch_id").over(Window.partitionBy(*group))
+    return boards.withColumn("newest", newest).where(F.col("batch_id") == F.col("newest")).drop("newest")
 
 
 class Leaderboard:
@@ -90,7 +76,7 @@ class Leaderboard:
         def update(changed: DataFrame, batch_id: int) -> None:
             rows = self.derive(changed).select(*self.columns)
             touched = rows.select(*self.group).distinct() if self.group else None
-            previous = latest_board(self.spark, self.board_dir, self.schema, before=batch_id,
+            previous = latest_board(self.spark, self.board_dir, self.schema, stream_run(changed), before=batch_id,
                                     group=self.group, touched=touched).select(*self.columns)
             merged = previous.unionByName(rows)
             best = merged.groupBy(*self.group, *self.keys).agg(F.max(self.count).alias(self.count))
@@ -100,17 +86,16 @@ class Leaderboard:
                 board = top_k(best, self.keys, self.k, count=self.count)
             # a board holds at most k rows per group, so one file per batch
             (board.select(*self.columns, "rank").coalesce(1)
-             .write.mode("overwrite").parquet(f"{self.board_dir}/batch_id={batch_id}"))
+             .write.mode("overwrite").parquet(batch_folder(changed, batch_id, self.board_dir)))
 
         return update
 
     def current(self) -> DataFrame:
         """The current boards: ``group`` columns, keys, count and rank."""
-        return latest_board(self.spark, self.board_dir, self.schema, group=self.group).select(*self.columns, "rank")
+        run = latest_run(self.spark, self.board_dir)
+        return latest_board(self.spark, self.board_dir, self.schema, run, group=self.group).select(*self.columns, "rank")
 
-    def written(self, batch_id: int) -> DataFrame:
-        """The boards written by one trigger (the groups it touched)."""
-        boards = _boards(self.spark, self.board_dir, self.schema)
-        if boards is None:
-            return self.spark.createDataFrame([], self.schema).select(*self.columns, "rank")
+    def written(self, run: str, batch_id: int) -> DataFrame:
+        """The boards written by one trigger of ``run`` (the groups it touched)."""
+        boards = read_batches(self.spark, self.board_dir, self.schema, run)
         return boards.where(F.col("batch_id") == F.lit(batch_id)).select(*self.columns, "rank")

@@ -14,15 +14,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from postwave.streaming.runner import run_checkpointed
+from postwave.streaming.runner import batch_folder, latest_run, read_batches, run_checkpointed, stream_run
 
 REPORT_SCHEMA = StructType([
     StructField("line_no", IntegerType()),
     StructField("line", StringType()),
 ])
-STORED_REPORT_SCHEMA = StructType(list(REPORT_SCHEMA.fields) + [StructField("batch_id", LongType())])
 
 
 def report_stream(df: DataFrame, checkpoint: str, n: int = 10, label: str | None = None,
@@ -61,7 +60,7 @@ def board_reporter(spark: SparkSession, board, label: str, render: Callable[[Dat
 
     def report(batch: DataFrame, batch_id: int) -> None:
         update(batch, batch_id)
-        written = board.written(batch_id)
+        written = board.written(stream_run(batch), batch_id)
         latest = written.agg(F.max("window_start").alias("w")).first()["w"]
         if latest is None:
             return
@@ -77,18 +76,12 @@ def board_reporter(spark: SparkSession, board, label: str, render: Callable[[Dat
             print("\n".join(lines), flush=True)
         rows = [(i + 1, line) for i, line in enumerate(lines)]
         spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            f"{report_dir}/batch_id={batch_id}"
+            batch_folder(batch, batch_id, report_dir)
         )
 
     return report
 
 
 def read_report(spark: SparkSession, report_dir: str) -> DataFrame:
-    """The printed report lines: ``batch_id, line_no, line``."""
-    try:
-        rows = spark.read.schema(STORED_REPORT_SCHEMA).parquet(report_dir)
-    except Exception as err:  # no trigger printed anything
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], STORED_REPORT_SCHEMA).select("batch_id", "line_no", "line")
-    return rows.select("batch_id", "line_no", "line")
+    """The lines that the latest run printed: ``batch_id, line_no, line``."""
+    return read_batches(spark, report_dir, REPORT_SCHEMA, latest_run(spark, report_dir)).select("batch_id", "line_no", "line")

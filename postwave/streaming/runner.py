@@ -2,23 +2,24 @@
 
 Aggregating streams run in ``update`` mode: each trigger emits the keys whose
 value changed.  :func:`changelog_sink` writes those rows to
-``out/batch_id=N``, replacing that folder if the batch is replayed after a
-failure, so every batch lands exactly once.  :func:`read_changelog` gives the
+``out/run=R/batch_id=N``, replacing that folder if the batch is replayed after
+a failure, so every batch lands exactly once.  :func:`read_changelog` gives the
 current table: for every key, its row from the latest batch that touched it.
 
-Restarting a stream with the same checkpoint resumes after the last
-committed batch; a new checkpoint starts over.
+Restarting a stream with the same checkpoint resumes after the last committed
+batch.  A new checkpoint starts over as another run ``R``, the id that Spark
+keeps in the checkpoint; readers take the rows of the run that wrote last.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 # Trigger settings: process what has landed and stop, or run at a fixed interval.
 AVAILABLE_NOW = {"availableNow": True}
@@ -29,9 +30,14 @@ def every(seconds: int) -> dict:
     return {"processingTime": f"{int(seconds)} seconds"}
 
 
-def run_id(checkpoint: str) -> str:
-    """A short name tied to one checkpoint: stable across restarts, new for a new checkpoint."""
-    return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
+def stream_run(batch: DataFrame) -> str:
+    """The id in the checkpoint of the stream that ``batch``, given to a ``foreachBatch`` function, comes from."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def batch_folder(batch: DataFrame, batch_id: int, out: str) -> str:
+    """The folder below ``out`` for what a ``foreachBatch`` function writes about one batch."""
+    return f"{out}/run={stream_run(batch)}/batch_id={batch_id}"
 
 
 def run_checkpointed(writer, checkpoint: str, trigger: dict | None = None,
@@ -54,10 +60,10 @@ def run_checkpointed(writer, checkpoint: str, trigger: dict | None = None,
 
 
 def changelog_sink(out: str, on_batch: Callable[[DataFrame, int], None] | None = None):
-    """A ``foreachBatch`` function writing each batch's changed rows to ``out/batch_id=N``."""
+    """A ``foreachBatch`` function writing each batch's changed rows to a folder of its own."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(batch_folder(batch, batch_id, out))
         if on_batch is not None:
             on_batch(batch, batch_id)
 
@@ -66,26 +72,39 @@ def changelog_sink(out: str, on_batch: Callable[[DataFrame, int], None] | None =
 
 def run_changelog(agg: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
                   on_batch: Callable[[DataFrame, int], None] | None = None,
-                  name: str | None = None, output_mode: str = "update") -> StreamingQuery:
-    """Run a streaming aggregate into a changelog table at ``out``.
-
-    ``update`` mode emits a key whenever its value changes; ``append`` mode
-    (with a watermark) emits each key once, when it can no longer change.
-    """
-    writer = agg.writeStream.outputMode(output_mode).foreachBatch(changelog_sink(out, on_batch))
+                  name: str | None = None) -> StreamingQuery:
+    """Run a streaming aggregate into a changelog table at ``out``."""
+    writer = agg.writeStream.outputMode("update").foreachBatch(changelog_sink(out, on_batch))
     return run_checkpointed(writer, checkpoint, trigger, name)
 
 
-def _batches(spark: SparkSession, out: str, schema: StructType) -> DataFrame | None:
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+def _stored(spark: SparkSession, out: str, schema: StructType) -> DataFrame | None:
     try:
-        return spark.read.schema(full).parquet(out)
-    except Exception as err:  # an absent folder means no batch has written yet
+        return spark.read.schema(schema).parquet(out)
+    except AnalysisException as err:  # an absent folder means no batch has written yet
         if "PATH_NOT_FOUND" not in str(err):
             raise
         return None
 
 
+def latest_run(spark: SparkSession, out: str) -> str | None:
+    """The run whose rows below ``out`` were written last; ``None`` without any."""
+    rows = _stored(spark, out, StructType([StructField("run", StringType())]))
+    if rows is None:
+        return None
+    written = rows.select("run", F.col("_metadata.file_modification_time").alias("at"))
+    return written.agg(F.max_by("run", "at")).first()[0]
+
+
+def read_batches(spark: SparkSession, out: str, schema: StructType, run: str | None) -> DataFrame:
+    """The rows that the batches of ``run`` wrote below ``out``, with their ``batch_id``."""
+    batch_id = StructField("batch_id", LongType())
+    rows = _stored(spark, out, StructType([*schema.fields, StructField("run", StringType()), batch_id]))
+    if rows is None:
+        return spark.createDataFrame([], StructType([*schema.fields, batch_id]))
+    return rows.where(F.col("run") == F.lit(run)).drop("run")
+
+
 def _latest_per_key(rows: DataFrame, schema: StructType, keys: list[str]) -> DataFrame:
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("latest")
@@ -101,37 +120,40 @@ def read_changelog(spark: SparkSession, out: str, schema: StructType, keys: list
     snapshot is combined with the batches after it only, so batch folders
     older than the snapshot are not read.
     """
-    rows = _batches(spark, out, schema)
-    snapshot = _batches(spark, snapshots, schema) if snapshots else None
-    if snapshot is not None:
-        upto = snapshot.agg(F.max("batch_id")).first()[0]
-        if upto is not None:
-            snapshot = snapshot.where(F.col("batch_id") == F.lit(upto))
-            newer = rows.where(F.col("batch_id") > F.lit(upto)) if rows is not None else None
-            rows = snapshot if newer is None else snapshot.unionByName(newer)
-    if rows is None:
-        return spark.createDataFrame([], schema)
+    run = latest_run(spark, out)
+    rows, _ = _since_snapshot(spark, out, schema, snapshots, run)
     return _latest_per_key(rows, schema, keys)
 
 
+def _since_snapshot(spark: SparkSession, out: str, schema: StructType, snapshots: str | None,
+                    run: str | None) -> tuple[DataFrame, int | None]:
+    """The latest snapshot of ``run`` with the batches after it, and the batch it covers, if there is one."""
+    rows = read_batches(spark, out, schema, run)
+    if snapshots is None:
+        return rows, None
+    snapshot = read_batches(spark, snapshots, schema, run)
+    upto = snapshot.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return rows, None
+    return snapshot.where(F.col("batch_id") == upto).unionByName(rows.where(F.col("batch_id") > upto)), upto
+
+
 def snapshot_changelog(spark: SparkSession, out: str, schema: StructType, keys: list[str],
                        snapshots: str) -> int | None:
     """Write the current table of a changelog as a snapshot under ``snapshots``.
 
-    The snapshot is stored as ``snapshots/batch_id=N`` for the latest batch
-    ``N`` it covers; later reads with ``snapshots`` start from it.  Returns
-    ``N``, or ``None`` for an empty changelog.  Run it between triggers or
-    on a schedule; it reads the changelog once and deletes nothing.
+    The snapshot is stored under the latest batch it covers; later reads with
+    ``snapshots`` start from it.  Returns that batch, or ``None`` for an empty
+    changelog.  It may run while the stream does: batches that land meanwhile
+    are neither read nor covered.  It deletes nothing.
     """
-    current_rows = read_changelog(spark, out, schema, keys, snapshots)
-    rows = _batches(spark, out, schema)
-    if rows is None:
-        return None
+    run = latest_run(spark, out)
+    rows, covered = _since_snapshot(spark, out, schema, snapshots, run)
+    # The files were listed when ``rows`` was made, so this is the latest batch of what is written below.
     upto = rows.agg(F.max("batch_id")).first()[0]
-    if upto is None:
-        return None
-    current_rows.write.mode("overwrite").parquet(f"{snapshots}/batch_id={upto}")
-    return int(upto)
+    if upto is not None and upto != covered:
+        _latest_per_key(rows, schema, keys).write.mode("overwrite").parquet(f"{snapshots}/run={run}/batch_id={upto}")
+    return upto
 
 
 def run_file_sink(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,

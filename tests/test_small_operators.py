@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from postwave.functions.format import format_result, posts_to_json
-from postwave.functions.json import json_field, parse_json
+from postwave.functions.json import json_field, only_value, parse_json
 from postwave.operators.hashtags import merge_tweet_ids
 from postwave.operators.ranking import sort_by_count, top_k, union_all
 from postwave.operators.retweets import restrict_to_users
@@ -48,7 +48,7 @@ def test_posts_to_json_field_order_and_exact_ids(spark):
 
 def test_json_field_reads_nested_paths(spark):
     df = spark.createDataFrame([('{"user": {"id": "42", "name": 7}}',)], "line string")
-    v = parse_json(F.col("line"))
+    v = only_value(parse_json(F.col("line")))
     row = df.select(json_field(v, "$.user.id", "long").alias("i"), json_field(v, "$.user.name", "string").alias("n")).first()
     assert (row.i, row.n) == (42, "7")
 

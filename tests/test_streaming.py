@@ -148,32 +148,6 @@ def test_leaderboard_after_every_trigger_equals_exact_ranking(spark, scratch_dir
         assert df_rows(got) == df_rows(exact.select("user_name", "language", "count", "rank"))
 
 
-def test_windows_ranked_once_as_they_complete(spark, scratch_dir):
-    from pyspark.sql import functions as F
-
-    from postwave.operators.windows import top_k_per_window, windowed_counts
-    from postwave.streaming.runner import read_changelog
-
-    landing, out, ckpt, ranks = (f"{scratch_dir}/{n}" for n in ("landing", "out", "ckpt", "ranks"))
-    # made-up posts: three 20-second windows, then a much later post that closes them
-    rows = [(i, "u", lang, None, ts, ts) for i, (lang, ts) in enumerate(
-        [("en", 1.0), ("es", 2.0), ("en", 3.0), ("es", 25.0), ("es", 26.0), ("en", 45.0), ("xx", 500.0)])]
-    for b, part in enumerate([rows[:3], rows[3:6], rows[6:]]):
-        land(landing, f"p{b}.parquet", part)
-        stamp = 1_700_000_000 + b
-        os.utime(f"{landing}/p{b}.parquet", (stamp, stamp))
-    job = WindowCountJob(20, keys=["language"], watermark_delay="30 seconds")
-    stream = spark.readStream.schema(STREAM_POST).option("maxFilesPerTrigger", "1").parquet(landing)
-    job.run(stream, out, ckpt, on_batch=jobs.completed_window_rankings(2, ranks, key="language"))
-    schema = top_k_per_window(windowed_counts(batch_of(spark, rows), "ts", 20, keys=["language"]), 2,
-                              key="language").schema
-    got = read_changelog(spark, ranks, schema, ["window_start", "language"])
-    closed = batch_of(spark, rows[:6])
-    want = top_k_per_window(windowed_counts(closed, "ts", 20, keys=["language"]), 2, key="language")
-    assert df_rows(got.select(*want.columns)) == df_rows(want)
-    assert got.where(F.col("language") == "xx").count() == 0
-
-
 def test_user_counts_ignore_case_for_the_filter_but_keep_exact_pairs(spark):
     # made-up stream records: one name in two spellings of a code, empty, spaces-only and null names
     rows = [(1, "ana", "en", None, 1.0, 1.0), (2, "ana", "EN", None, 2.0, 2.0), (3, "", "en", None, 3.0, 3.0),
@@ -207,14 +181,56 @@ def test_snapshot_then_newer_batches_equals_the_full_changelog(spark, scratch_di
     assert {(r.user_name, r.language): r["count"] for r in combined.collect()}[("ana", "EN")] == 2
 
 
-def test_completed_window_rankings_job_on_the_table(spark, table_dir):
+def test_a_new_checkpoint_starts_its_own_counts_and_board(spark, scratch_dir):
+    from postwave.streaming.leaderboard import Leaderboard
+
+    landing, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    build, keys = jobs.running_user_counts, ["user_name", "language"]
+    schema = build(spark.createDataFrame([], STREAM_POST)).schema
+    board = Leaderboard(spark, f"{scratch_dir}/board", schema, keys, 1)
+
+    def run(checkpoint):
+        jobs.run_running_counts(build(read_post_stream(spark, landing)), out, checkpoint, on_batch=board.updater())
+        counts = {(r.user_name, r.language): r["count"] for r in jobs.read_running_counts(spark, out, keys, schema).collect()}
+        return counts, [(r.user_name, r.language, r["count"]) for r in board.current().collect()]
+
+    land(landing, "a.parquet", FIRST)
+    run(ckpt)
+    land(landing, "b.parquet", SECOND)
+    want = ({("ana", "en"): 1, ("bob", "es"): 1, ("", "en"): 1, ("ana", "EN"): 2, ("cid", "en"): 1}, [("ana", "EN", 2)])
+    assert run(ckpt) == want
+    # both landings in batch 0 of another run, whose batch 1 is still to come
+    assert run(f"{scratch_dir}/other") == want
+    os.rename(ckpt, f"{scratch_dir}/old")
+    land(landing, "c.parquet", SECOND[:1])
+    assert run(ckpt)[0][("ana", "EN")] == 3
+
+
+def test_a_snapshot_taken_twice_stays_readable(spark, scratch_dir):
+    from postwave.streaming.runner import read_changelog, snapshot_changelog
+
+    landing, out, ckpt, snaps = (f"{scratch_dir}/{n}" for n in ("landing", "out", "ckpt", "snaps"))
+    build, keys = jobs.running_user_counts, ["user_name", "language"]
+    schema = build(spark.createDataFrame([], STREAM_POST)).schema
+    assert snapshot_changelog(spark, out, schema, keys, snaps) is None
+    land(landing, "a.parquet", FIRST)
+    jobs.run_running_counts(build(read_post_stream(spark, landing)), out, ckpt)
+    assert snapshot_changelog(spark, out, schema, keys, snaps) == snapshot_changelog(spark, out, schema, keys, snaps) == 0
+    assert df_rows(read_changelog(spark, out, schema, keys, snaps)) == df_rows(read_changelog(spark, out, schema, keys))
+
+
+def test_rankings_of_small_streams_worked_out_by_hand(spark, scratch_dir):
     from postwave.plans import streams
 
-    bounded = streams.stream_top_languages(spark, table_dir, watermark_delay="30 minutes")
-    exact = streams.stream_top_languages(spark, table_dir)
-    got, want = df_rows(bounded), df_rows(exact.select(*bounded.columns))
-    # every window ranked as it completed is ranked exactly; windows still open at the end are not ranked
-    assert got and all(want[row] >= n for row, n in got.items())
+    # made-up posts: a tie, a repeated row, a null language, an empty name and two spellings of a code
+    rows = [(1, "ana", "en", ["b", "a"], 1.0, 1.0), (1, "ana", "en", ["b", "a"], 1.0, 2.0), (2, "bob", "EN", ["c"], 3.0, 3.0),
+            (3, "", "en", ["c"], 61.0, 61.0), (4, "cid", None, ["c"], 4.0, 4.0), (5, "bob", "EN", None, 5.0, 5.0)]
+    land(f"{scratch_dir}/stream_posts.parquet", "a.parquet", rows)
+    users = streams.top_users_per_language(spark, scratch_dir, k=1).collect()
+    assert [(r.lang_group, r["rank"], r.user_name, r.language, r["count"]) for r in users] == [("en", 1, "ana", "en", 2)]
+    tags = streams.trending_hashtags(spark, scratch_dir, k=1).collect()
+    assert {((r.window_start - T).seconds, r.language, r["rank"], r.hashtag, r["count"]) for r in tags} == {
+        (0, "en", 1, "a", 2), (0, "EN", 1, "c", 1), (60, "en", 1, "c", 1)}
 
 
 def test_window_boards_after_every_trigger_equal_exact_rankings(spark, scratch_dir):
