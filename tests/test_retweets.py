@@ -40,3 +40,13 @@ def test_retweets_of_top_authors_carry_rank(spark):
     rows = [("t", True, 3, 1)] * 3 + [("t", True, 4, 2)]
     got = retweets.retweets_of_top_authors(posts(spark, rows), k=1).collect()
     assert len(got) == 3 and {r["rank"] for r in got} == {1} and {r.retweeted_user_id for r in got} == {3}
+
+
+def test_delay_and_share_worked_out_by_hand(spark):
+    # post 1 seen twice, retweeted twice; post 2 never retweeted; post 7 retweeted but absent
+    rows = [(1, "a", 5, "u", 0, "en", False, -1, -1, 100), (1, "a", 5, "u", 0, "en", False, -1, -1, 90),
+            (2, "b", 5, "u", 0, "es", False, -1, -1, 95), (3, "RT a", 6, "v", 0, "en", True, 5, 1, 120),
+            (4, "RT a", 6, "v", 0, "en", True, 5, 1, 190), (8, "RT c", 6, "v", 0, "es", True, 9, 7, 200)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    assert [tuple(r) for r in retweets.retweet_delay(table).collect()] == [(1, 5, 90, 2, 30, 100)]
+    assert {tuple(r) for r in retweets.retweet_share(table).collect()} == {("en", 4, 2, 2, 0.5), ("es", 2, 1, 1, 0.5)}
