@@ -1,7 +1,9 @@
-"""Command line: ``python -m postwave <job> <table_dir> [--param key=value ...] [--show N]``.
+"""Command line: ``python -m postwave <job> <table_dir> [--output DIR] [--every SECONDS] [--param key=value ...] [--show N]``.
 
 Runs one ready-made job over the tables in ``table_dir`` and prints its
-first rows.  ``--param`` sets a job parameter (``lang=es``, ``k=5``,
+first rows.  With ``--output`` its results stay in a folder of that place, and
+a streaming job run again with the same folder goes on with the files that are
+new; ``--every`` repeats the job at an interval.  ``--param`` sets a job parameter (``lang=es``, ``k=5``,
 ``delay_s=120``); whole numbers and decimals are passed as numbers.  Set
 ``spark.checkpoint.dir`` (for example through ``spark-submit --conf``) to
 the shared folder for job outputs.
@@ -10,9 +12,10 @@ the shared folder for job outputs.
 from __future__ import annotations
 
 import argparse
+import time
 
 from postwave.plans.catalog import JOB_NAMES, job
-from postwave.session import build_session
+from postwave.session import OUTPUT_DIR_KEY, build_session
 
 
 def parse_param(text: str) -> tuple[str, object]:
@@ -34,9 +37,22 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("table_dir")
     parser.add_argument("--param", action="append", type=parse_param, default=[])
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--output", help="folder for the job's results and checkpoints")
+    parser.add_argument("--every", type=float, help="run again so many seconds after each start, until interrupted")
     args = parser.parse_args(argv)
     spark = build_session(f"postwave-{args.job}")
-    job(args.job)(spark, args.table_dir, **dict(args.param)).show(args.show, truncate=False)
+    if args.output:
+        spark.conf.set(OUTPUT_DIR_KEY, args.output)
+    try:
+        while True:
+            started = time.monotonic()
+            job(args.job)(spark, args.table_dir, **dict(args.param)).show(args.show, truncate=False)
+            if not args.every:
+                break
+            time.sleep(max(0.0, started + args.every - time.monotonic()))
+    finally:
+        if args.output:
+            spark.conf.unset(OUTPUT_DIR_KEY)
 
 
 if __name__ == "__main__":

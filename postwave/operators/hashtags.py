@@ -18,14 +18,16 @@ with a pushed-down filter instead of a list.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from postwave.operators.filters import filter_language, filter_taggable
 from postwave.operators.ranking import top_k, top_k_per_group
+from postwave.session import checkpointed
 
 COUNTS_SCHEMA = StructType([
     StructField("hashtag", StringType()),
@@ -39,7 +41,9 @@ IDS_SCHEMA = StructType([
     StructField("tweet_id", LongType()),
     StructField("source", StringType()),
 ])
+# A source that merges others lists each of them in ``replaced``.
 MANIFEST_SCHEMA = StructType([
+    StructField("replaced", StringType()),
     StructField("source", StringType()),
 ])
 BASE_SOURCE = "base"
@@ -116,26 +120,32 @@ def _source_name(identity: str) -> str:
     return "batch-" + re.sub(r"[^A-Za-z0-9.-]", lambda m: f"_{ord(m[0]):x}_", identity)
 
 
-def _commit(spark: SparkSession, store: str, source: str) -> None:
-    """List ``source`` in the store's manifest (after its folders are written)."""
-    marker = spark.createDataFrame([(True,)], "committed boolean")
-    marker.coalesce(1).write.mode("overwrite").parquet(f"{store}/manifest/source={source}")
+def _commit(spark: SparkSession, store: str, source: str, replaced: DataFrame | None = None) -> None:
+    """List ``source`` in the store's manifest (after its folders are written), instead of those ``replaced``."""
+    if replaced is None:
+        replaced = spark.createDataFrame([(None,)], "replaced string")
+    replaced.coalesce(1).write.mode("overwrite").parquet(f"{store}/manifest/source={source}")
 
 
-def _committed_sources(spark: SparkSession, store: str) -> DataFrame:
-    """The sources listed in the manifest (one row per applied batch)."""
-    schema = StructType([StructField("committed", BooleanType()), *MANIFEST_SCHEMA.fields])
+def _manifest(spark: SparkSession, store: str) -> DataFrame:
+    """Every source ever applied, with those it replaced."""
     try:
-        listed = spark.read.schema(schema).parquet(f"{store}/manifest")
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{store}/manifest")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    return listed.select("source")
+
+
+def _current_sources(spark: SparkSession, store: str) -> DataFrame:
+    """The sources that make up the table now."""
+    listed = _manifest(spark, store)
+    merged = listed.where("replaced is not null").select(F.col("replaced").alias("source"))
+    return listed.select("source").distinct().join(merged, "source", "left_anti")
 
 
 def _has_source(spark: SparkSession, store: str, source: str) -> bool:
-    listed = _committed_sources(spark, store)
+    listed = _manifest(spark, store)
     return listed.where(F.col("source") == F.lit(source)).limit(1).count() > 0
 
 
@@ -168,7 +178,8 @@ def upsert_hashtags(posts: DataFrame, store: str, batch_identity: str) -> None:
     if _has_source(spark, store, source):
         return
     ids_path, counts_path = f"{store}/ids/source={source}", f"{store}/counts/source={source}"
-    explode_hashtags(posts).select("hashtag", "language", "tweet_id").write.mode("overwrite").parquet(ids_path)
+    ids = explode_hashtags(posts).select("hashtag", "language", "tweet_id")
+    ids.sortWithinPartitions("language", "hashtag").write.mode("overwrite").parquet(ids_path)
     # counted from the ids just written, so the batch's rows are exploded once
     written = spark.read.parquet(ids_path)
     counts = written.groupBy("hashtag", "language").agg(F.count(F.lit(1)).alias("count"))
@@ -176,9 +187,28 @@ def upsert_hashtags(posts: DataFrame, store: str, batch_identity: str) -> None:
     _commit(spark, store, source)
 
 
+def compact_hashtag_store(spark: SparkSession, store: str) -> None:
+    """Merge all that the store holds into one source, sorted so that a key's posts lie in few files.
+
+    Readers see the old sources until the merged one is listed, and batches
+    applied before are still known, so a replay of one changes nothing.  Run it
+    while no stream writes to the store.  The old folders are left to the
+    owner of the store, who may remove those that no query reads any more.
+    """
+    sources = checkpointed(_current_sources(spark, store))
+    if sources.count() < 2:
+        return
+    merged = f"merged-{uuid.uuid4().hex}"
+    order = ["language", "hashtag"]
+    ids = read_hashtag_ids(spark, store).repartitionByRange(*order, "tweet_id").sortWithinPartitions(*order)
+    ids.write.parquet(f"{store}/ids/source={merged}")
+    read_hashtag_counts(spark, store).write.parquet(f"{store}/counts/source={merged}")
+    _commit(spark, store, merged, sources.select(F.col("source").alias("replaced")))
+
+
 def _listed(spark: SparkSession, store: str, part: str, schema: StructType) -> DataFrame:
     rows = spark.read.schema(schema).parquet(f"{store}/{part}")
-    return rows.join(_committed_sources(spark, store), "source", "left_semi")
+    return rows.join(_current_sources(spark, store), "source", "left_semi")
 
 
 def read_hashtag_counts(spark: SparkSession, store: str) -> DataFrame:

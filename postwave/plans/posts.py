@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from postwave.operators import bigrams, retweets
 from postwave.plans import sql_parts, tables
 from postwave.operators.filters import filter_retweets
-from postwave.session import checkpointed, new_run_dir
+from postwave.session import new_run_dir, output_dir
+from postwave.schemas import EXTENDED_POST
 from postwave.sinks.files import write_ranking
 
 
 def _save_ranking(spark: SparkSession, ranked: DataFrame, job: str, style: str) -> DataFrame:
     """Store a top-k result once, save it as ordered text lines, and return the stored rows."""
-    run = new_run_dir(spark, job)
+    run = output_dir(spark, job)
     ranked.write.mode("errorifexists").parquet(f"{run}/table")
     stored = spark.read.parquet(f"{run}/table")
     write_ranking(stored, f"{run}/text", style)
@@ -70,11 +71,11 @@ def retweets_of_top_authors(spark: SparkSession, table_dir: str, k: int = 10) ->
     """Every retweet of the ``k`` most-retweeted authors, with the author's rank.
 
     The retweets are read twice (to rank authors, then to pick their rows),
-    so the parsed retweet rows are checkpointed once instead of parsing the
-    raw lines twice; they are a fraction of the raw lines' size.
+    so they are parsed once into a table, of which the ranking reads one column.
     """
-    parsed = checkpointed(filter_retweets(tables.extended_posts(spark, table_dir)))
-    return retweets.retweets_of_top_authors(parsed, k)
+    path = new_run_dir(spark, "retweets")
+    filter_retweets(tables.extended_posts(spark, table_dir)).write.parquet(path)
+    return retweets.retweets_of_top_authors(spark.read.schema(EXTENDED_POST).parquet(path), k)
 
 
 def most_retweeted(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:

@@ -12,7 +12,7 @@ from postwave.operators.hashtags import explode_hashtags
 from postwave.plans import tables
 from postwave.plans.streams import post_stream
 from postwave.schemas import STREAM_POST
-from postwave.session import new_run_dir
+from postwave.session import output_dir
 from postwave.streaming.runner import run_checkpointed
 
 
@@ -42,7 +42,7 @@ def _stream_top_k(spark: SparkSession, table_dir: str, job: str, rows_of, keys:
     whatever the number of distinct keys.
     """
     buckets = _buckets(spark, buckets)
-    run = new_run_dir(spark, job)
+    run = output_dir(spark, job)
     current, checkpoint = f"{run}/summaries", f"{run}/checkpoint"
     summaries = sketches.streaming_summaries(rows_of(post_stream(spark, table_dir)), keys, eps,
                                              salt="tweet_id", buckets=buckets, k=k)

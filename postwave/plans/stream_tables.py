@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postwave.operators import hashtags, languages, lateness, windows
 from postwave.plans import sql_parts, tables
-from postwave.session import new_run_dir
+from postwave.session import output_dir
 
 
 def read_language_map(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def upsert_hashtags(spark: SparkSession, table_dir: str, start: str | None = Non
     The batch is applied under an identity made from its bounds, so running
     it again on the same store replaces it instead of counting it twice.
     """
-    store = new_run_dir(spark, "upsert_hashtags")
+    store = output_dir(spark, "upsert_hashtags")
     hashtags.create_hashtag_store(tables.hashtag_items(spark, table_dir), store)
     batch = tables.stream_posts(spark, table_dir)
     if start is not None:

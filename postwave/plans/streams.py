@@ -17,7 +17,7 @@ from postwave.operators import hashtags as hashtag_ops
 from postwave.operators.ranking import top_k_per_group
 from postwave.plans import sql_parts, tables
 from postwave.schemas import STREAM_POST
-from postwave.session import new_run_dir
+from postwave.session import output_dir
 from postwave.sources.stream import read_post_stream
 from postwave.sources.tables import table_path
 from postwave.streaming import jobs
@@ -32,7 +32,7 @@ def post_stream(spark: SparkSession, table_dir: str, max_files_per_trigger: int
 
 
 def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
-    run = new_run_dir(spark, job)
+    run = output_dir(spark, job)
     return f"{run}/out", f"{run}/checkpoint"
 
 
@@ -106,7 +106,7 @@ def _window_rankings(spark: SparkSession, table_dir: str, job_name: str, job: Wi
 
     A late row corrects the ranking of its window in the trigger that reads it.
     """
-    run = new_run_dir(spark, job_name)
+    run = output_dir(spark, job_name)
     board = _window_board(spark, table_dir, job, f"{run}/board", k)
     stream = jobs.language_rows(post_stream(spark, table_dir), tables.language_map(spark, table_dir))
     job.run(stream, f"{run}/out", f"{run}/checkpoint", on_batch=board.updater())
@@ -150,7 +150,7 @@ def stream_console_report(spark: SparkSession, table_dir: str, k: int = 10, size
     The rankings are kept as per-window boards updated from the changed counts,
     so a trigger never re-reads the whole count table.
     """
-    run = new_run_dir(spark, "stream_console_report")
+    run = output_dir(spark, "stream_console_report")
     out, checkpoint, report_dir = f"{run}/out", f"{run}/checkpoint", f"{run}/report"
     job = WindowCountJob(size_s, keys=["language_name"])
     board = _window_board(spark, table_dir, job, f"{run}/board", k)
@@ -188,7 +188,7 @@ def trending_hashtags(spark: SparkSession, table_dir: str, k: int = 5, size_s: i
 
 
 def _running(spark: SparkSession, table_dir: str, job_name: str, build, on_batch=None, run: str | None = None):
-    run = run or new_run_dir(spark, job_name)
+    run = run or output_dir(spark, job_name)
     out, checkpoint = f"{run}/out", f"{run}/checkpoint"
     jobs.run_running_counts(build(post_stream(spark, table_dir)), out, checkpoint, on_batch=on_batch)
     schema = build(spark.createDataFrame([], STREAM_POST)).schema
@@ -202,7 +202,7 @@ def running_user_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def _with_board(spark: SparkSession, table_dir: str, job_name: str, build, k: int, group=None, derive=None):
     """Run running counts with a live top-k board updated after every trigger; return the last board."""
-    run = new_run_dir(spark, job_name)
+    run = output_dir(spark, job_name)
     counts_schema = build(spark.createDataFrame([], STREAM_POST)).schema
     board = Leaderboard(spark, f"{run}/board", counts_schema, ["user_name", "language"], k, group=group, derive=derive)
     _running(spark, table_dir, job_name, build, on_batch=board.updater(), run=run)
@@ -250,7 +250,7 @@ def stream_language_export(spark: SparkSession, table_dir: str, lang: str = "en"
 
 def _hashtag_store(spark: SparkSession, table_dir: str) -> str:
     """Start a store from the stored hashtag table and add the whole stream to it."""
-    run = new_run_dir(spark, "stream_hashtags")
+    run = output_dir(spark, "stream_hashtags")
     store = f"{run}/store"
     hashtag_ops.create_hashtag_store(tables.hashtag_items(spark, table_dir), store)
     jobs.stream_hashtags(post_stream(spark, table_dir), store, f"{run}/checkpoint")

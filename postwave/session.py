@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+OUTPUT_DIR_KEY = "spark.postwave.outputDir"
 
 # Settings every job relies on: UTC timestamps (window boundaries are defined in
 # UTC), adaptive execution for runtime re-planning and skewed-join splitting,
@@ -69,6 +70,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{working_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def output_dir(spark: SparkSession, job: str) -> str:
+    """Where ``job`` puts its results and, for a stream, its checkpoint.
+
+    A folder of its own below the one named by ``spark.postwave.outputDir``, so
+    that a stream resumes where its last run stopped; a fresh one without it.
+    """
+    named = spark.conf.get(OUTPUT_DIR_KEY, None)
+    return f"{named.rstrip('/')}/{job}" if named else new_run_dir(spark, job)
+
+
 def checkpointed(df):
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
 

@@ -1,17 +1,21 @@
 """Landed text files as one row per line, with file and line position.
 
-``spark.read.text`` splits large files into blocks read by different tasks,
-so a line's position is rebuilt from the block it came from: lines are
-numbered inside each block in read order, and each block is offset by the
-line count of the earlier blocks of the same file.  Every step is bounded by
-a block (at most ``spark.sql.files.maxPartitionBytes``), never by a file.
+``spark.read.text`` splits large files into blocks read by different tasks.
+A first pass counts the lines of every block; a line's position is then its
+place in its block after the lines of the earlier blocks of its file.  Only
+the table of blocks is joined and sorted, never the text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postwave.session import checkpointed
+
+# Blocks (a file name and three numbers each) that are broadcast; more are joined by a shuffle.
+MAX_BROADCAST_BLOCKS = 500_000
+
 
 def read_lines(spark: SparkSession, paths: str | list[str], root: str | None = None) -> DataFrame:
     """One row per line of the text files at ``paths`` (a file, folder or list).
@@ -19,8 +23,12 @@ def read_lines(spark: SparkSession, paths: str | list[str], root: str | None = N
     Columns: ``file_name`` (path relative to ``root`` when given, else the full
     path), ``line_no`` (1-based position in its file) and ``line`` (the exact
     content without its newline).  Lines end at ``\\n`` only, so carriage
-    returns stay inside lines; blank lines are rows.
+    returns stay inside lines; blank lines are rows.  Files must not change
+    while they are read: a block whose lines no longer fit the first pass
+    fails the query.
     """
+    if not isinstance(paths, str):
+        paths = list(dict.fromkeys(paths))
     raw = (
         spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
         .text(paths)
@@ -31,33 +39,34 @@ def read_lines(spark: SparkSession, paths: str | list[str], root: str | None = N
             F.col("value").alias("line"),
         )
     )
-    in_block = Window.partitionBy("file_path", "block_start").orderBy("read_order")
-    numbered = raw.withColumn("pos_in_block", F.row_number().over(in_block))
-
-    block_sizes = numbered.groupBy("file_path", "block_start").agg(F.count(F.lit(1)).alias("block_lines"))
-    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = block_sizes.select(
-        "file_path", "block_start",
-        F.coalesce(F.sum("block_lines").over(earlier), F.lit(0)).alias("offset"),
-    )
-    lines = numbered.join(offsets, ["file_path", "block_start"])
-    file_name = F.col("file_path")
-    if root is not None:
-        file_name = _relative(file_name, root)
-    return lines.select(
-        file_name.alias("file_name"),
-        (F.col("offset") + F.col("pos_in_block")).cast("bigint").alias("line_no"),
+    blocks = checkpointed(_blocks(raw))
+    if blocks.count() <= MAX_BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
+    place = F.col("read_order") - F.col("first") + 1
+    unclear = F.raise_error(F.concat(F.lit("file changed or was split anew while it was read: "), "file_path"))
+    return raw.join(blocks, ["file_path", "block_start"], "left").select(
+        _file_name(F.col("file_path"), root).alias("file_name"),
+        F.when(place.between(1, F.col("lines")), F.col("before") + place).otherwise(unclear.cast("bigint")).alias("line_no"),
         "line",
     )
 
 
-def _relative(path, root: str):
-    """Strip the landing root (as a URI path) from a file path."""
-    root_path = root.rstrip("/")
-    if root_path.startswith("file:"):
-        root_path = root_path[len("file:"):]
-    # file paths come back as URIs (file:/..., s3a://bucket/...); keep what follows the root
-    return F.regexp_extract(path, "^.*?" + _quote(root_path) + "/(.*)$", 1)
+def _blocks(raw: DataFrame) -> DataFrame:
+    """Per block: the read order of its ``first`` line, its ``lines`` and those ``before`` it in its file."""
+    sizes = raw.groupBy("file_path", "block_start").agg(
+        F.min("read_order").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+
+
+def _file_name(path: Column, root: str | None) -> Column:
+    """The plain name behind a file's URI, without the landing root."""
+    name = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    if root is None:
+        return name
+    root_path = root.rstrip("/").removeprefix("file:")
+    # names come back with their scheme (file:/..., s3a://bucket/...); keep what follows the root
+    return F.regexp_extract(name, "^.*?" + _quote(root_path) + "/(.*)$", 1)
 
 
 def _quote(text: str) -> str:

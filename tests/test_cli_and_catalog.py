@@ -41,3 +41,16 @@ def test_console_report_prints_label_and_rows(spark, scratch_dir, capsys):
                   output_mode="complete", order=["user_name"])
     out = capsys.readouterr().out
     assert "Time: " in out and "Top users" in out and "('ana', 'en', 2)" in out
+
+
+def test_a_stream_run_again_goes_on_with_new_files(spark, scratch_dir, capsys):
+    t = dt.datetime(2025, 3, 14, 19, 0, 0)
+    for users in (["ana", "ana", "bob"], ["ana", "eve"], []):
+        # made-up stream records for the test
+        rows = [(i, name, "en", ["x"], t, t) for i, name in enumerate(users)]
+        spark.createDataFrame(rows, STREAM_POST).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/stream_posts.parquet")
+        for job_name in ("running_user_counts", "stream_top_users"):
+            main([job_name, scratch_dir, "--output", f"{scratch_dir}/out"])
+            cells = [{c.strip() for c in line.split("|")} for line in capsys.readouterr().out.splitlines()]
+            assert any({"ana", "3" if len(users) != 3 else "2"} <= row for row in cells)
+            assert any({"bob", "1"} <= row for row in cells)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -76,3 +77,14 @@ def test_an_empty_landing_gives_empty_tables(spark, scratch_dir):
     exports.write_post_tables(lines, scratch_dir + "/none")
     assert exports.read_post_table(spark, scratch_dir + "/none").count() == 0
     assert exports.read_quarantine(spark, scratch_dir + "/none").count() == 0
+
+
+def test_small_language_codes_take_one_file_each(spark, scratch_dir):
+    # posts made up for the test
+    post = '{"id": %d, "text": "t", "user": {"id": 1, "name": "ana", "followers_count": 1}, "lang": "%s", "timestamp_ms": "5"}'
+    rows = [("f", i, post % (i, f"l{i % 5}")) for i in range(400)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string").repartition(16)
+    out = f"{scratch_dir}/out"
+    counts = exports.export_all_languages_to(spark, lines, out)
+    assert sorted(tuple(r) for r in counts.collect()) == [(f"l{i}", 80) for i in range(5)]
+    assert all(len(list(Path(out, f"code=l{i}").glob("part-*"))) == 1 for i in range(5))

@@ -106,3 +106,20 @@ def test_batch_names_never_collide(spark, scratch_dir):
     for name in ("day 1", "day:1", "day_1", "base", "day 1"):
         hashtags.upsert_hashtags(post, store, name)
     assert [r["count"] for r in hashtags.read_hashtag_counts(spark, store).collect()] == [9]
+
+
+def test_merged_batches_keep_totals_and_stay_known(spark, scratch_dir):
+    store = f"{scratch_dir}/store"
+    first, second = (stream_rows(spark, [(i, "en", ["a", "b"]) for i in ids]) for ids in ((1, 2), (2, 3)))
+    hashtags.upsert_hashtags(first, store, "one")
+    hashtags.upsert_hashtags(second, store, "two")
+    want = {("a", "en"): (4, [1, 2, 2, 3]), ("b", "en"): (4, [1, 2, 2, 3])}
+    for _ in range(2):
+        hashtags.compact_hashtag_store(spark, store)
+        assert table(hashtags.read_hashtag_table(spark, store)) == want
+    hashtags.upsert_hashtags(first, store, "one")
+    assert table(hashtags.read_hashtag_table(spark, store)) == want
+    hashtags.upsert_hashtags(stream_rows(spark, [(4, "en", ["a"])]), store, "three")
+    hashtags.compact_hashtag_store(spark, store)
+    assert table(hashtags.read_hashtag_table(spark, store)) == want | {("a", "en"): (5, [1, 2, 2, 3, 4])}
+    assert sorted(r.tweet_id for r in hashtags.hashtag_posts(spark, store, "a", "en").collect()) == [1, 2, 2, 3, 4]

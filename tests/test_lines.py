@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
 import os
+import re
 
+from postwave.plans.exports import language_code_counts
 from postwave.sources.lines import read_lines
+from tests.conftest import plan_text
 
 
 def write(path: str, lines: list[str]) -> None:
@@ -42,3 +46,23 @@ def test_single_file_and_list_of_files(spark, scratch_dir):
     ]
     both = read_lines(spark, [f"{root}/a.jsonl", f"{root}/b.jsonl"], root=root).collect()
     assert len(both) == 4 and ("b.jsonl", 1, "x") in {(r.file_name, r.line_no, r.line) for r in both}
+
+
+def test_names_come_back_as_they_are_and_text_is_not_shuffled(spark, scratch_dir):
+    root = f"{scratch_dir}/landing of+day%201"
+    write(f"{root}/a b%c#+é.jsonl", ["one", "two"])
+    with gzip.open(f"{root}/z.jsonl.gz", "wt", encoding="utf-8", newline="") as handle:
+        handle.write("".join(f"row {i}\n" for i in range(5000)))
+    lines = read_lines(spark, root, root=root)
+    got = {(r.file_name, r.line_no): r.line for r in lines.collect()}
+    want = {("a b%c#+é.jsonl", 1): "one", ("a b%c#+é.jsonl", 2): "two"}
+    assert got == want | {("z.jsonl.gz", i + 1): f"row {i}" for i in range(5000)}
+    exchanges = re.findall(r"\) (\w*Exchange)\b", plan_text(lines))
+    assert set(exchanges) == {"BroadcastExchange"}
+
+
+def test_jobs_read_text_files_where_there_is_no_table(spark, scratch_dir):
+    # posts made up for the test
+    post = '{"id": %d, "text": "t", "user": {"id": 1, "name": "ana", "followers_count": 1}, "lang": "es", "timestamp_ms": "5"}'
+    write(f"{scratch_dir}/post_lines/a.jsonl", [post % 1, "", post % 2])
+    assert [tuple(r) for r in language_code_counts(spark, scratch_dir).collect()] == [("es", 2)]
