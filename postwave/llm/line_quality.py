@@ -143,6 +143,17 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality
     return fit(features, starts, sample["good"].to_numpy())
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality",
+                    most: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """``docs`` of at most ``most`` rows of ``labels``, chosen by their id's hash, with the label; nulls are left out.
+
+    The choice is made among the labels, so only the texts that are wanted leave the scan of ``docs``.
+    """
+    chosen = labels.select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label")).dropna().orderBy(F.xxhash64("_id"), "_id").limit(most)
+    joined = docs.drop(label_col).join(F.broadcast(chosen), docs[id_col] == F.col("_id"))
+    return joined.drop("_id").withColumnRenamed("_label", label_col)
+
+
 def score_documents(docs: DataFrame, field: LineField, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """A row per row of ``docs``: the id and ``score``, from 0 (bad) to 1 (good); 0 for a text without words."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,6 +174,6 @@ def quality_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """A quality score for every document, learned from two thirds of the labels."""
     docs = read_table(spark, table_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labelled = docs.join(read_table(spark, table_dir, "labels").where(~held_out).select("doc_id", "quality"), "doc_id")
+    labelled = labelled_sample(docs, read_table(spark, table_dir, "labels").where(~held_out))
     return score_documents(docs, train(labelled)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

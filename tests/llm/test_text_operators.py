@@ -14,7 +14,7 @@ import tokenizers
 
 from postwave.llm.decontamination import find_test_passages, remove_contaminated, remove_passages
 from postwave.llm.licenses import find_licenses, template_table
-from postwave.llm.line_quality import score_documents, train
+from postwave.llm.line_quality import labelled_sample, score_documents, train
 from postwave.llm.near_duplicates import keep_one_of_each, near_duplicates
 from postwave.llm.packing import default_tokenizer, pack_documents
 from postwave.llm.pii import pseudonymise
@@ -175,6 +175,10 @@ def test_lines_speak_for_their_document(spark):
     scores = {r.doc_id: r.score for r in score_documents(made(spark, good[100:] + bad[100:]), field).collect()}
     assert all((scores[i] >= 0.5) == (i < 50) for i in range(100))
     assert scores[900] == scores[901] == scores[902] == 0
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, None), (None, 1), (777, 1)], "doc_id long, quality int")
+    docs = made(spark, good[:5])
+    assert {(r.doc_id, r.quality, r.text) for r in labelled_sample(docs, labels).collect()} == {(1, 0, good[1]), (2, 1, good[2])}
+    assert labelled_sample(docs.withColumnRenamed("key", "quality"), labels, most=1).count() <= 1
 
 
 def test_licenses_come_from_text_or_directory(spark):
