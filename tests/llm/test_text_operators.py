@@ -13,6 +13,7 @@ import pytest
 import tokenizers
 
 from postwave.llm.decontamination import find_test_passages, remove_contaminated, remove_passages
+from postwave.llm.html_text import extract_text
 from postwave.llm.licenses import find_licenses, template_table
 from postwave.llm.line_quality import labelled_sample, score_documents, train
 from postwave.llm.near_duplicates import keep_one_of_each, near_duplicates
@@ -150,6 +151,22 @@ def test_archives_give_back_every_page(spark, scratch_dir):
     assert got["3"].payload_bytes == len(page.encode()) and got["3"].payload_digest == got["1"].payload_digest
 
 
+def test_pages_read_as_a_browser_shows_them(spark):
+    pages = {
+        "<title>t</title><p>a<p><b>b</b> c<br>d</p>e<script>'</p>'</script>": "a\n\nb c\nd\n\ne",
+        "<ul><li>a<li>b<ol start=9><li>c<li>d</ol></ul>": "* a\n* b\n  9. c\n 10. d",
+        "<table><tr><th>Name<th>Qty<tr><td rowspan=2>pear tree<td>3<tr><td>4</table>end": "Name       Qty\npear tree  3\n           4\nend",
+        "<div hidden>x<p>y</div>a<i style='display: none'>q</i><b hidden>x<p>y</b>z": "a\n\nz",
+        "1 < 2 &lt;b&gt;<!-- > --> <pre>\n x\n  y</pre><a title='>'>z</a><p cut": "1 < 2 <b>\n\n x\n  y\n\nz",
+        "<table>" + "<tr><td rowspan=0>a" * 1000: None, "": "",
+    }
+    rows = [(i, page, "x") for i, page in enumerate(pages)] + [(None, None, "x")]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()}
+    assert len(got) == len(rows) and got[None] is None
+    for i, want in enumerate(pages.values()):
+        assert got[i] == want if want is not None else got[i].split() == ["a"] * 1000
+
+
 def test_quality_counts_and_outliers(spark):
     texts = [" ".join(words(i, 80 + i % 40)) for i in range(400)]
     texts += [" ".join(w + "###" for w in words(i, 90)) for i in range(5)] + ["a b c " * 30, "x\ny\nx\n \n \n"]
