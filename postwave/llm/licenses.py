@@ -1,9 +1,10 @@
 """Finding the licence of every file.
 
-Lines that speak of a licence are compared with licence templates by the
-cosine of their TF-IDF vectors, over the templates' vocabulary only.  A file
-without a licence of its own gets that of the licence file in the nearest
-directory above it.
+Passages that speak of a licence are compared with licence templates by the
+cosine of their TF-IDF vectors, over the templates' vocabulary only.  As notices
+are wrapped over lines, a passage is a line, a few adjacent ones or the whole
+paragraph around it, whichever is most like a template.  A file without a
+licence of its own gets that of the licence file in the nearest directory above it.
 """
 
 from __future__ import annotations
@@ -13,25 +14,42 @@ from pyspark.sql import functions as F
 
 from postwave.llm.text import ascii_lower, let, split_words, stored
 
-# Notices by which texts commonly declare their licence; a licence may have several.
+GNU_HEADER = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+              "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+
+# Notices by which texts commonly declare their licence, and the titles of licence files; a licence may have several.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "You may not use this file except in compliance with the License. You may obtain a copy of the License at apache.org."),
+    ("Apache-2.0", "Apache License, Version 2.0, January 2004"),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0, the Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("GPL-2.0", "This program is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", GNU_HEADER.format("General Public License", 2)),
+    ("GPL-2.0", "GNU General Public License, Version 2, June 1991"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0", GNU_HEADER.format("General Public License", 3)),
+    ("GPL-3.0", "GNU General Public License, Version 3, 29 June 2007"),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", GNU_HEADER.format("Lesser General Public License", 3)),
+    ("LGPL-3.0", "GNU Lesser General Public License, Version 3, 29 June 2007"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
 ]
 SEPARATORS = r"[^a-z0-9]+"
-# Lines without any of these are not compared.
+# Passages without any of these are not compared.
 ANCHOR = r"(?i)licen[cs]|copyright|permission is hereby|redistribution"
+# Lines without letters and digits, such as the empty ones of a comment, end a paragraph.
+PARAGRAPH_END = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
+# First and last line of the passages around a line, counted from it.
+WINDOWS = [(0, 0), (-1, 0), (0, 1), (-1, 1), (-2, 2)]
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 LEAST_SIMILARITY = 0.5
 
@@ -40,6 +58,15 @@ def _terms(text: Column) -> Column:
     return split_words(ascii_lower(text), SEPARATORS)
 
 
+def _passages(text: Column) -> Column:
+    """What to compare of a text: the lines with an anchor, their neighbourhoods and their paragraphs."""
+    anchored = lambda x: x.rlike(ANCHOR)
+    around = lambda lines: F.flatten(F.filter(F.transform(lines, lambda x, i: F.when(anchored(x), F.array(*[
+        F.concat_ws("\n", *[F.get(lines, i + k) for k in range(first, last + 1)]) for first, last in WINDOWS]))), lambda x: x.isNotNull()))
+    found = F.concat(let(F.split(text, "\n", -1), around), F.filter(F.split(text, PARAGRAPH_END, -1), anchored))
+    return F.when(anchored(text), F.array_distinct(found)).otherwise(F.array().cast("array<string>"))
+
+
 def template_table(spark: SparkSession, templates: list[tuple[str, str]] | None = None) -> DataFrame:
     """The templates as rows of ``license`` and ``template``."""
     return spark.createDataFrame(templates or TEMPLATES, "license string, template string")
@@ -70,28 +97,28 @@ def find_licenses(files: DataFrame, templates: DataFrame, id_col: str = "doc_id"
     """The licence of each file.
 
     Returns a row per row of ``files``: the id, ``license`` (null if none is
-    known), ``similarity`` (of the best line, null for an inherited licence)
+    known), ``similarity`` (of the best passage, null for an inherited licence)
     and ``found_in``: ``text``, ``directory`` or null.  Of equally similar
     templates the first by name wins.  A null text or path has no licence of
     its own or from a directory.  Other columns are ignored.
     """
     weights = stored(term_weights(files, templates, text_col), "license_weights")
-    lines = F.array_distinct(F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1), lambda x: x.rlike(ANCHOR)))
     read = stored(files.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                               F.col(path_col).alias("path"), lines.alias("lines")), "license_lines")
-    # A line that many files have is compared once.
-    passages = read.select(F.explode("lines").alias("line")).distinct().select("line", _terms(F.col("line")).alias("terms"))
+                               F.col(path_col).alias("path"), _passages(F.col(text_col)).alias("passages")), "license_passages")
+    # A passage that many files have is compared once.
+    found = read.select("row", F.explode("passages").alias("text")).select("row", F.sha2("text", 256).alias("passage"), "text")
+    passages = found.dropDuplicates(["passage"]).select("passage", _terms(F.col("text")).alias("terms"))
     patterns = _vectors(templates.select("license", "template", _terms(F.col("template")).alias("terms")),
                         ["license", "template"], weights)
-    matched = (_vectors(passages, ["line"], weights)
+    matched = (_vectors(passages, ["passage"], weights)
                .join(F.broadcast(patterns.withColumnRenamed("weight", "other")), "term")
-               .groupBy("line", "license", "template").agg(F.sum(F.col("weight") * F.col("other")).alias("similarity")))
-    best = (matched.groupBy("line").agg(F.min(F.struct((-F.col("similarity")).alias("less"), "license")).alias("best"))
+               .groupBy("passage", "license", "template").agg(F.sum(F.col("weight") * F.col("other")).alias("similarity")))
+    best = (matched.groupBy("passage").agg(F.min(F.struct((-F.col("similarity")).alias("less"), "license")).alias("best"))
             .where(-F.col("best.less") >= least_similarity))
-    own = (read.select("row", F.explode("lines").alias("line")).join(best, "line")
+    own = (found.select("row", "passage").join(best, "passage")
            .groupBy("row").agg(F.min("best").alias("best"))
            .select("row", F.col("best.license").alias("license"), (-F.col("best.less")).alias("similarity")))
-    judged = read.drop("lines").join(own, "row", "left").withColumn("directory", F.regexp_extract("path", "^(.*)/[^/]*$", 1))
+    judged = read.drop("passages").join(own, "row", "left").withColumn("directory", F.regexp_extract("path", "^(.*)/[^/]*$", 1))
 
     licensed = (judged.where(F.col("path").rlike(LICENSE_FILE) & F.col("license").isNotNull())
                 .groupBy("directory").agg(F.min_by("license", F.struct("path", "license")).alias("inherited")))

@@ -206,6 +206,30 @@ def test_licenses_come_from_text_or_directory(spark):
     assert got == {1: ("MIT", "text"), 2: ("MIT", "directory"), 3: (None, None), 4: ("Apache-2.0", "text"), 5: (None, None), 6: (None, None)}
 
 
+def test_wrapped_license_notices_are_read_whole(spark):
+    gnu = """/* Copyright (C) 2020 A. Writer
+ *
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version {} of the License, or
+ * (at your option) any later version.
+ */
+int main(void) {{ return 0; }}"""
+    mpl = """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at http://mozilla.org/MPL/2.0/.
+import os"""
+    title = "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n Everyone is permitted to copy"
+    texts = [gnu.format(2), gnu.format(3), mpl, title, "prose\nThis program is licensed under the GNU General\nPublic License, version 2.\nprose", "code"]
+    # Enough other documents for the terms' weights to differ.
+    rows = [(i, t, "lib/COPYING" if i == 3 else "lib/x/y.c" if i == 5 else f"f{i}.c") for i, t in enumerate(texts)]
+    rows += [(100 + i, f"this is the {i} of 2 or 3 words and a version", "z/a.txt") for i in range(50)]
+    got = {r.doc_id: r.license for r in find_licenses(
+        spark.createDataFrame(rows, "doc_id long, text string, path string"), template_table(spark)).collect()}
+    assert [got[i] for i in range(6)] == ["GPL-2.0", "GPL-3.0", "MPL-2.0", "GPL-2.0", "GPL-2.0", "GPL-2.0"]
+    assert all(got[100 + i] is None for i in range(50))
+
+
 @pytest.mark.parametrize("apply", [
     near_duplicates, find_secrets, judge_documents, lambda d: pseudonymise(d, "k"),
     lambda d: pack_documents(d, default_tokenizer()), lambda d: find_test_passages(d, d.select(d.doc_id.alias("item_id"), "text")),
