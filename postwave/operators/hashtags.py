@@ -47,6 +47,8 @@ MANIFEST_SCHEMA = StructType([
     StructField("source", StringType()),
 ])
 BASE_SOURCE = "base"
+# Sources that a later run replaces; they are never merged with others.
+GROWING_PREFIX = "growing-"
 
 
 def explode_hashtags(posts: DataFrame) -> DataFrame:
@@ -122,9 +124,10 @@ def _source_name(identity: str) -> str:
 
 def _commit(spark: SparkSession, store: str, source: str, replaced: DataFrame | None = None) -> None:
     """List ``source`` in the store's manifest (after its folders are written), instead of those ``replaced``."""
-    if replaced is None:
-        replaced = spark.createDataFrame([(None,)], "replaced string")
-    replaced.coalesce(1).write.mode("overwrite").parquet(f"{store}/manifest/source={source}")
+    listed = spark.createDataFrame([(None,)], "replaced string")
+    if replaced is not None:
+        listed = listed.unionByName(replaced)
+    listed.coalesce(1).write.mode("overwrite").parquet(f"{store}/manifest/source={source}")
 
 
 def _manifest(spark: SparkSession, store: str) -> DataFrame:
@@ -177,6 +180,29 @@ def upsert_hashtags(posts: DataFrame, store: str, batch_identity: str) -> None:
     source = _source_name(batch_identity)
     if _has_source(spark, store, source):
         return
+    _write_batch(posts, store, source)
+    _commit(spark, store, source)
+
+
+def replace_hashtags(posts: DataFrame, store: str, batch_identity: str) -> None:
+    """Put one batch that may still grow into the store, instead of what it held under ``batch_identity``.
+
+    Readers see the earlier contribution until the new one is complete.
+    """
+    spark = posts.sparkSession
+    fixed = _source_name(batch_identity)
+    growing = f"{GROWING_PREFIX}{fixed}"
+    # The last 33 characters are a dash and the run's own name.
+    earlier = checkpointed(_current_sources(spark, store).where(
+        (F.col("source") == fixed) | (F.expr("left(source, length(source) - 33)") == growing)))
+    source = f"{growing}-{uuid.uuid4().hex}"
+    _write_batch(posts, store, source)
+    _commit(spark, store, source, earlier.select(F.col("source").alias("replaced")))
+
+
+def _write_batch(posts: DataFrame, store: str, source: str) -> None:
+    """Write the folders of ``source``, which readers don't see before it is listed."""
+    spark = posts.sparkSession
     ids_path, counts_path = f"{store}/ids/source={source}", f"{store}/counts/source={source}"
     ids = explode_hashtags(posts).select("hashtag", "language", "tweet_id")
     ids.sortWithinPartitions("language", "hashtag").write.mode("overwrite").parquet(ids_path)
@@ -184,42 +210,43 @@ def upsert_hashtags(posts: DataFrame, store: str, batch_identity: str) -> None:
     written = spark.read.parquet(ids_path)
     counts = written.groupBy("hashtag", "language").agg(F.count(F.lit(1)).alias("count"))
     counts.write.mode("overwrite").parquet(counts_path)
-    _commit(spark, store, source)
 
 
 def compact_hashtag_store(spark: SparkSession, store: str) -> None:
-    """Merge all that the store holds into one source, sorted so that a key's posts lie in few files.
+    """Merge the store's sources into one, sorted so that a key's posts lie in few files.
+
+    Batches that may still grow stay apart, so that a later run can replace them.
 
     Readers see the old sources until the merged one is listed, and batches
     applied before are still known, so a replay of one changes nothing.  Run it
     while no stream writes to the store.  The old folders are left to the
     owner of the store, who may remove those that no query reads any more.
     """
-    sources = checkpointed(_current_sources(spark, store))
+    sources = checkpointed(_current_sources(spark, store).where(~F.col("source").startswith(GROWING_PREFIX)))
     if sources.count() < 2:
         return
     merged = f"merged-{uuid.uuid4().hex}"
     order = ["language", "hashtag"]
-    ids = read_hashtag_ids(spark, store).repartitionByRange(*order, "tweet_id").sortWithinPartitions(*order)
+    ids = read_hashtag_ids(spark, store, sources).repartitionByRange(*order, "tweet_id").sortWithinPartitions(*order)
     ids.write.parquet(f"{store}/ids/source={merged}")
-    read_hashtag_counts(spark, store).write.parquet(f"{store}/counts/source={merged}")
+    read_hashtag_counts(spark, store, sources).write.parquet(f"{store}/counts/source={merged}")
     _commit(spark, store, merged, sources.select(F.col("source").alias("replaced")))
 
 
-def _listed(spark: SparkSession, store: str, part: str, schema: StructType) -> DataFrame:
+def _listed(spark: SparkSession, store: str, part: str, schema: StructType, sources: DataFrame | None) -> DataFrame:
     rows = spark.read.schema(schema).parquet(f"{store}/{part}")
-    return rows.join(_current_sources(spark, store), "source", "left_semi")
+    return rows.join(_current_sources(spark, store) if sources is None else sources, "source", "left_semi")
 
 
-def read_hashtag_counts(spark: SparkSession, store: str) -> DataFrame:
-    """Current ``(hashtag, language, count)`` of every key of the store."""
-    parts = _listed(spark, store, "counts", COUNTS_SCHEMA)
+def read_hashtag_counts(spark: SparkSession, store: str, sources: DataFrame | None = None) -> DataFrame:
+    """Current ``(hashtag, language, count)`` of every key of the store, or of some of its ``sources``."""
+    parts = _listed(spark, store, "counts", COUNTS_SCHEMA, sources)
     return parts.groupBy("hashtag", "language").agg(F.sum("count").cast("bigint").alias("count"))
 
 
-def read_hashtag_ids(spark: SparkSession, store: str) -> DataFrame:
-    """Every stored ``(hashtag, language, tweet_id)`` occurrence of the store."""
-    return _listed(spark, store, "ids", IDS_SCHEMA).select("hashtag", "language", "tweet_id")
+def read_hashtag_ids(spark: SparkSession, store: str, sources: DataFrame | None = None) -> DataFrame:
+    """Every stored ``(hashtag, language, tweet_id)`` occurrence of the store, or of some of its ``sources``."""
+    return _listed(spark, store, "ids", IDS_SCHEMA, sources).select("hashtag", "language", "tweet_id")
 
 
 def read_hashtag_table(spark: SparkSession, store: str) -> DataFrame:

@@ -57,7 +57,8 @@ def upsert_hashtags(spark: SparkSession, table_dir: str, start: str | None = Non
     """Merge the stream posts received in ``[start, end)`` into a copy of the stored table.
 
     The batch is applied under an identity made from its bounds, so running
-    it again on the same store replaces it instead of counting it twice.
+    it again on the same store doesn't count it twice.  Without an ``end`` the
+    batch grows with the stream, and each run replaces what the last one added.
     """
     store = output_dir(spark, "upsert_hashtags")
     hashtags.create_hashtag_store(tables.hashtag_items(spark, table_dir), store)
@@ -67,7 +68,8 @@ def upsert_hashtags(spark: SparkSession, table_dir: str, start: str | None = Non
     if end is not None:
         batch = batch.where(F.col("received_at") < F.lit(end).cast("timestamp"))
     identity = f"manual-{start or 'begin'}-{end or 'end'}"
-    hashtags.upsert_hashtags(batch, store, identity)
+    apply = hashtags.replace_hashtags if end is None else hashtags.upsert_hashtags
+    apply(batch, store, identity)
     return hashtags.read_hashtag_table(spark, store)
 
 

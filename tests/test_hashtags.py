@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from postwave.operators import hashtags
+from postwave.plans import stream_tables
 from postwave.schemas import STREAM_POST
+from postwave.session import OUTPUT_DIR_KEY
 
 T = dt.datetime(2025, 3, 14, 19, 0, 0)
 
@@ -123,3 +125,21 @@ def test_merged_batches_keep_totals_and_stay_known(spark, scratch_dir):
     hashtags.compact_hashtag_store(spark, store)
     assert table(hashtags.read_hashtag_table(spark, store)) == want | {("a", "en"): (5, [1, 2, 2, 3, 4])}
     assert sorted(r.tweet_id for r in hashtags.hashtag_posts(spark, store, "a", "en").collect()) == [1, 2, 2, 3, 4]
+
+
+def test_open_batch_takes_in_new_posts_on_each_run(spark, scratch_dir):
+    stored = items(spark, [("x", "en", 1, [1])])
+    stored.write.parquet(f"{scratch_dir}/hashtag_items.parquet")
+    posts = f"{scratch_dir}/stream_posts.parquet"
+    spark.conf.set(OUTPUT_DIR_KEY, f"{scratch_dir}/out")
+    try:
+        stream_rows(spark, [(2, "en", ["x"])]).write.parquet(posts)
+        assert table(stream_tables.upsert_hashtags(spark, scratch_dir)) == {("x", "en"): (2, [1, 2])}
+        assert table(stream_tables.upsert_hashtags(spark, scratch_dir)) == {("x", "en"): (2, [1, 2])}
+        store = f"{scratch_dir}/out/upsert_hashtags"
+        hashtags.upsert_hashtags(stream_rows(spark, [(9, "en", ["x"])]), store, "other")
+        hashtags.compact_hashtag_store(spark, store)
+        stream_rows(spark, [(3, "en", ["x", "y"])]).write.mode("append").parquet(posts)
+        assert table(stream_tables.upsert_hashtags(spark, scratch_dir)) == {("x", "en"): (4, [1, 2, 3, 9]), ("y", "en"): (1, [3])}
+    finally:
+        spark.conf.unset(OUTPUT_DIR_KEY)
