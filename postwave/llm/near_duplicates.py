@@ -38,17 +38,22 @@ CLASSES = 32
 
 
 def _sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """Size and key of the shingle set of each row."""
+    """Size and key of the shingle set of each row, with the text's fingerprint."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(len(s), set_key(s)) for s in shingle_sets(batch["text"], words)]
             sizes, keys = zip(*found, strict=True) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
-                                             ["id", "n_shingles", "key"])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["fingerprint"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
+                                             ["id", "fingerprint", "n_shingles", "key"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        measure, f"id {kind}, n_shingles long, key long")
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("fingerprint")).mapInArrow(
+        measure, f"id {kind}, fingerprint long, n_shingles long, key long")
+
+
+def _place(id_: Column, fingerprint: Column) -> Column:
+    """A number by which to find a row again: from its id, or from its text if that is null."""
+    return F.when(id_.isNotNull(), F.xxhash64(id_)).otherwise(fingerprint)
 
 
 def _shared_counts(docs: DataFrame, text_col: str, words: int, tasks: int) -> DataFrame:
@@ -217,10 +222,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     null id is never the smallest unless a group has no other.  Other columns
     are ignored.
     """
+    grouped, smallest = _groups(docs, id_col, text_col, similar, words)
+    return grouped.join(smallest, "component", "left").select(
+        F.col("id").alias(id_col), "n_shingles",
+        F.when(F.col("n_shingles") > 0, F.coalesce("smallest", "id")).otherwise(F.col("id")).alias("component_id"))
+
+
+def _groups(docs: DataFrame, id_col: str, text_col: str, similar: int, words: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``id``, ``fingerprint``, ``n_shingles`` and ``component``, and the ``smallest`` id of components of several rows."""
     read = stored(_sets(docs, id_col, text_col, words), "shingle_sets")
     total = read.agg(F.sum("n_shingles")).first()[0] or 0
     counts = _shared_counts(docs, text_col, words, 1 + total // SHINGLES_PER_TASK)
-    sizes = read.where("n_shingles > 0").groupBy("key").agg(F.first("n_shingles").alias("n"), F.min("id").alias("first"))
+    sizes = read.where("n_shingles > 0").groupBy("key").agg(F.first("n_shingles").alias("n"), F.min(_place(F.col("id"), F.col("fingerprint"))).alias("first"))
     chosen = stored(sizes.join(counts, "key").where(F.col("shared") >= _least(F.col("n"), similar)), "shared_sets")
 
     wanted = chosen.select(F.col("first").alias("_first")).distinct()
@@ -234,7 +247,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 pa.array([set_key(s) for s in found], pa.int64()), pa.array([len(s) for s in found], pa.int64()),
                 pa.array([s.view("int64") for s in found], pa.list_(pa.int64()))], ["key", "n", "shingles"])
 
-    texts = docs.join(wanted, docs[id_col] == F.col("_first"), "left_semi").select(F.col(text_col).alias("text"))
+    texts = docs.join(wanted, _place(docs[id_col], F.xxhash64(docs[text_col])) == F.col("_first"), "left_semi").select(F.col(text_col).alias("text"))
     sets = stored(texts.mapInArrow(with_shingles, "key long, n long, shingles array<long>").where("n > 0").dropDuplicates(["key"]), "sets")
     groups = connected_components(_links(sets, similar))
 
@@ -242,17 +255,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "component", F.coalesce("component", "key"))
     smallest = stored(grouped.where("n_shingles > 0").groupBy("component").agg(
         F.min("id").alias("smallest"), F.count("*").alias("members")).where("members > 1"), "smallest")
-    return grouped.join(smallest, "component", "left").select(
-        F.col("id").alias(id_col), "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.coalesce("smallest", "id")).otherwise(F.col("id")).alias("component_id"))
+    return grouped, smallest
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similar: int = SIMILAR,
                      words: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` with only the smallest id of every group of near duplicates; columns unchanged."""
-    others = near_duplicates(docs, id_col, text_col, similar, words).where(
-        F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_id")).distinct()
-    return docs.join(others, docs[id_col] == F.col("_id"), "left_anti")
+    """``docs`` with one row of every group of near duplicates; columns unchanged.
+
+    That is the row with the smallest id; of different texts with that id, the
+    one with the smallest fingerprint; of repeated rows, any.  Null ids come last.
+    """
+    grouped, smallest = _groups(docs, id_col, text_col, similar, words)
+    rows = stored(grouped.where("n_shingles > 0").join(smallest, "component").groupBy("component", "smallest", "id", "fingerprint").agg(
+        F.count("*").alias("n")), "duplicates")
+    first = rows.where("id <=> smallest").groupBy("component").agg(F.min("fingerprint").alias("chosen"))
+    judged = stored(rows.join(first, "component").select(
+        F.col("id").alias("_id"), F.col("fingerprint").alias("_fingerprint"), "n",
+        F.expr("id <=> smallest and fingerprint = chosen").alias("stays")), "duplicates")
+    same = F.col("_id").eqNullSafe(docs[id_col]) & (F.col("_fingerprint") == F.xxhash64(docs[text_col]))
+    repeated = judged.where("stays and n > 1")
+    if repeated.isEmpty():
+        return docs.join(judged.where("not stays"), same, "left_anti")
+    once = docs.join(judged.where("not stays or n > 1"), same, "left_anti")
+    several = docs.join(repeated, same, "left_semi").withColumn("_fingerprint", F.xxhash64(docs[text_col]))
+    return once.unionByName(several.dropDuplicates([id_col, "_fingerprint"]).drop("_fingerprint"))
 
 
 def duplicate_groups(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -66,6 +66,16 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d = (" ".join(words(i, 80)) for i in range(4))
+    # Repeated rows, null ids, and two texts that share id 5, one of them a near copy of text 1.
+    rows = [(1, a), (1, a), (None, b), (None, b + " x"), (5, a + " x"), (5, c), (7, d), (8, ""), (8, "")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = [(r.doc_id, r.text) for r in kept.collect()]
+    assert len(got) == 6 and {(1, a), (5, c), (7, d), (8, "")} < set(got)
+    assert len([r for r in got if r[0] is None]) == 1 and got.count((8, "")) == 2
+
+
 def test_test_passages_are_found_and_removed(spark):
     item, short = words(7, 20), ["Only", "three", "Words"]
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short)), (None, None), (3, "...")], "item_id long, text string")
