@@ -123,6 +123,27 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
     return files.mapInPandas(records, RECORD_SCHEMA)
 
 
+def restore_payloads(records: DataFrame) -> DataFrame:
+    """``records`` of ``read_archives`` with the payloads of revisit records, taken from the responses that have them.
+
+    A revisit record gets the payload with its digest or, as archives may use other digests, that of the record it
+    refers to; null if ``records`` has neither.
+    """
+    revisits = records.where("record_type = 'revisit'").drop("payload")
+    responses = records.where("record_type = 'response'")
+
+    def payloads(key: str, wanted: str, name: str) -> DataFrame:
+        """Payloads of the responses that revisits ask for, one per key."""
+        asked = revisits.select(F.col(wanted).alias(key)).distinct()
+        return responses.join(asked, key, "left_semi").select(F.col(key).alias(f"_{name}"), F.col("payload").alias(name)).dropDuplicates([f"_{name}"])
+
+    restored = (revisits
+                .join(payloads("payload_digest", "payload_digest", "same"), F.col("payload_digest") == F.col("_same"), "left")
+                .join(payloads("page_id", "refers_to", "referred"), F.col("refers_to") == F.col("_referred"), "left")
+                .withColumn("payload", F.coalesce("same", "referred")))
+    return records.where("record_type != 'revisit'").unionByName(restored.select(*records.columns))
+
+
 def archived_pages(spark: SparkSession, table_dir: str) -> DataFrame:
     """Write all pages to archives, read those back and return what each record holds."""
     path = new_run_dir(spark, "archives")

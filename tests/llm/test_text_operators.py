@@ -21,7 +21,7 @@ from postwave.llm.packing import default_tokenizer, pack_documents
 from postwave.llm.pii import pseudonymise
 from postwave.llm.quality_rules import judge_documents, keep_regular
 from postwave.llm.secrets import find_secrets
-from postwave.llm.warc import read_archives, write_archives
+from postwave.llm.warc import read_archives, restore_payloads, write_archives
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, id string, key int, shared int"
 # Columns "id", "key" and "shared" are there to clash with names that operators use inside.
@@ -177,6 +177,20 @@ def test_pages_read_as_a_browser_shows_them(spark):
         assert got[i] == want if want is not None else got[i].split() == ["a"] * 1000
 
 
+def test_repeated_pages_survive_archives(spark, scratch_dir):
+    page = "<p>é</p>" * 40
+    rows = [(1, "u", page), (2, "v", page), (3, "w", "short"), (4, "x", page + "2"), (5, "y", page + "2")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for name in ("first", "again"):
+        write_archives(pages, f"{scratch_dir}/{name}")
+        read = restore_payloads(read_archives(spark, f"{scratch_dir}/{name}"))
+        pages = read.select(read.page_id.cast("long"), read.target_uri.alias("url"), read.payload.cast("string").alias("html"))
+        assert sorted(tuple(r) for r in pages.collect()) == rows
+    other = read_archives(spark, f"{scratch_dir}/first").selectExpr(
+        "* except (payload_digest)", "if(record_type = 'revisit', 'sha1:x', payload_digest) as payload_digest")
+    assert {r.page_id: r.payload.decode() for r in restore_payloads(other).collect()} == {str(i): html for i, _, html in rows}
+
+
 def test_quality_counts_and_outliers(spark):
     texts = [" ".join(words(i, 80 + i % 40)) for i in range(400)]
     texts += [" ".join(w + "###" for w in words(i, 90)) for i in range(5)] + ["a b c " * 30, "x\ny\nx\n \n \n"]
