@@ -32,7 +32,7 @@ FEATURES = {
 # Share of a group that the estimate rests on; up to the rest may be arbitrary junk.
 CORE_SHARE = 0.75
 STEPS = 6
-# Groups with fewer documents are pooled by language, then altogether; fewer still, and none is rejected.
+# Documents of smaller groups are judged by their language, then by all documents; if these are fewer, none is rejected.
 LEAST_GROUP = 200
 # Median of the chi-square distribution with four degrees of freedom, and the squared distance beyond which a
 # document is rejected: six standard deviations, as text statistics have heavier tails than a normal distribution.
@@ -82,16 +82,23 @@ def _features(df: DataFrame) -> DataFrame:
 
 
 def _grouped(rows: DataFrame) -> DataFrame:
-    """Each document's group: language and source, or a coarser one if that is too small."""
-    def sizes(*keys: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.count("*").alias("n_" + keys[-1]))
+    """Each document's ``group``, by which it is judged, and its ``member_of``, the groups whose estimates it takes part in.
 
-    by_source, by_lang = sizes("lang", "source"), sizes("lang")
-    small = by_source.join(by_lang, "lang").select(
+    The group is the language and source, or else the language, or else all documents, whichever first is large enough.
+    A coarser group has all of its documents, also those with a group of their own.
+    """
+    by_source = rows.groupBy("lang", "source").agg(F.count("*").alias("n_source"))
+    by_lang = by_source.groupBy("lang").agg(F.sum("n_source").alias("n_lang"), F.min("n_source").alias("least_source"))
+    least = by_lang.agg(F.min("n_lang").alias("least_lang"))
+    source, lang, every = F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), F.lit("[]")
+    large_source, large_lang = F.col("n_source") >= LEAST_GROUP, F.col("n_lang") >= LEAST_GROUP
+    groups = by_source.join(by_lang, "lang").crossJoin(F.broadcast(least)).select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-        F.when(F.col("n_source") >= LEAST_GROUP, F.concat_ws("\n", "lang", "source"))
-        .when(F.col("n_lang") >= LEAST_GROUP, F.col("lang")).otherwise("").alias("group"))
-    return rows.join(small, (F.col("lang") == F.col("_lang")) & (F.col("source") == F.col("_source"))).drop("_lang", "_source")
+        F.when(large_source, source).when(large_lang, lang).otherwise(every).alias("group"),
+        F.array_compact(F.array(
+            F.when(large_source, source), F.when(large_lang & (F.col("least_source") < LEAST_GROUP), lang),
+            F.when(F.col("least_lang") < LEAST_GROUP, every))).alias("member_of"))
+    return rows.join(groups, (F.col("lang") == F.col("_lang")) & (F.col("source") == F.col("_source"))).drop("_lang", "_source")
 
 
 def _inverse(covariance: Column, p: int) -> Column:
@@ -180,8 +187,8 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         *[value.alias(name) for name, value in counts.items()])
     read = stored(read.select("*", "of_words.*").drop("of_words"), "text_statistics")
     read = read.withColumn("base_failed", breaks_rules(F.col("n_words"), F.col("n_repeat_words")))
-    rows = stored(_grouped(_features(read.where(~F.col("base_failed")))).select("row", "group", *FEATURES), "text_features")
-    estimates = robust_estimates(rows).where(F.col("n") >= LEAST_GROUP)
+    rows = stored(_grouped(_features(read.where(~F.col("base_failed")))).select("row", "group", "member_of", *FEATURES), "text_features")
+    estimates = robust_estimates(rows.select(F.explode("member_of").alias("group"), *FEATURES)).where(F.col("n") >= LEAST_GROUP)
     far = rows.join(estimates, "group").select("row", (_distance() / F.col("scale")).alias("distance"))
     return read.join(far, "row", "left").select(
         F.col("id").alias(id_col), "fingerprint", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -208,6 +208,16 @@ def test_quality_counts_and_outliers(spark):
     assert keep_regular(made(spark, texts)).count() == 400
 
 
+def test_small_sources_are_judged_by_their_language(spark):
+    normal = lambda i: " ".join(words(i, 80 + i % 40))
+    odd = " ".join(w + "###" for w in words(1, 90))
+    rows = [(i, normal(i), "en", "large") for i in range(300)] + [(300 + i, normal(i), "en", "small") for i in range(20)]
+    rows += [(400, odd, "en", "small"), (401, odd, "de", "small"), (402, normal(5), "de", "small"), (403, odd, None, None)]
+    got = {r.doc_id: r for r in judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert {i for i in got if not got[i].kept} == {400, 401, 403}
+    assert all(r.distance is not None for r in got.values())
+
+
 def test_lines_speak_for_their_document(spark):
     good = [". ".join(" ".join(words(i + k, 12)) for k in range(3)) + ".\n" + " ".join(words(i, 9)) for i in range(150)]
     bad = ["\n".join(" | ".join(w + "##" for w in words(i + k, 4)) for k in range(4)) for i in range(150)]
