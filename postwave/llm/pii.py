@@ -22,11 +22,13 @@ ROUNDS = 8
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 DATE = r"\d{4}-\d{2}-\d{2}|\d{1,2}([./])\d{1,2}\1\d{4}"
-CARD = r"\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}"
+CARD = r"\d{13,19}|\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{4,5})"
 IDENTITY = r"\d{3}-\d{2}-\d{4}"
 PHONE = (r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}"
          r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}([ .-])\d{3}\3\d{4}")
-PERSONAL = (rf"{EMAIL}|(?<![\p{{L}}\p{{N}}.])(?:{ADDRESS}|{DATE}|{CARD}|{IDENTITY}|{PHONE})(?![\p{{L}}\p{{N}}])(?!\.\d)")
+# The day of a timestamp such as 2024-02-29T10:15.
+STAMPED = r"\d{4}-\d{2}-\d{2}(?=[Tt]\d{2})"
+PERSONAL = (rf"{EMAIL}|(?<![\p{{L}}\p{{N}}.])(?:{STAMPED}|(?:{ADDRESS}|{DATE}|{CARD}|{IDENTITY}|{PHONE})(?![\p{{L}}\p{{N}}])(?!\.\d))")
 
 # The 400 years from 1800 have 146,097 = 189 * 773 days.
 FIRST_DAY, DAY_FACTORS = "1800-01-01", (189, 773)
@@ -122,7 +124,7 @@ def pseudonym(value: Column, key: Column) -> Column:
         F.when(F.contains(value, F.lit("@")), F.concat(F.lit("p"), mailbox, F.lit("@example.org")))
         .when(whole(ADDRESS), _address(value, keyed("address")))
         .when(whole(DATE), _date(value, keyed("date")))
-        .when(whole(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}"), _card(value, keyed("card")))
+        .when(whole(CARD.replace(r"\2", r"\1")), _card(value, keyed("card")))
         .when(whole(IDENTITY), F.when(value.rlike("^(?!000|666|9)...-(?!00)..-(?!0000)"), identity).otherwise(value))
         .otherwise(_phone(value, keyed("phone")))
     )

@@ -120,6 +120,16 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert len(set(moved)) == len(moved) and all(re.fullmatch(r"\d{4}-\d\d-\d\d", d) for d in moved)
 
 
+def test_grouped_cards_and_timestamps_are_replaced(spark):
+    # These numbers are made up for the test.
+    docs = made(spark, ["3782 822463 10005 378282246310005 3782-822463-10006", "2024-02-29T10:15 2024-02-29 2024-02-29Tx"])
+    got = {r.doc_id: r.text for r in pseudonymise(docs, "key").collect()}
+    first, second, third, plain, wrong = got[0].split(" ")
+    assert first + second + third == plain != "378282246310005" and (len(second), wrong) == (6, "3782-822463-10006")
+    stamped, day, other = got[1].split(" ")
+    assert stamped == day + "T10:15" and day != "2024-02-29" and other == "2024-02-29Tx"
+
+
 def test_packing_places_every_token_once(spark):
     texts = [" ".join(words(i, n)) for i, n in enumerate([5, 900, 3000, 40, 1, 700, 700, 700] * 4)]
     docs, tokenizer = made(spark, texts), default_tokenizer()
