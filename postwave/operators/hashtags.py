@@ -17,10 +17,8 @@ with a pushed-down filter instead of a list.
 
 from __future__ import annotations
 
-import re
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -28,6 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from postwave.operators.filters import filter_language, filter_taggable
 from postwave.operators.ranking import top_k, top_k_per_group
 from postwave.session import checkpointed
+from postwave.sinks.manifest import commit_source, current_sources, has_source, source_name
 
 COUNTS_SCHEMA = StructType([
     StructField("hashtag", StringType()),
@@ -41,11 +40,6 @@ IDS_SCHEMA = StructType([
     StructField("tweet_id", LongType()),
     StructField("source", StringType()),
 ])
-# A source that merges others lists each of them in ``replaced``.
-MANIFEST_SCHEMA = StructType([
-    StructField("replaced", StringType()),
-    StructField("source", StringType()),
-])
 BASE_SOURCE = "base"
 # Sources that a later run replaces; they are never merged with others.
 GROWING_PREFIX = "growing-"
@@ -117,41 +111,6 @@ def top_hashtags_per_language(table: DataFrame, k: int = 10, count: str = "count
 # ---------------------------------------------------------------- durable table
 
 
-def _source_name(identity: str) -> str:
-    """A folder-safe partition value, different for every batch identity and from the starting table's."""
-    return "batch-" + re.sub(r"[^A-Za-z0-9.-]", lambda m: f"_{ord(m[0]):x}_", identity)
-
-
-def _commit(spark: SparkSession, store: str, source: str, replaced: DataFrame | None = None) -> None:
-    """List ``source`` in the store's manifest (after its folders are written), instead of those ``replaced``."""
-    listed = spark.createDataFrame([(None,)], "replaced string")
-    if replaced is not None:
-        listed = listed.unionByName(replaced)
-    listed.coalesce(1).write.mode("overwrite").parquet(f"{store}/manifest/source={source}")
-
-
-def _manifest(spark: SparkSession, store: str) -> DataFrame:
-    """Every source ever applied, with those it replaced."""
-    try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{store}/manifest")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-
-
-def _current_sources(spark: SparkSession, store: str) -> DataFrame:
-    """The sources that make up the table now."""
-    listed = _manifest(spark, store)
-    merged = listed.where("replaced is not null").select(F.col("replaced").alias("source"))
-    return listed.select("source").distinct().join(merged, "source", "left_anti")
-
-
-def _has_source(spark: SparkSession, store: str, source: str) -> bool:
-    listed = _manifest(spark, store)
-    return listed.where(F.col("source") == F.lit(source)).limit(1).count() > 0
-
-
 def create_hashtag_store(items: DataFrame, store: str) -> None:
     """Start a store from a stored hashtag table (``counter`` and ``tweet_ids``).
 
@@ -159,13 +118,13 @@ def create_hashtag_store(items: DataFrame, store: str) -> None:
     table left unfinished by a failed write is written again.
     """
     spark = items.sparkSession
-    if _has_source(spark, store, BASE_SOURCE):
+    if has_source(spark, store, BASE_SOURCE):
         return
     counts = items.select("hashtag", "language", F.col("counter").cast("bigint").alias("count"))
     ids = items.select("hashtag", "language", F.explode("tweet_ids").alias("tweet_id"))
     counts.write.mode("overwrite").parquet(f"{store}/counts/source={BASE_SOURCE}")
     ids.write.mode("overwrite").parquet(f"{store}/ids/source={BASE_SOURCE}")
-    _commit(spark, store, BASE_SOURCE)
+    commit_source(spark, store, BASE_SOURCE)
 
 
 def upsert_hashtags(posts: DataFrame, store: str, batch_identity: str) -> None:
@@ -177,11 +136,11 @@ def upsert_hashtags(posts: DataFrame, store: str, batch_identity: str) -> None:
     becomes visible to readers when both of its folders are written.
     """
     spark = posts.sparkSession
-    source = _source_name(batch_identity)
-    if _has_source(spark, store, source):
+    source = source_name(batch_identity)
+    if has_source(spark, store, source):
         return
     _write_batch(posts, store, source)
-    _commit(spark, store, source)
+    commit_source(spark, store, source)
 
 
 def replace_hashtags(posts: DataFrame, store: str, batch_identity: str) -> None:
@@ -190,14 +149,14 @@ def replace_hashtags(posts: DataFrame, store: str, batch_identity: str) -> None:
     Readers see the earlier contribution until the new one is complete.
     """
     spark = posts.sparkSession
-    fixed = _source_name(batch_identity)
+    fixed = source_name(batch_identity)
     growing = f"{GROWING_PREFIX}{fixed}"
     # The last 33 characters are a dash and the run's own name.
-    earlier = checkpointed(_current_sources(spark, store).where(
+    earlier = checkpointed(current_sources(spark, store).where(
         (F.col("source") == fixed) | (F.expr("left(source, length(source) - 33)") == growing)))
     source = f"{growing}-{uuid.uuid4().hex}"
     _write_batch(posts, store, source)
-    _commit(spark, store, source, earlier.select(F.col("source").alias("replaced")))
+    commit_source(spark, store, source, earlier.select(F.col("source").alias("replaced")))
 
 
 def _write_batch(posts: DataFrame, store: str, source: str) -> None:
@@ -222,7 +181,7 @@ def compact_hashtag_store(spark: SparkSession, store: str) -> None:
     while no stream writes to the store.  The old folders are left to the
     owner of the store, who may remove those that no query reads any more.
     """
-    sources = checkpointed(_current_sources(spark, store).where(~F.col("source").startswith(GROWING_PREFIX)))
+    sources = checkpointed(current_sources(spark, store).where(~F.col("source").startswith(GROWING_PREFIX)))
     if sources.count() < 2:
         return
     merged = f"merged-{uuid.uuid4().hex}"
@@ -230,12 +189,12 @@ def compact_hashtag_store(spark: SparkSession, store: str) -> None:
     ids = read_hashtag_ids(spark, store, sources).repartitionByRange(*order, "tweet_id").sortWithinPartitions(*order)
     ids.write.parquet(f"{store}/ids/source={merged}")
     read_hashtag_counts(spark, store, sources).write.parquet(f"{store}/counts/source={merged}")
-    _commit(spark, store, merged, sources.select(F.col("source").alias("replaced")))
+    commit_source(spark, store, merged, sources.select(F.col("source").alias("replaced")))
 
 
 def _listed(spark: SparkSession, store: str, part: str, schema: StructType, sources: DataFrame | None) -> DataFrame:
     rows = spark.read.schema(schema).parquet(f"{store}/{part}")
-    return rows.join(_current_sources(spark, store) if sources is None else sources, "source", "left_semi")
+    return rows.join(current_sources(spark, store) if sources is None else sources, "source", "left_semi")
 
 
 def read_hashtag_counts(spark: SparkSession, store: str, sources: DataFrame | None = None) -> DataFrame:

@@ -109,12 +109,16 @@ def _rejection_reason(extended: bool) -> Column:
     return reason
 
 
-def validate_lines(lines: DataFrame, extended: bool = True, keep: list[str] | None = None) -> DataFrame:
+def validate_lines(lines: DataFrame, extended: bool = True, keep: list[str] | None = None,
+                   notices: bool = False) -> DataFrame:
     """Every line with its parsed post columns and a rejection ``reason``.
 
     ``reason`` is ``NULL`` exactly for valid lines, so one pass can feed both
-    the post table and a quarantine of rejected lines.
+    the post table and a quarantine of rejected lines.  With ``notices`` there
+    is also ``deleted_tweet_id``, the post that a line asks to delete.
     """
     keep = keep or []
     rows = _extract(lines, extended=extended, keep=keep)
-    return rows.select(*keep, "line", *_required(extended), _rejection_reason(extended).alias("reason"))
+    is_object = variant_type(F.col("_v")).startswith("OBJECT")
+    deleted = [F.when(is_object, json_long(F.col("_v"), "$.delete.status.id")).alias("deleted_tweet_id")] if notices else []
+    return rows.select(*keep, "line", *_required(extended), _rejection_reason(extended).alias("reason"), *deleted)

@@ -15,6 +15,9 @@ from postwave.session import checkpointed
 
 # Blocks (a file name and three numbers each) that are broadcast; more are joined by a shuffle.
 MAX_BROADCAST_BLOCKS = 500_000
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+LONG_AGO = "36500d"
+LINE_WITH_BLOCK = ["_metadata.file_path AS file_path", "_metadata.file_block_start AS block_start", "value AS line"]
 
 
 def read_lines(spark: SparkSession, paths: str | list[str], root: str | None = None) -> DataFrame:
@@ -29,16 +32,23 @@ def read_lines(spark: SparkSession, paths: str | list[str], root: str | None = N
     """
     if not isinstance(paths, str):
         paths = list(dict.fromkeys(paths))
-    raw = (
-        spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-        .text(paths)
-        .select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("read_order"),
-            F.col("value").alias("line"),
-        )
-    )
+    return number_lines(spark.read.options(**TEXT_OPTIONS).text(paths).selectExpr(*LINE_WITH_BLOCK), root)
+
+
+def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of text files that land in ``folder``, for :func:`number_lines` to number in every batch.
+
+    A file counts as new however old it is when it lands.
+    """
+    reader = spark.readStream.options(**TEXT_OPTIONS).option("maxFileAge", LONG_AGO)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(folder).selectExpr(*LINE_WITH_BLOCK)
+
+
+def number_lines(read: DataFrame, root: str | None = None) -> DataFrame:
+    """Turn lines with their file and block, as Spark reads them, into the columns of :func:`read_lines`."""
+    raw = read.withColumn("read_order", F.monotonically_increasing_id())
     blocks = checkpointed(_blocks(raw))
     if blocks.count() <= MAX_BROADCAST_BLOCKS:
         blocks = F.broadcast(blocks)
