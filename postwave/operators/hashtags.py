@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -77,6 +77,38 @@ def hashtag_counts(posts: DataFrame) -> DataFrame:
     )
 
 
+def hashtag_language_mix(posts: DataFrame) -> DataFrame:
+    """How each hashtag's uses split across language codes: ``uses``, ``share`` and the number of ``languages``.
+
+    Uses are counted first, so a hashtag brings together one row per code.
+    """
+    uses = explode_hashtags(posts).groupBy("hashtag", "language").agg(F.count(F.lit(1)).alias("uses"))
+    whole = Window.partitionBy("hashtag")
+    return uses.select("hashtag", "language", "uses", (F.col("uses") / F.sum("uses").over(whole)).alias("share"),
+                       F.count(F.lit(1)).over(whole).alias("languages"))
+
+
+def hashtag_pairs(posts: DataFrame, lang: str) -> DataFrame:
+    """Hashtags used together in posts of ``lang``: ``posts`` with both, with either, and their ``overlap``.
+
+    ``overlap`` is the share of posts with both tags among those with at least
+    one.  Posts with the same tags are counted before their pairs are listed,
+    so a popular set of tags costs one row per pair however many posts use it,
+    and pairs are listed one at a time, however many tags a post has.
+    """
+    tags = F.array_sort(F.array_distinct(F.filter("hashtags", lambda t: t.isNotNull() & (t != ""))))
+    sets = (filter_language(filter_taggable(posts), lang).groupBy(tags.alias("tags")).agg(F.count(F.lit(1)).alias("posts"))
+            .where(F.size("tags") > 0))
+    used = sets.select("posts", "tags", F.posexplode("tags").alias("at", "tag_a"))
+    pairs = used.select("posts", "tag_a", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("tag_b"))
+    both = pairs.groupBy("tag_a", "tag_b").agg(F.sum("posts").alias("posts"))
+    alone = used.groupBy("tag_a").agg(F.sum("posts").alias("posts_a"))
+    other = alone.select(F.col("tag_a").alias("tag_b"), F.col("posts_a").alias("posts_b"))
+    overlap = F.col("posts") / (F.col("posts_a") + F.col("posts_b") - F.col("posts"))
+    return both.join(alone, "tag_a").join(other, "tag_b").select(
+        "tag_a", "tag_b", "posts", "posts_a", "posts_b", overlap.alias("overlap"))
+
+
 def window_hashtag_counts(posts: DataFrame, size_s: int = 60, time_col: str = "ts") -> DataFrame:
     """Occurrences per ``(window, hashtag, language)`` for tumbling windows of ``size_s``."""
     from postwave.operators.windows import windowed_counts

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postwave.functions.json import json_long, json_string, only_value, parse_json, retweet_fields, variant_type
+from postwave.functions.json import json_long, json_node, json_string, only_value, parse_json, retweet_fields, variant_type
 from postwave.schemas import EXTENDED_POST_COLUMNS, POST_COLUMNS
 
 # Required fields of every post, as (column, JSON path, type).
@@ -28,6 +28,10 @@ EXTENDED_EXTRA_FIELDS = [
 ]
 
 
+# The years 1 to 9999 in milliseconds since the epoch.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def _with_variant(lines: DataFrame, keep: list[str]) -> DataFrame:
     # A key that occurs twice doesn't make a post invalid; its last value counts.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -85,6 +89,22 @@ def parse_extended_posts(lines: DataFrame, keep: list[str] | None = None) -> Dat
     return drop_invalid(rows, EXTENDED_POST_COLUMNS).select(*keep, *EXTENDED_POST_COLUMNS)
 
 
+def parse_stream_records(lines: DataFrame) -> DataFrame:
+    """Valid lines as stream records with their hashtags, so that streaming jobs can replay them.
+
+    ``ts`` and ``received_at`` are the post's own time; posts outside the years
+    1 to 9999 are dropped.  ``hashtags`` holds the texts listed in the post's
+    entities, in order; null without such a list.
+    """
+    rows = drop_invalid(_extract(lines, extended=False, keep=[]), POST_COLUMNS)
+    text = lambda entry: F.when(variant_type(json_node(entry, "$.text")) == "STRING", F.try_variant_get(entry, "$.text", "string"))
+    listed = F.try_variant_get(F.col("_v"), "$.entities.hashtags", "array<variant>")
+    hashtags = F.filter(F.transform(listed, text), lambda tag: tag.isNotNull())
+    ts = F.when(F.col("timestamp_ms").between(FIRST_MS, LAST_MS), F.timestamp_millis(F.col("timestamp_ms")))
+    return rows.select("tweet_id", "user_name", "language", hashtags.alias("hashtags"), ts.alias("ts"), ts.alias("received_at")).where(
+        F.col("ts").isNotNull())
+
+
 def _rejection_reason(extended: bool) -> Column:
     """Why a line fails validation, or ``NULL`` for a valid line."""
     v = F.col("_v")

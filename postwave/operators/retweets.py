@@ -120,6 +120,22 @@ def retweet_delay(posts: DataFrame) -> DataFrame:
     )
 
 
+def post_reach(posts: DataFrame) -> DataFrame:
+    """Per retweeted post: ``retweeters``, the accounts that passed it on, and ``reach``, their followers together.
+
+    An account counts once, with the most followers it had in any of its
+    retweets of the post.  Both steps add up on each task before the shuffle,
+    the first by account, so neither a viral post nor a busy relay gathers in
+    one place.
+    """
+    post = ["retweeted_user_id", "retweeted_tweet_id"]
+    accounts = filter_retweets(posts).groupBy(*post, "user_id").agg(F.max("followers_count").alias("followers"))
+    return accounts.groupBy(*post).agg(
+        F.count(F.lit(1)).alias("retweeters"),
+        F.sum(F.col("followers").cast("decimal(20,0)")).cast("decimal(38,0)").alias("reach"),
+    )
+
+
 def retweet_share(posts: DataFrame) -> DataFrame:
     """Per language code: ``posts``, ``retweets``, ``originals`` and ``retweet_share``
     (retweets over posts), from one partial aggregate."""

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postwave.operators import bigrams, retweets
+from postwave.operators import bigrams, influence, retweets
 from postwave.plans import sql_parts, tables
 from postwave.operators.filters import filter_retweets
+from postwave.operators.parse import parse_stream_records
 from postwave.session import new_run_dir, output_dir
-from postwave.schemas import EXTENDED_POST
+from postwave.schemas import EXTENDED_POST, STREAM_POST
 from postwave.sinks.files import write_ranking
+from postwave.sources.tables import table_path
 
 
 def _save_ranking(spark: SparkSession, ranked: DataFrame, job: str, style: str) -> DataFrame:
@@ -94,6 +96,23 @@ def retweet_share(spark: SparkSession, table_dir: str) -> DataFrame:
     return retweets.retweet_share(tables.extended_posts(spark, table_dir))
 
 
+def post_reach(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For every retweeted post: the accounts that passed it on and their followers together."""
+    return retweets.post_reach(tables.extended_posts(spark, table_dir))
+
+
+def retweet_influence(spark: SparkSession, table_dir: str, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+    """Accounts scored by who retweets them, and how influential those are."""
+    return influence.retweet_influence(tables.extended_posts(spark, table_dir), rounds, damping)
+
+
+def replay_archive(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Landed posts as stream records, in a table folder that the streaming jobs can read."""
+    out = table_path(output_dir(spark, "replay_archive"), "stream_posts")
+    parse_stream_records(tables.post_lines(spark, table_dir)).write.mode("errorifexists").parquet(out)
+    return spark.read.schema(STREAM_POST).parquet(out)
+
+
 # ------------------------------------------------------------------ reference SQL
 
 TOKENIZE_POSTS_SQL = sql_parts.TOKENIZED
@@ -169,3 +188,21 @@ SELECT language, count(*) AS posts, count(*) FILTER (WHERE is_retweet) AS retwee
        CAST(count(*) FILTER (WHERE is_retweet) AS DOUBLE) / count(*) AS retweet_share
 FROM ({sql_parts.EXTENDED_POSTS}) p GROUP BY language
 """
+
+POST_REACH_SQL = f"""
+SELECT retweeted_user_id, retweeted_tweet_id, count(*) AS retweeters, CAST(sum(followers) AS DECIMAL(38, 0)) AS reach
+FROM (SELECT retweeted_user_id, retweeted_tweet_id, user_id, max(followers_count) AS followers
+      FROM ({_RETWEETS}) r GROUP BY retweeted_user_id, retweeted_tweet_id, user_id) a
+GROUP BY retweeted_user_id, retweeted_tweet_id
+"""
+
+REPLAY_ARCHIVE_SQL = f"""
+SELECT tweet_id, user_name, language,
+       CASE WHEN json_type(j, '$.entities.hashtags') = 'ARRAY' THEN
+           list_transform(list_filter(json_extract(j, '$.entities.hashtags[*]'), lambda t: json_type(t, '$.text') = 'VARCHAR'),
+                          lambda t: json_extract_string(t, '$.text')) END AS hashtags,
+       epoch_ms(timestamp_ms) AS ts, epoch_ms(timestamp_ms) AS received_at
+FROM (SELECT *, CAST(line AS JSON) AS j FROM ({sql_parts.PARSED_LINES}) l) p
+WHERE tweet_id IS NOT NULL AND text IS NOT NULL AND user_id IS NOT NULL AND user_name IS NOT NULL
+  AND language IS NOT NULL AND timestamp_ms BETWEEN -62135596800000 AND 253402300799999
+"""

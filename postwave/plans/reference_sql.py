@@ -34,11 +34,15 @@ def reference_sql() -> dict[str, str]:
         "most_retweeted": posts.MOST_RETWEETED_SQL,
         "retweet_delay": posts.RETWEET_DELAY_SQL,
         "retweet_share": posts.RETWEET_SHARE_SQL,
+        "post_reach": posts.POST_REACH_SQL,
+        "replay_archive": posts.REPLAY_ARCHIVE_SQL,
         "read_language_map": stream_tables.READ_LANGUAGE_MAP_SQL,
         "language_name_counts": stream_tables.LANGUAGE_NAME_COUNTS_SQL,
         "unmapped_language_codes": stream_tables.UNMAPPED_LANGUAGE_CODES_SQL,
         "explode_hashtags": stream_tables.EXPLODE_HASHTAGS_SQL,
         "hashtag_counts": stream_tables.HASHTAG_COUNTS_SQL,
+        "hashtag_language_mix": stream_tables.HASHTAG_LANGUAGE_MIX_SQL,
+        "hashtag_pairs": stream_tables.HASHTAG_PAIRS_SQL,
         "hashtag_table_audit": stream_tables.HASHTAG_TABLE_AUDIT_SQL,
         "top_hashtags": stream_tables.TOP_HASHTAGS_SQL,
         "top_hashtags_per_language": stream_tables.TOP_HASHTAGS_PER_LANGUAGE_SQL,

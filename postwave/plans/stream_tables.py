@@ -37,6 +37,16 @@ def hashtag_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return hashtags.hashtag_counts(tables.stream_posts(spark, table_dir))
 
 
+def hashtag_language_mix(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How the uses of every hashtag split across language codes."""
+    return hashtags.hashtag_language_mix(tables.stream_posts(spark, table_dir))
+
+
+def hashtag_pairs(spark: SparkSession, table_dir: str, lang: str = "en") -> DataFrame:
+    """Hashtags used together in posts of ``lang``, and how closely each pair belongs together."""
+    return hashtags.hashtag_pairs(tables.stream_posts(spark, table_dir), lang)
+
+
 def hashtag_table_audit(spark: SparkSession, table_dir: str) -> DataFrame:
     """Stored hashtag rows whose counter disagrees with their list, or whose list repeats an id."""
     return hashtags.hashtag_table_audit(tables.hashtag_items(spark, table_dir))
@@ -177,3 +187,21 @@ SELECT tweet_id, count(*) AS copies, min(received_at) AS first_received_at, max(
        (epoch_us(max(received_at)) - epoch_us(min(received_at))) // 1000 AS spread_ms
 FROM stream_posts GROUP BY tweet_id HAVING count(*) > 1
 """
+
+HASHTAG_LANGUAGE_MIX_SQL = f"""
+SELECT hashtag, language, uses, uses / sum(uses) OVER (PARTITION BY hashtag) AS share,
+       count(*) OVER (PARTITION BY hashtag) AS languages
+FROM (SELECT hashtag, language, count(*) AS uses FROM ({sql_parts.HASHTAG_OCCURRENCES}) o GROUP BY hashtag, language) u
+"""
+
+HASHTAG_PAIRS_SQL = """
+WITH tags AS (SELECT DISTINCT post, tag
+              FROM (SELECT post, unnest(hashtags) AS tag
+                    FROM (SELECT row_number() OVER () AS post, hashtags FROM stream_posts WHERE language = 'en') p) t
+              WHERE tag <> ''),
+     uses AS (SELECT tag, count(*) AS posts FROM tags GROUP BY tag)
+SELECT p.tag_a, p.tag_b, p.posts, a.posts AS posts_a, b.posts AS posts_b, p.posts / (a.posts + b.posts - p.posts) AS overlap
+FROM (SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts
+      FROM tags a JOIN tags b ON a.post = b.post AND a.tag < b.tag GROUP BY a.tag, b.tag) p
+JOIN uses a ON a.tag = p.tag_a JOIN uses b ON b.tag = p.tag_b
+"""
