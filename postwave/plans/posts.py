@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postwave.operators import bigrams, influence, retweets
+from postwave.operators import bigrams, influence, language_model, retweets
 from postwave.plans import sql_parts, tables
-from postwave.operators.filters import filter_retweets
+from postwave.operators.filters import filter_originals, filter_retweets
 from postwave.operators.parse import parse_stream_records
 from postwave.session import new_run_dir, output_dir
 from postwave.schemas import EXTENDED_POST, STREAM_POST
@@ -106,6 +106,16 @@ def retweet_influence(spark: SparkSession, table_dir: str, rounds: int = 20, dam
     return influence.retweet_influence(tables.extended_posts(spark, table_dir), rounds, damping)
 
 
+def recover_languages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The language of undetermined original posts by their text, and of held-out ones as a check.
+
+    The posts are parsed once into a table, since learning reads them more than once.
+    """
+    path = new_run_dir(spark, "originals")
+    filter_originals(tables.extended_posts(spark, table_dir)).write.parquet(path)
+    return language_model.recover_languages(spark.read.schema(EXTENDED_POST).parquet(path))
+
+
 def replay_archive(spark: SparkSession, table_dir: str) -> DataFrame:
     """Landed posts as stream records, in a table folder that the streaming jobs can read."""
     out = table_path(output_dir(spark, "replay_archive"), "stream_posts")
