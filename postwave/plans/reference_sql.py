@@ -61,6 +61,7 @@ def reference_sql() -> dict[str, str]:
         "stream_top_languages": streams.STREAM_TOP_LANGUAGES_SQL,
         "stream_top_languages_by_arrival": streams.STREAM_TOP_LANGUAGES_BY_ARRIVAL_SQL,
         "stream_window_top_languages": streams.STREAM_WINDOW_TOP_LANGUAGES_SQL,
+        "live_rankings": streams.LIVE_RANKINGS_SQL,
         "window_hashtag_counts": streams.WINDOW_HASHTAG_COUNTS_SQL,
         "trending_hashtags": streams.TRENDING_HASHTAGS_SQL,
         "running_user_counts": streams.RUNNING_USER_COUNTS_SQL,

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwave.functions.format import format_result
 from postwave.operators import hashtags as hashtag_ops
 from postwave.operators.ranking import top_k_per_group
 from postwave.plans import sql_parts, tables
@@ -23,7 +22,8 @@ from postwave.sources.tables import table_path
 from postwave.streaming import jobs
 from postwave.streaming.jobs import WindowCountJob
 from postwave.streaming.leaderboard import Leaderboard
-from postwave.streaming.report import board_reporter, read_report
+from postwave.streaming.live import read_live_rankings, run_live_rankings
+from postwave.streaming.report import read_report
 
 
 def post_stream(spark: SparkSession, table_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -143,25 +143,20 @@ def stream_window_top_languages(spark: SparkSession, table_dir: str, k: int = 15
     )
 
 
-def stream_console_report(spark: SparkSession, table_dir: str, k: int = 10, size_s: int = 20) -> DataFrame:
-    """Print, on every trigger, a time header, a label and the top language names of the
-    newest window the trigger changed; returns the printed lines.
+def _live_rankings(spark: SparkSession, table_dir: str, job_name: str, **options) -> str:
+    run = output_dir(spark, job_name)
+    run_live_rankings(post_stream(spark, table_dir), tables.language_map(spark, table_dir), f"{run}/out", f"{run}/checkpoint", **options)
+    return f"{run}/out"
 
-    The rankings are kept as per-window boards updated from the changed counts,
-    so a trigger never re-reads the whole count table.
-    """
-    run = output_dir(spark, "stream_console_report")
-    out, checkpoint, report_dir = f"{run}/out", f"{run}/checkpoint", f"{run}/report"
-    job = WindowCountJob(size_s, keys=["language_name"])
-    board = _window_board(spark, table_dir, job, f"{run}/board", k)
 
-    def lines(ranked: DataFrame) -> DataFrame:
-        return ranked.select(format_result("name_count").alias("line"))
+def live_rankings(spark: SparkSession, table_dir: str, lang: str = "en") -> DataFrame:
+    """Languages over 20 and 60 seconds, post volumes over 5 and 15 seconds and top users of ``lang``, as they stand now."""
+    return read_live_rankings(spark, _live_rankings(spark, table_dir, "live_rankings", lang=lang))
 
-    hook = board_reporter(spark, board, f"Top {k} languages per {size_s}-second window", lines, report_dir)
-    stream = jobs.language_rows(post_stream(spark, table_dir), tables.language_map(spark, table_dir))
-    job.run(stream, out, checkpoint, on_batch=hook)
-    return read_report(spark, report_dir)
+
+def stream_console_report(spark: SparkSession, table_dir: str, lang: str = "en", shown: int = 10) -> DataFrame:
+    """Print, on every trigger, a time header and the first rows of each live ranking; returns the printed lines."""
+    return read_report(spark, _live_rankings(spark, table_dir, "stream_console_report", lang=lang, shown=shown) + "/printed")
 
 
 # ----------------------------------------------------------------- hashtags per window
@@ -354,3 +349,15 @@ FROM (SELECT *, row_number() OVER (PARTITION BY window_start, language ORDER BY
       FROM ({WINDOW_HASHTAG_COUNTS_SQL}) c) r
 WHERE rank <= 5
 """
+
+_NEWEST = "SELECT max(epoch_us(ts)) // 1000000 // 20 * 20 + 20 AS t20, max(epoch_us(ts)) // 1000000 // 5 * 5 + 5 AS t5 FROM stream_posts"
+
+LIVE_RANKINGS_SQL = f"""
+SELECT 'languages_' || window_seconds || 's' AS report, window_end, rank, language_name AS name, NULL AS language, count
+FROM ({STREAM_WINDOW_TOP_LANGUAGES_SQL}) l JOIN ({_NEWEST}) n ON epoch_us(window_end) = t20 * 1000000
+UNION ALL
+SELECT 'volume_' || window_seconds || 's', window_end, 1, NULL, NULL, posts
+FROM ({STREAM_VOLUME_SQL}) v JOIN ({_NEWEST}) n ON epoch_us(window_end) = t5 * 1000000
+UNION ALL
+SELECT 'users', NULL, rank, user_name, language, count FROM ({STREAM_TOP_USERS_SQL}) u
+"""

@@ -23,6 +23,7 @@ from postwave.operators import hashtags as hashtag_ops
 from postwave.operators.filters import drop_unnamed_users, filter_language, filter_language_ci
 from postwave.operators.languages import join_language_names
 from postwave.operators.windows import windowed_counts
+from postwave.sources.stream import read_post_stream
 from postwave.streaming.runner import read_changelog, run_changelog, run_checkpointed, run_file_sink, stream_run
 
 
@@ -110,7 +111,8 @@ def export_language(stream: DataFrame, lang: str, out: str, checkpoint: str,
 # ----------------------------------------------------------------- hashtag table
 
 
-def stream_hashtags(stream: DataFrame, store: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def stream_hashtags(stream: DataFrame, store: str, checkpoint: str, trigger: dict | None = None,
+                    on_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Add every batch's hashtags to the durable hashtag table at ``store``.
 
     Each batch is applied under the identity ``<run>-<batch_id>``, where the
@@ -121,8 +123,29 @@ def stream_hashtags(stream: DataFrame, store: str, checkpoint: str, trigger: dic
         batch.persist()
         try:
             hashtag_ops.upsert_hashtags(batch, store, f"{stream_run(batch)}-{batch_id}")
+            if on_batch is not None:
+                on_batch(batch, batch_id)
         finally:
             batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(apply)
     return run_checkpointed(writer, checkpoint, trigger)
+
+
+def add_landed_hashtags(spark: SparkSession, landing: str, store: str, checkpoint: str) -> dict[str, int]:
+    """Add the posts that are new in the folder ``landing`` to the hashtag table, and say what that changed.
+
+    Each run goes on where the last one with the same ``checkpoint`` stopped.
+    Returns ``rows_read``, the ``occurrences`` and ``new_keys`` added, and the
+    ``table_keys`` and ``table_uses`` of the whole table afterwards.
+    """
+    def size() -> tuple[int, int]:
+        table = hashtag_ops.read_hashtag_counts(spark, store).agg(F.count(F.lit(1)), F.coalesce(F.sum("count"), F.lit(0))).first()
+        return table[0], table[1]
+
+    read: list[int] = []
+    keys, uses = size()
+    stream_hashtags(read_post_stream(spark, landing), store, checkpoint, on_batch=lambda batch, _: read.append(batch.count()))
+    table_keys, table_uses = size()
+    return {"rows_read": sum(read), "occurrences": table_uses - uses, "new_keys": table_keys - keys,
+            "table_keys": table_keys, "table_uses": table_uses}

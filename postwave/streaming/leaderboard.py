@@ -3,25 +3,24 @@
 Running counts only grow, so after a trigger the best ``k`` keys of a group
 are among the previous board's keys and the keys whose count changed in
 that trigger: a key in neither kept its count and was already outranked.
-Each trigger therefore ranks at most ``k`` plus the changed rows, never the
-whole state.  With groups (for example one board per window), a trigger
-only rewrites the boards of the groups it touched; the current board of a
-group is the one from the latest trigger that touched it.  Boards are
-written to a folder per batch (replaced if the batch is replayed), and a
-replayed batch starts from the boards written before it, so every board
-is computed exactly once.
+Each trigger therefore reads the board of the trigger before it and the
+changed rows, never the whole state or older boards.  With groups (for
+example one board per window), a board holds the best ``k`` keys of each.
+Boards are written to a folder per batch (replaced if the batch is
+replayed), and a replayed batch starts from the board written before it,
+so every board is computed exactly once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from postwave.operators.ranking import top_k, top_k_per_group
-from postwave.streaming.runner import batch_folder, latest_run, read_batches, stream_run
+from postwave.streaming.runner import batch_folder, read_batch, read_latest_batch, stream_run
 
 
 def _board_schema(counts_schema: StructType, keys: list[str], group: list[str], count: str) -> StructType:
@@ -33,25 +32,6 @@ def _board_schema(counts_schema: StructType, keys: list[str], group: list[str],
     )
 
 
-def latest_board(spark: SparkSession, board_dir: str, schema: StructType, run: str | None, before: int | None = None,
-                 group: list[str] | None = None, touched: DataFrame | None = None) -> DataFrame:
-    """The current board of every group in ``run``, or as it stood before batch ``before``.
-
-    ``touched`` restricts the result to the groups it lists.
-    """
-    boards = read_batches(spark, board_dir, schema, run)
-    if not group:
-        # Every batch writes the whole board.
-        last = before - 1 if before is not None else boards.agg(F.max("batch_id").alias("b")).first()["b"]
-        return boards.where(F.col("batch_id") == F.lit(last))
-    if before is not None:
-        boards = boards.where(F.col("batch_id") < F.lit(before))
-    if touched is not None:
-        boards = boards.join(touched, group, "left_semi")
-    newest = F.max("batch_id").over(Window.partitionBy(*group))
-    return boards.withColumn("newest", newest).where(F.col("batch_id") == F.col("newest")).drop("newest")
-
-
 class Leaderboard:
     """The top-``k`` board of running counts, kept per trigger under ``board_dir``.
 
@@ -74,11 +54,8 @@ class Leaderboard:
         """A ``foreachBatch`` hook that writes the board after each trigger."""
 
         def update(changed: DataFrame, batch_id: int) -> None:
-            rows = self.derive(changed).select(*self.columns)
-            touched = rows.select(*self.group).distinct() if self.group else None
-            previous = latest_board(self.spark, self.board_dir, self.schema, stream_run(changed), before=batch_id,
-                                    group=self.group, touched=touched).select(*self.columns)
-            merged = previous.unionByName(rows)
+            previous = read_batch(self.spark, self.board_dir, self.schema, stream_run(changed), batch_id - 1)
+            merged = previous.select(*self.columns).unionByName(self.derive(changed).select(*self.columns))
             best = merged.groupBy(*self.group, *self.keys).agg(F.max(self.count).alias(self.count))
             if self.group:
                 board = top_k_per_group(best, self.group, self.keys, self.k, count=self.count)
@@ -92,10 +69,4 @@ class Leaderboard:
 
     def current(self) -> DataFrame:
         """The current boards: ``group`` columns, keys, count and rank."""
-        run = latest_run(self.spark, self.board_dir)
-        return latest_board(self.spark, self.board_dir, self.schema, run, group=self.group).select(*self.columns, "rank")
-
-    def written(self, run: str, batch_id: int) -> DataFrame:
-        """The boards written by one trigger of ``run`` (the groups it touched)."""
-        boards = read_batches(self.spark, self.board_dir, self.schema, run)
-        return boards.where(F.col("batch_id") == F.lit(batch_id)).select(*self.columns, "rank")
+        return read_latest_batch(self.spark, self.board_dir, self.schema).select(*self.columns, "rank")

@@ -9,14 +9,12 @@ replaced on replay) so a report can be read back after the stream stops.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from postwave.streaming.runner import batch_folder, latest_run, read_batches, run_checkpointed, stream_run
+from postwave.streaming.runner import latest_run, read_batches, run_checkpointed
 
 REPORT_SCHEMA = StructType([
     StructField("line_no", IntegerType()),
@@ -24,6 +22,15 @@ REPORT_SCHEMA = StructType([
 ])
 
 
+def report_lines(sections: list[tuple[str | None, list[str]]]) -> list[str]:
+    """A time header, then every section's label and lines."""
+    rule = "-------------------------------------------"
+    lines = [rule, f"Time: {int(time.time() * 1000)} ms", rule]
+    for label, rows in sections:
+        lines += [label] * bool(label) + rows
+    return lines
+
+
 def report_stream(df: DataFrame, checkpoint: str, n: int = 10, label: str | None = None,
                   output_mode: str = "append", order: list[str] | None = None,
                   trigger: dict | None = None) -> StreamingQuery:
@@ -36,52 +43,12 @@ def report_stream(df: DataFrame, checkpoint: str, n: int = 10, label: str | None
 
     def show(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.orderBy(*order) if order else batch).limit(n).collect()
-        lines = ["-------------------------------------------", f"Time: {int(time.time() * 1000)} ms",
-                 "-------------------------------------------"]
-        if label:
-            lines.append(label)
-        lines += [str(tuple(row)) for row in rows]
-        print("\n".join(lines), flush=True)
+        print("\n".join(report_lines([(label, [str(tuple(row)) for row in rows])])), flush=True)
 
     writer = df.writeStream.outputMode(output_mode).foreachBatch(show)
     return run_checkpointed(writer, checkpoint, trigger)
 
 
-def board_reporter(spark: SparkSession, board, label: str, render: Callable[[DataFrame], DataFrame],
-                   report_dir: str, echo: bool = True) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` hook that updates per-window boards and reports the newest one.
-
-    ``board`` is a :class:`postwave.streaming.leaderboard.Leaderboard` grouped
-    by window; each trigger updates the boards of the windows it changed and
-    prints the board of the newest of them.  ``render`` turns ranked rows
-    into a ``line`` column.  Only one board (``k`` rows) reaches the driver.
-    """
-    update = board.updater()
-
-    def report(batch: DataFrame, batch_id: int) -> None:
-        update(batch, batch_id)
-        written = board.written(stream_run(batch), batch_id)
-        latest = written.agg(F.max("window_start").alias("w")).first()["w"]
-        if latest is None:
-            return
-        ranked = written.where(F.col("window_start") == F.lit(latest)).orderBy("rank")
-        body = [row["line"] for row in render(ranked).collect()]
-        lines = [
-            "-------------------------------------------",
-            f"Time: {int(time.time() * 1000)} ms",
-            "-------------------------------------------",
-            f"{label} (window_start = {latest})",
-        ] + body
-        if echo:
-            print("\n".join(lines), flush=True)
-        rows = [(i + 1, line) for i, line in enumerate(lines)]
-        spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            batch_folder(batch, batch_id, report_dir)
-        )
-
-    return report
-
-
 def read_report(spark: SparkSession, report_dir: str) -> DataFrame:
     """The lines that the latest run printed: ``batch_id, line_no, line``."""
     return read_batches(spark, report_dir, REPORT_SCHEMA, latest_run(spark, report_dir)).select("batch_id", "line_no", "line")

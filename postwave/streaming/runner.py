@@ -105,6 +105,19 @@ def read_batches(spark: SparkSession, out: str, schema: StructType, run: str | N
     return rows.where(F.col("run") == F.lit(run)).drop("run")
 
 
+def read_batch(spark: SparkSession, out: str, schema: StructType, run: str, batch_id: int) -> DataFrame:
+    """The rows of one batch, read from its own folder; none before the first batch."""
+    rows = _stored(spark, f"{out}/run={run}/batch_id={batch_id}", schema) if batch_id >= 0 else None
+    return spark.createDataFrame([], schema) if rows is None else rows
+
+
+def read_latest_batch(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+    """The rows of the last batch of the run that wrote last, for outputs that every batch writes as a whole."""
+    run = latest_run(spark, out)
+    last = read_batches(spark, out, StructType([]), run).agg(F.max("batch_id")).first()[0]
+    return read_batch(spark, out, schema, run, -1 if last is None else last)
+
+
 def _latest_per_key(rows: DataFrame, schema: StructType, keys: list[str]) -> DataFrame:
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("latest")

@@ -51,14 +51,16 @@ def test_export_all_languages_matches_per_language_filters(spark, table_dir, scr
         assert written.get(code, 0) == single
 
 
-def test_console_report_shows_the_latest_window_ranking(spark, table_dir, capsys):
-    report = streams.stream_console_report(spark, table_dir).orderBy("batch_id", "line_no").collect()
+def test_console_report_shows_every_live_ranking(spark, table_dir, capsys):
+    report = streams.stream_console_report(spark, table_dir, shown=3).orderBy("batch_id", "line_no").collect()
     lines = [r.line for r in report]
-    assert lines[1].startswith("Time: ") and "window_start = " in lines[3]
-    ranking = streams.stream_top_languages(spark, table_dir)
-    latest = ranking.agg(F.max("window_start")).first()[0]
-    expected = [f"({r.language_name},{r['count']})" for r in ranking.where(F.col("window_start") == latest).orderBy("rank").collect()]
-    assert lines[4:] == expected
+    assert lines[1].startswith("Time: ")
+    expected = []
+    for name in ("languages_20s", "languages_60s", "users", "volume_15s", "volume_5s"):
+        ranking = streams.live_rankings(spark, table_dir).where(F.col("report") == name).orderBy("rank").collect()[:3]
+        expected += [f"{name} until {ranking[0].window_end}" if ranking[0].window_end else name]
+        expected += [f"({r.name},{r['count']})" if r.name else f"({r['count']})" for r in ranking]
+    assert lines[3:] == expected
     assert "Time: " in capsys.readouterr().out
 
 

@@ -266,3 +266,16 @@ def test_window_boards_after_every_trigger_equal_exact_rankings(spark, scratch_d
                              key="language")
     after_first = spark.read.parquet(f"{scratch_dir}/board").where(F.col("batch_id") == 0)
     assert df_rows(after_first.select(*first.columns)) == df_rows(first)
+
+
+def test_hashtag_runs_tell_what_they_added(spark, scratch_dir):
+    landing, store, checkpoint = f"{scratch_dir}/landing", f"{scratch_dir}/store", f"{scratch_dir}/ckpt"
+    items = spark.createDataFrame([("x", "en", 10, [100], T)],
+                                  "hashtag string, language string, counter long, tweet_ids array<long>, updated_at timestamp")
+    hashtag_ops.create_hashtag_store(items, store)
+    run = lambda: tuple(jobs.add_landed_hashtags(spark, landing, store, checkpoint).values())
+    land(landing, "a.parquet", FIRST)
+    assert run() == (4, 3, 1, 2, 13)
+    assert run() == (0, 0, 0, 2, 13)
+    land(landing, "b.parquet", SECOND)
+    assert run() == (3, 4, 1, 3, 17)
