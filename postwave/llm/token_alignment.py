@@ -5,17 +5,21 @@ for a group of the other's; inside, tokens whose bytes overlap are linked.  The
 number of documents that link a pair of ids tells which id of the second
 vocabulary is the usual counterpart of an id of the first.
 
-Texts are tokenized once.  The counts of the most frequent pairs, whose number
+Neither tokenizer joins a word with the space after it, so a text's alignment is
+that of its words in a row, and each task aligns a word that occurs again only
+once.  Texts are read once.  The counts of the most frequent pairs, whose number
 is bounded, go to every task; rare ones are joined to the documents with them.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +29,13 @@ from postwave.sources.tables import read_table
 
 # Pairs of ids whose counts are sent to every task; 16 bytes each.
 FREQUENT_PAIRS = 2_000_000
-# Links that a task gathers before it counts their pairs, and tokens that it hands over at once.
-GATHERED_LINKS = 8_000_000
-BATCH_TOKENS = 1_000_000
+# Links that a task gathers before it counts their pairs.
+GATHERED_LINKS = 2_000_000
+# Characters of different words that a task remembers, and of texts whose words it looks up at once.
+REMEMBERED_CHARACTERS = 5_000_000
+CHUNK_CHARACTERS = 1_000_000
+# Spaces between words; the last one of a text isn't followed by a word.
+WORD_END = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
 # How a cut is marked: by the first tokenizer, by the second, or by both.
 FIRST, SECOND, BOTH = 1, 2, 3
 
@@ -110,29 +118,91 @@ class PieceVocabulary(Vocabulary):
         return [bytes([int(piece[3:-1], 16)]) if self.processor.is_byte(i) else piece.replace("▁", " ").encode()
                 for i, piece in enumerate(pieces)]
 
+    def joins_words(self) -> bool:
+        """Whether some piece goes on beyond the space after a word."""
+        return any("▁" in self.processor.id_to_piece(i).lstrip("▁") for i in range(len(self.tokens)))
+
     def cut(self, spaced: str, data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of ``spaced`` and the byte where each ends, counted from the bytes that they stand for."""
-        ids = np.array(self.processor.encode(spaced[1:], return_type="numpy"), "int64")
-        return ids, np.cumsum(self.sizes[ids])
+        """The ids of ``spaced`` and the byte where each ends.
 
+        The model tells the byte where a piece ends, but not within a character
+        that it spells in bytes; there, the bytes are counted.
+        """
+        pieces = self.processor.encode(spaced[1:], return_type="proto").pieces
+        ids = np.array([piece.id for piece in pieces], "int64")
+        ends = np.array([piece.end + 1 for piece in pieces], "int64")
+        sizes = self.sizes[ids]
+        return ids, np.where(sizes == 1, np.cumsum(sizes), ends)
 
-def align(text: str | None, first: Vocabulary, second: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids of both tokenizers and, for every place where either cuts, which of them do.
 
-    All are empty for an empty text and for one that a tokenizer doesn't keep byte for byte.
+def align(text: str, first: Vocabulary, second: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of both tokenizers, the bytes of a space and ``text`` where either cuts, and which of them do.
+
+    All are empty for a text that a tokenizer doesn't keep byte for byte.
     """
-    none = np.zeros(0, "int64"), np.zeros(0, "int64"), np.zeros(0, "uint8")
-    if not text:
-        return none
     spaced = " " + text
     data = spaced.encode()
     (a, a_ends), (b, b_ends) = first.cut(spaced, data), second.cut(spaced, data)
     if not (first.spells(a, data) and second.spells(b, data)):
-        return none
+        return np.zeros(0, "int64"), np.zeros(0, "int64"), np.zeros(0, "int64"), np.zeros(0, "uint8")
     cuts = np.zeros(len(data) + 1, "uint8")
     cuts[a_ends] = FIRST
     cuts[b_ends] += SECOND
-    return a, b, cuts[cuts > 0]
+    places = np.flatnonzero(cuts)
+    return a, b, places, cuts[places]
+
+
+class Aligner:
+    """Aligns texts word by word and remembers a bounded number of words."""
+
+    def __init__(self, first: Vocabulary, second: PieceVocabulary):
+        self.first, self.second = first, second
+        self.kinds = [np.min_scalar_type(len(v) - 1) for v in (first, second)]
+        self.by_word = not second.joins_words()
+        self.words: dict[str, tuple[bytes, bytes, bytes]] = {}
+        self.size = 0
+
+    def _learn(self, words: list[str]) -> None:
+        """Align ``words`` as one text, or in halves if that has a word that a tokenizer changes."""
+        if not words:
+            return
+        a, b, places, cuts = align(" ".join(words), self.first, self.second)
+        if not len(cuts):
+            if len(words) == 1:
+                self.words[words[0]] = b"", b"", b""
+            else:
+                self._learn(words[:len(words) // 2])
+                self._learn(words[len(words) // 2:])
+            return
+        ends = np.searchsorted(places, np.cumsum([len(word.encode()) + 1 for word in words]), "right")
+        columns = []
+        for values, kind, upto in ((a, self.kinds[0], np.cumsum(cuts & FIRST, dtype="int64")[ends - 1]),
+                                   (b, self.kinds[1], np.cumsum(cuts >> 1, dtype="int64")[ends - 1]), (cuts, np.dtype("uint8"), ends)):
+            data, upto = values.astype(kind).tobytes(), [0, *(upto * kind.itemsize).tolist()]
+            columns.append([data[start:end] for start, end in zip(upto[:-1], upto[1:], strict=True)])
+        self.words.update(zip(words, zip(*columns, strict=True), strict=True))
+
+    def align(self, texts: list[str | None]) -> Iterator[tuple[bytes, bytes, bytes]]:
+        """For each text the ids of both tokenizers and the cuts, as the bytes of arrays; empty without tokens."""
+        split = [(WORD_END.split(text) if self.by_word else [text]) if text else [] for text in texts]
+        if self.size > REMEMBERED_CHARACTERS:
+            self.words, self.size = {}, 0
+        new = set().union(*split).difference(self.words)
+        self.size += sum(map(len, new))
+        # A space at the end of a text would go to the next word.
+        alone = [word for word in new if word.endswith(" ") or not self.by_word]
+        self._learn(list(new.difference(alone)))
+        for word in alone:
+            self._learn([word])
+        for words in split:
+            found = [self.words[word] for word in words]
+            whole = found and all(cuts for _, _, cuts in found)
+            yield tuple(b"".join(column) for column in zip(*found, strict=True)) if whole else (b"", b"", b"")
+
+
+def decoded(a: bytes, b: bytes, cuts: bytes, kinds: list[np.dtype]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The arrays behind what :meth:`Aligner.align` gives for a text."""
+    return np.frombuffer(a, kinds[0]).astype("int64"), np.frombuffer(b, kinds[1]).astype("int64"), np.frombuffer(cuts, "uint8")
 
 
 def _links(a: np.ndarray, b: np.ndarray, cuts: np.ndarray, width: int) -> np.ndarray:
@@ -165,15 +235,14 @@ class Notation:
         return "".join(self.parts[parts].tolist())[:-1]
 
 
-def _tokenized(docs: DataFrame, first: Vocabulary, second: Vocabulary, id_col: str, text_col: str) -> DataFrame:
+def _tokenized(docs: DataFrame, first: ByteLevelVocabulary, second: PieceVocabulary, id_col: str, text_col: str) -> DataFrame:
     """A row per document with its ids and cuts, and rows with the number of documents that hold a ``pair``."""
     width = len(second)
     kinds = [np.min_scalar_type(len(v) - 1) for v in (first, second)]
     kind = docs.schema[id_col].dataType.simpleString()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first.open()
-        second.open()
+        aligner = Aligner(first, second)
         row = TaskContext.get().partitionId() << 36
         gathered: list[np.ndarray] = []
         links = 0
@@ -187,23 +256,23 @@ def _tokenized(docs: DataFrame, first: Vocabulary, second: Vocabulary, id_col: s
         id_type = pa.null()
         for batch in batches:
             id_type = batch.schema.field("id").type
-            texts = batch["text"]
-            start, tokens, found = 0, 0, []
-            for i in range(len(texts)):
-                a, b, cuts = align(texts[i].as_py(), first, second)
-                found.append((a.astype(kinds[0]).tobytes(), b.astype(kinds[1]).tobytes(), cuts.tobytes()))
-                gathered.append(np.unique(_links(a, b, cuts, width)))
-                links += len(gathered[-1])
-                tokens += len(a) + len(b)
-                if tokens >= BATCH_TOKENS or i == len(texts) - 1:
-                    columns = [pa.array(c, pa.binary()) for c in zip(*found, strict=True)]
-                    nothing = pa.nulls(len(found), pa.int64())
-                    rows = pa.array(np.arange(row, row + len(found)))
-                    yield pa.RecordBatch.from_arrays([rows, batch["id"].slice(start, len(found)), *columns, nothing, nothing], names)
-                    row, start, tokens, found = row + len(found), i + 1, 0, []
-                if links >= GATHERED_LINKS:
-                    yield counted()
-                    gathered, links = [], 0
+            sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype("int64"))
+            start = 0
+            while start < len(batch):
+                # A longer text is taken alone.
+                end = max(start + 1, int(np.searchsorted(sizes, sizes[start] + CHUNK_CHARACTERS, "right")))
+                found = list(aligner.align(batch["text"].slice(start, end - start).to_pylist()))
+                columns = [pa.array(c, pa.binary()) for c in zip(*found, strict=True)]
+                nothing = pa.nulls(len(found), pa.int64())
+                rows = pa.array(np.arange(row, row + len(found)))
+                yield pa.RecordBatch.from_arrays([rows, batch["id"].slice(start, len(found)), *columns, nothing, nothing], names)
+                row, start = row + len(found), end
+                for text in found:
+                    gathered.append(np.unique(_links(*decoded(*text, kinds), width)))
+                    links += len(gathered[-1])
+                    if links >= GATHERED_LINKS:
+                        yield counted()
+                        gathered, links = [], 0
         if links:
             yield counted()
 
@@ -224,7 +293,7 @@ def _frequent(pairs: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
     return pairs.where(power >= least), pairs.where(power < least)
 
 
-def align_tokens(docs: DataFrame, first: Vocabulary, second: Vocabulary, id_col: str = "doc_id", text_col: str = "text",
+def align_tokens(docs: DataFrame, first: ByteLevelVocabulary, second: PieceVocabulary, id_col: str = "doc_id", text_col: str = "text",
                  frequent_pairs: int = FREQUENT_PAIRS) -> DataFrame:
     """How the tokens of two tokenizers correspond in every text.
 
@@ -254,8 +323,7 @@ def align_tokens(docs: DataFrame, first: Vocabulary, second: Vocabulary, id_col:
         """Of each document: row, id, tokens, cuts, distinct pairs, how often each is linked and its count if known."""
         for batch in batches:
             for i in range(len(batch)):
-                a, b = (np.frombuffer(batch[c][i].as_py(), kind).astype("int64") for c, kind in zip("ab", kinds, strict=True))
-                cuts = np.frombuffer(batch["cuts"][i].as_py(), "uint8")
+                a, b, cuts = decoded(*(batch[c][i].as_py() for c in ("a", "b", "cuts")), kinds)
                 found, times = np.unique(_links(a, b, cuts, width), return_counts=True)
                 at = np.searchsorted(known_pairs[:-1], found)
                 yield batch["row"][i], batch["id"][i], a, b, cuts, found, times, np.where(known_pairs[at] == found, known_counts[at], 0)
@@ -269,7 +337,7 @@ def align_tokens(docs: DataFrame, first: Vocabulary, second: Vocabulary, id_col:
             rows.append((row.as_py(), key.as_py(), len(a), len(b), int((cuts == BOTH).sum()), len(cuts),
                          int(times[usual].sum()), int((times * counts).sum()), groups))
             size += len(groups)
-            if size > 16_000_000 or len(rows) >= 10_000:
+            if size > 4_000_000 or len(rows) >= 10_000:
                 yield described(rows, key.type)
                 rows, size = [], 0
         if rows:
