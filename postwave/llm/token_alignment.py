@@ -6,7 +6,7 @@ number of documents that link a pair of ids tells which id of the second
 vocabulary is the usual counterpart of an id of the first.
 
 Neither tokenizer joins a word with the space after it, so a text's alignment is
-that of its words in a row, and each task aligns a word that occurs again only
+that of its words in a row, and a worker aligns a word that occurs again only
 once.  Texts are read once.  The counts of the most frequent pairs, whose number
 is bounded, go to every task; rare ones are joined to the documents with them.
 """
@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ from postwave.sources.tables import read_table
 FREQUENT_PAIRS = 2_000_000
 # Links that a task gathers before it counts their pairs.
 GATHERED_LINKS = 2_000_000
-# Characters of different words that a task remembers, and of texts whose words it looks up at once.
-REMEMBERED_CHARACTERS = 5_000_000
+# Characters of different words that a worker process remembers, and of texts whose words it looks up at once.
+REMEMBERED_CHARACTERS = 3_000_000
 CHUNK_CHARACTERS = 1_000_000
 # Spaces between words; the last one of a text isn't followed by a word.
 WORD_END = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
@@ -58,6 +59,12 @@ class Vocabulary:
     def __getstate__(self) -> dict:
         return {"content": self.content, "tokens": []}
 
+    def __eq__(self, other: object) -> bool:
+        return type(self) is type(other) and self.content == other.content
+
+    def __hash__(self) -> int:
+        return hash(self.content)
+
     def __len__(self) -> int:
         self.open()
         return len(self.tokens)
@@ -200,6 +207,12 @@ class Aligner:
             yield tuple(b"".join(column) for column in zip(*found, strict=True)) if whole else (b"", b"", b"")
 
 
+@lru_cache(maxsize=1)
+def shared_aligner(first: Vocabulary, second: PieceVocabulary) -> Aligner:
+    """One for all tasks that a worker process runs, so that later ones know the words of earlier ones."""
+    return Aligner(first, second)
+
+
 def decoded(a: bytes, b: bytes, cuts: bytes, kinds: list[np.dtype]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The arrays behind what :meth:`Aligner.align` gives for a text."""
     return np.frombuffer(a, kinds[0]).astype("int64"), np.frombuffer(b, kinds[1]).astype("int64"), np.frombuffer(cuts, "uint8")
@@ -242,7 +255,7 @@ def _tokenized(docs: DataFrame, first: ByteLevelVocabulary, second: PieceVocabul
     kind = docs.schema[id_col].dataType.simpleString()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(first, second)
+        aligner = shared_aligner(first, second)
         row = TaskContext.get().partitionId() << 36
         gathered: list[np.ndarray] = []
         links = 0
@@ -329,6 +342,7 @@ def align_tokens(docs: DataFrame, first: ByteLevelVocabulary, second: PieceVocab
                 yield batch["row"][i], batch["id"][i], a, b, cuts, found, times, np.where(known_pairs[at] == found, known_counts[at], 0)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared_aligner.cache_clear()  # the words have done their work
         notation = Notation(len(best), width)
         rows, size = [], 0
         for row, key, a, b, cuts, found, times, counts in read(batches):
