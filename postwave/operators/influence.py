@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postwave.operators.filters import filter_retweets
@@ -52,8 +52,7 @@ def retweet_influence(posts: DataFrame, rounds: int = 20, damping: float = 0.85)
         total = everyone.unionByName(passed).groupBy("user_id").agg(
             F.sum("retweets").alias("retweets"), F.max("gives").alias("gives"),
             (F.sum("taken") * F.lit(float(damping)) + F.lit(even)).alias("influence"))
-        seen = Observation()
-        total.observe(seen, idle.alias("idle")).write.parquet(f"{run}/round={number}")
-        kept = seen.get["idle"]
+        total.write.parquet(f"{run}/round={number}")
         current = spark.read.schema(total.schema).parquet(f"{run}/round={number}")
+        kept = current.agg(idle).first()[0]
     return current.select("user_id", "influence", "retweets")
