@@ -21,6 +21,8 @@ SEPARATORS_ANY_CASE = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORDS_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 4
+# Texts are scanned in blocks of so many words, so that a word's row carries its block and not the whole text.
+BLOCK_WORDS = 64
 # Windows of one broadcast table (about 0.5 KB each); a larger test set is scanned for in blocks of this size.
 MAX_BROADCAST_WINDOWS = 200_000
 
@@ -41,9 +43,9 @@ def _window_table(benchmark: DataFrame, item_id: str, item_text: str, size: int)
 
 
 def _anchors(words: Column, lengths: list[int]) -> Column:
-    """For each anchor length, the hash of the words at every position where so many words are left."""
+    """For each anchor length, the hash of the words at every position of a block where so many words are left."""
     def of(length: int) -> Column:
-        last = F.size(words) - length + 1
+        last = F.least(F.size(words) - length + 1, F.lit(BLOCK_WORDS))
         hashed = F.transform(F.sequence(F.lit(1), last), lambda i: F.struct(
             i.alias("at"), F.xxhash64(F.array(*[F.get(words, i + k) for k in range(-1, length - 1)])).alias("anchor")))
         return F.when(last > 0, hashed).otherwise(F.array().cast("array<struct<at:int,anchor:bigint>>"))
@@ -77,16 +79,20 @@ def find_test_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
                         split_words(ascii_lower(F.col(text_col)), SEPARATORS).alias("words"))
     # The element at 0 keeps a row of every document, found or not.
     mark = F.array(F.struct(F.lit(0).alias("at"), F.lit(0).cast("long").alias("anchor")))
-    places = words.select("id", "fingerprint", "words", F.inline(
-        let(F.col("words"), lambda w: F.concat(mark, _anchors(w, sorted(lengths)))) if lengths else mark))
+    # A block ends with the words that a window begun in it may still need.
+    blocks_of_words = words.select("id", "fingerprint", F.size("words").alias("n_words"), F.inline(F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(BLOCK_WORDS)),
+        lambda first: F.struct(first.alias("first"), F.slice("words", first + 1, BLOCK_WORDS + size - 1).alias("block")))))
+    places = blocks_of_words.select("id", "fingerprint", "n_words", "first", "block", F.inline(F.concat(
+        F.when(F.col("first") == 0, mark).otherwise(F.slice(mark, 1, 0)), *([_anchors(F.col("block"), sorted(lengths))] if lengths else []))))
 
     def hits(block: int) -> DataFrame:
         own = windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block) if blocks > 1 else windows
         table = F.broadcast(own.unionByName(marker) if block == 0 else own).alias("t")
         same = ((F.col("p.anchor") == F.col("t.anchor")) & ((F.col("p.at") == 0) == (F.col("t.length") == 0))
-                & (F.slice("p.words", F.greatest("p.at", F.lit(1)), F.col("t.length")) == F.col("t.window")))
+                & (F.slice("p.block", F.greatest("p.at", F.lit(1)), F.col("t.length")) == F.col("t.window")))
         return places.alias("p").join(table, same).select(
-            "id", "fingerprint", F.size("words").alias("n_words"), F.col("at") - 1, "length", "items"
+            "id", "fingerprint", "n_words", F.col("first") + F.col("at") - 1, "length", "items"
         ).toDF("id", "fingerprint", "n_words", "start", "length", "items")
 
     found = reduce(DataFrame.unionByName, [hits(b) for b in range(blocks)])

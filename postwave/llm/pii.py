@@ -9,6 +9,8 @@ records stay linked without naming anyone.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ ROUNDS = 8
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
-DATE = r"\d{4}-\d{2}-\d{2}|\d{1,2}([./])\d{1,2}\1\d{4}"
+DATE = r"(?=\d+([./-]))(?:\d{4}\1\d{2}\1\d{2}|\d{1,2}\1\d{1,2}\1\d{4})"
 CARD = r"\d{13,19}|\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{4,5})"
 IDENTITY = r"\d{3}-\d{2}-\d{4}"
 PHONE = (r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}"
@@ -108,9 +110,8 @@ def _date(value: Column, key: Column) -> Column:
     parts = F.transform(F.split(value, "[./-]"), lambda p: F.lpad(p, F.greatest(F.length(p), F.lit(2)), "0"))
     day = lambda *order: F.try_to_date(F.concat_ws("-", *[parts[i] for i in order]), "yyyy-MM-dd")
     return F.coalesce(
-        F.when(mark == "-", moved(day(0, 1, 2), "yyyy-MM-dd")),
-        *[F.when(mark != "-", F.replace(moved(day(2, *order), pattern), F.lit("-"), mark))
-          for order, pattern in (((1, 0), "dd-MM-yyyy"), ((0, 1), "MM-dd-yyyy"))],
+        *[F.when((F.length(parts[0]) == 4) == (order[0] == 0), F.replace(moved(day(*order), pattern), F.lit("-"), mark))
+          for order, pattern in (((0, 1, 2), "yyyy-MM-dd"), ((2, 1, 0), "dd-MM-yyyy"), ((2, 0, 1), "MM-dd-yyyy"))],
         value)
 
 
@@ -140,8 +141,13 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
 
 
 def session_key(spark: SparkSession) -> str:
-    """The key in the session's settings; without one, a public key that protects nobody."""
-    return spark.conf.get(KEY_SETTING, "public-example-key")
+    """The key in the session's settings; without one, a random key that the session then keeps.
+
+    Set a key to link the pseudonyms of several sessions.
+    """
+    if not spark.conf.get(KEY_SETTING, ""):
+        spark.conf.set(KEY_SETTING, os.urandom(32).hex())
+    return spark.conf.get(KEY_SETTING)
 
 
 def pseudonymised_documents(spark: SparkSession, table_dir: str) -> DataFrame:
