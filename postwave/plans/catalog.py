@@ -29,6 +29,7 @@ JOB_NAMES = [
     "stream_top_users", "top_users_per_language", "approx_running_top_users", "land_post_stream",
     "stream_language_export", "retweet_delay", "duplicate_deliveries", "retweet_share", "trending_hashtags",
     "post_archive", "live_rankings", "post_reach", "retweet_influence", "recover_languages", "replay_archive", "hashtag_language_mix", "hashtag_pairs",
+    "coordinated_retweets", "moment_keywords",
 ]
 
 

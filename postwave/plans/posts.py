@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postwave.operators import bigrams, influence, language_model, retweets
+from postwave.operators import bigrams, coordination, influence, language_model, moments, retweets
 from postwave.plans import sql_parts, tables
 from postwave.operators.filters import filter_originals, filter_retweets
 from postwave.operators.parse import parse_stream_records
@@ -106,6 +106,16 @@ def retweet_influence(spark: SparkSession, table_dir: str, rounds: int = 20, dam
     return influence.retweet_influence(tables.extended_posts(spark, table_dir), rounds, damping)
 
 
+def coordinated_retweets(spark: SparkSession, table_dir: str, seconds: int = 10, min_posts: int = 2) -> DataFrame:
+    """Pairs of accounts that repeatedly retweet the same posts within ``seconds`` of each other."""
+    return coordination.coordinated_retweets(tables.extended_posts(spark, table_dir), seconds, min_posts)
+
+
+def moment_keywords(spark: SparkSession, table_dir: str, lang: str = "en", k: int = 10) -> DataFrame:
+    """The words that set each five minutes of the broadcast apart from the rest of it."""
+    return moments.moment_keywords(tables.extended_posts(spark, table_dir), lang, k)
+
+
 def recover_languages(spark: SparkSession, table_dir: str) -> DataFrame:
     """The language of undetermined original posts by their text, and of held-out ones as a check.
 
@@ -206,6 +216,37 @@ FROM (SELECT retweeted_user_id, retweeted_tweet_id, user_id, max(followers_count
 GROUP BY retweeted_user_id, retweeted_tweet_id
 """
 
+COORDINATED_RETWEETS_SQL = f"""
+WITH r AS (SELECT DISTINCT user_id AS u, retweeted_tweet_id AS p, timestamp_ms AS t FROM ({_RETWEETS}) x),
+     n AS (SELECT u, count(DISTINCT p) AS posts FROM r GROUP BY u)
+SELECT a.u AS account_a, b.u AS account_b,
+       count(DISTINCT a.p) FILTER (WHERE abs(CAST(a.t AS HUGEINT) - b.t) <= 10000) AS together, count(DISTINCT a.p) AS shared,
+       min(na.posts) AS posts_a, min(nb.posts) AS posts_b
+FROM r a JOIN r b ON a.p = b.p AND a.u < b.u JOIN n na ON na.u = a.u JOIN n nb ON nb.u = b.u
+GROUP BY a.u, b.u HAVING together >= 2
+"""
+
+MOMENT_KEYWORDS_SQL = f"""
+WITH p AS (SELECT row_number() OVER () AS id, timestamp_ms, text FROM ({sql_parts.EXTENDED_POSTS}) x
+           WHERE NOT is_retweet AND language = 'en' AND timestamp_ms BETWEEN -62135596800000 AND 253402300799999),
+     t AS (SELECT id, CAST(floor(timestamp_ms / 300000) AS BIGINT) AS w,
+                  string_split_regex(lower(regexp_replace(text, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')),
+                                     '[ \\t\\n\\r\\f\\x0B]+') AS tokens FROM p),
+     n AS (SELECT w, CAST(count(*) AS DOUBLE) AS w_posts, CAST(sum(count(*)) OVER () AS DOUBLE) AS everything FROM t GROUP BY w),
+     c AS (SELECT w, word, count(*) AS posts, CAST(sum(count(*)) OVER (PARTITION BY word) AS BIGINT) AS total_posts
+           FROM (SELECT w, unnest(list_distinct(tokens)) AS word FROM t) e WHERE word <> '' GROUP BY w, word),
+     g AS (SELECT w, word, posts, total_posts, unnest([
+               [posts, w_posts, total_posts], [w_posts - posts, w_posts, everything - total_posts],
+               [total_posts - posts, everything - w_posts, total_posts],
+               [everything - w_posts - total_posts + posts, everything - w_posts, everything - total_posts]]) AS cell, everything
+           FROM c JOIN n USING (w) WHERE posts * everything > total_posts * w_posts),
+     s AS (SELECT w, word, posts, total_posts,
+                  round(2 * sum(CASE WHEN cell[1] > 0 THEN cell[1] * ln(cell[1] * everything / (cell[2] * cell[3])) ELSE 0 END), 9) AS score
+           FROM g GROUP BY w, word, posts, total_posts)
+SELECT to_timestamp(w * 300) AS window_start, CAST(rank AS INTEGER) AS rank, word, posts, total_posts, score
+FROM (SELECT *, row_number() OVER (PARTITION BY w ORDER BY score DESC, word) AS rank FROM s) r WHERE rank <= 10
+"""
+
 REPLAY_ARCHIVE_SQL = f"""
 SELECT tweet_id, user_name, language,
        CASE WHEN json_type(j, '$.entities.hashtags') = 'ARRAY' THEN

@@ -35,6 +35,8 @@ def reference_sql() -> dict[str, str]:
         "retweet_delay": posts.RETWEET_DELAY_SQL,
         "retweet_share": posts.RETWEET_SHARE_SQL,
         "post_reach": posts.POST_REACH_SQL,
+        "coordinated_retweets": posts.COORDINATED_RETWEETS_SQL,
+        "moment_keywords": posts.MOMENT_KEYWORDS_SQL,
         "replay_archive": posts.REPLAY_ARCHIVE_SQL,
         "read_language_map": stream_tables.READ_LANGUAGE_MAP_SQL,
         "language_name_counts": stream_tables.LANGUAGE_NAME_COUNTS_SQL,
