@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from postwave.llm.shingles import mixed, slices, word_hashes
 from postwave.sources.tables import read_table
 
-# The model is fitted on so many labelled documents at most, of at most so many lines each.
+# The model is fitted on so many labelled documents at most, of at most so many lines and characters each.
 TRAINING_DOCUMENTS = 4000
 TRAINING_LINES = 200
+TRAINING_CHARS = 50_000
 TRAINING_STEPS = 400
 LEARNING_RATE = 0.1
 SHRINKAGE = 1e-3
@@ -134,11 +135,17 @@ def fit(features: np.ndarray, starts: np.ndarray, good: np.ndarray) -> LineField
 
 
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", most: int = TRAINING_DOCUMENTS) -> LineField:
-    """Fit the field on at most ``most`` rows, chosen by their text's hash; rows with a null are left out."""
+    """Fit the field on at most ``most`` rows, chosen by their text's hash; rows with a null are left out.
+
+    Longer texts than the training limits are not learned from.  Without any
+    row, the field is undecided: it gives every line the same chance.
+    """
     sample = (labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("good")).dropna()
-              .where(F.size(F.split("text", "\n")) <= TRAINING_LINES).orderBy(F.xxhash64("text")).limit(most).toArrow())
+              .where((F.length("text") <= TRAINING_CHARS) & (F.size(F.split("text", "\n")) <= TRAINING_LINES))
+              .orderBy(F.xxhash64("text")).limit(most).toArrow())
     if not sample.num_rows:
-        raise ValueError("no labelled documents to learn from")
+        width = line_features(pa.array(["a"]))[0].shape[1]
+        return LineField(np.zeros(width), np.ones(width), np.zeros((2, 2)))
     features, _, starts = line_features(sample["text"].combine_chunks())
     return fit(features, starts, sample["good"].to_numpy())
 
