@@ -7,8 +7,10 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from postwave.operators import coordination
 from postwave.operators.coordination import coordinated_retweets
 from postwave.operators.moments import moment_keywords
 from postwave.schemas import EXTENDED_POST
@@ -18,6 +20,34 @@ def retweets(spark, rows):
     return spark.createDataFrame([(i, "t", user, "n", 1, "en", post > 0, 7, post, at) for i, (user, post, at) in enumerate(rows)], EXTENDED_POST)
 
 
+def test_meetings_are_counted_where_they_are_found(spark):
+    """A post's audience meets itself in as many ways as its square; none of these may be shuffled."""
+    rows = [(user, post, 0) for user in range(30) for post in (1, 2)]
+    got = coordinated_retweets(retweets(spark, rows))
+    above, compared, _ = got._jdf.queryExecution().executedPlan().toString().partition("FlatMapGroupsInArrow")
+    assert compared and "Exchange" not in above and "Join" not in above
+    assert {tuple(r) for r in got.collect()} == {(a, b, 2, 2, 2, 2) for a, b in combinations(range(30), 2)}
+
+
+@pytest.mark.parametrize("held", [1, 7, 10_000])
+def test_meetings_in_blocks_equal_all_pairs(monkeypatch, held):
+    monkeypatch.setattr(coordination, "HELD", held)
+    rng = np.random.default_rng(held)
+    sides = [(rng.integers(0, 8, 90) * 2 + side, rng.integers(0, 6, 90), rng.integers(-40, 40, 90)) for side in (0, 1)]
+    one, two = (coordination.Retweets(*side, 6) for side in sides)
+    rows = [list(zip(*(c.tolist() for c in side), strict=True)) for side in sides]
+    met, both = defaultdict(set), defaultdict(set)
+    for a, p, x in rows[0]:
+        for b, q, y in rows[1]:
+            if p == q:
+                both[a, b].add(p)
+                if abs(x - y) <= 3:
+                    met[a, b].add(p)
+    got = [(int(one.users[a]), int(two.users[b]), int(n), int(s)) for block in one.near(two, 3)
+           for a, b, n, s in zip(*block, one.shared(two, *block[:2]), strict=True)]
+    assert sorted(got) == sorted((*pair, len(posts), len(both[pair])) for pair, posts in met.items())
+
+
 @pytest.mark.parametrize(("seconds", "min_posts"), [(10, 2), (0, 1), (3, 3)])
 def test_coordinated_accounts_equal_all_pairs(spark, seconds, min_posts):
     rng = random.Random(seconds)
