@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ GATHERED_LINKS = 2_000_000
 # Characters of different words that a worker process remembers, and of texts whose words it looks up at once.
 REMEMBERED_CHARACTERS = 3_000_000
 CHUNK_CHARACTERS = 1_000_000
+# New words that are aligned as one text; the tokenizers' own results take some hundred bytes a token.
+LEARNED_WORDS = 10_000
 # Spaces between words; the last one of a text isn't followed by a word.
 WORD_END = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
 # How a cut is marked: by the first tokenizer, by the second, or by both.
@@ -160,51 +163,77 @@ def align(text: str, first: Vocabulary, second: Vocabulary) -> tuple[np.ndarray,
 
 
 class Aligner:
-    """Aligns texts word by word and remembers a bounded number of words."""
+    """Aligns texts word by word and remembers a bounded number of words.
+
+    What it knows of the words lies in three arrays, the ids of both tokenizers
+    and the cuts, one word after the other: objects for each word would take
+    many times the memory.
+    """
 
     def __init__(self, first: Vocabulary, second: PieceVocabulary):
         self.first, self.second = first, second
-        self.kinds = [np.min_scalar_type(len(v) - 1) for v in (first, second)]
+        self.kinds = [*(np.min_scalar_type(len(v) - 1) for v in (first, second)), np.dtype("uint8")]
         self.by_word = not second.joins_words()
-        self.words: dict[str, tuple[bytes, bytes, bytes]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words: dict[str, int] = {}
         self.size = 0
+        self.columns = [np.zeros(0, kind) for kind in self.kinds]
+        self.ends = [np.zeros(1, "int64") for _ in self.kinds]
 
-    def _learn(self, words: list[str]) -> None:
-        """Align ``words`` as one text, or in halves if that has a word that a tokenizer changes."""
-        if not words:
-            return
+    def _aligned(self, words: list[str]) -> Iterator[tuple[list[np.ndarray], list[np.ndarray]]]:
+        """The columns of ``words`` and where each word ends in them.
+
+        They are aligned as one text, or in halves if that has a word that a tokenizer changes.
+        """
         a, b, places, cuts = align(" ".join(words), self.first, self.second)
-        if not len(cuts):
-            if len(words) == 1:
-                self.words[words[0]] = b"", b"", b""
-            else:
-                self._learn(words[:len(words) // 2])
-                self._learn(words[len(words) // 2:])
-            return
-        ends = np.searchsorted(places, np.cumsum([len(word.encode()) + 1 for word in words]), "right")
-        columns = []
-        for values, kind, upto in ((a, self.kinds[0], np.cumsum(cuts & FIRST, dtype="int64")[ends - 1]),
-                                   (b, self.kinds[1], np.cumsum(cuts >> 1, dtype="int64")[ends - 1]), (cuts, np.dtype("uint8"), ends)):
-            data, upto = values.astype(kind).tobytes(), [0, *(upto * kind.itemsize).tolist()]
-            columns.append([data[start:end] for start, end in zip(upto[:-1], upto[1:], strict=True)])
-        self.words.update(zip(words, zip(*columns, strict=True), strict=True))
+        if len(cuts):
+            ends = np.searchsorted(places, np.cumsum([len(word.encode()) + 1 for word in words]), "right")
+            yield ([values.astype(kind) for values, kind in zip((a, b, cuts), self.kinds, strict=True)],
+                   [np.cumsum(cuts & FIRST, dtype="int64")[ends - 1], np.cumsum(cuts >> 1, dtype="int64")[ends - 1], ends])
+        elif len(words) == 1:
+            yield [np.zeros(0, kind) for kind in self.kinds], [np.zeros(1, "int64")] * 3
+        else:
+            yield from self._aligned(words[:len(words) // 2])
+            yield from self._aligned(words[len(words) // 2:])
+
+    def _learn(self, portions: Iterable[list[str]]) -> None:
+        """Align new words, each portion of them as one text."""
+        columns, ends = [[column] for column in self.columns], [[end] for end in self.ends]
+        upto = [len(column) for column in self.columns]
+        for words in portions:
+            self.words.update(zip(words, range(len(self.words), len(self.words) + len(words)), strict=True))
+            for found in self._aligned(words):
+                for i, (values, stops) in enumerate(zip(*found, strict=True)):
+                    columns[i].append(values)
+                    ends[i].append(stops + upto[i])
+                    upto[i] += len(values)
+        self.columns, self.ends = [np.concatenate(c) for c in columns], [np.concatenate(e) for e in ends]
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[bytes, bytes, bytes]]:
         """For each text the ids of both tokenizers and the cuts, as the bytes of arrays; empty without tokens."""
         split = [(WORD_END.split(text) if self.by_word else [text]) if text else [] for text in texts]
         if self.size > REMEMBERED_CHARACTERS:
-            self.words, self.size = {}, 0
+            self._forget()
         new = set().union(*split).difference(self.words)
         self.size += sum(map(len, new))
         # A space at the end of a text would go to the next word.
         alone = [word for word in new if word.endswith(" ") or not self.by_word]
-        self._learn(list(new.difference(alone)))
-        for word in alone:
-            self._learn([word])
-        for words in split:
-            found = [self.words[word] for word in words]
-            whole = found and all(cuts for _, _, cuts in found)
-            yield tuple(b"".join(column) for column in zip(*found, strict=True)) if whole else (b"", b"", b"")
+        together = list(new.difference(alone))
+        if new:
+            self._learn(chain((together[i:i + LEARNED_WORDS] for i in range(0, len(together), LEARNED_WORDS)), ([word] for word in alone)))
+        words = np.cumsum([0, *map(len, split)])
+        numbers = np.fromiter(map(self.words.__getitem__, chain.from_iterable(split)), "int64", words[-1])
+        del split, new, together
+        joined = []
+        for column, ends in zip(self.columns, self.ends, strict=True):
+            sizes = ends[numbers + 1] - ends[numbers]
+            upto = np.append(0, np.cumsum(sizes))
+            joined.append((column[np.arange(upto[-1]) + np.repeat(ends[numbers] - upto[:-1], sizes)], upto[words].tolist()))
+        changed = np.append(0, np.cumsum(sizes == 0))[words]
+        for i, whole in enumerate((np.diff(changed) == 0).tolist()):
+            yield tuple(values[upto[i]:upto[i + 1]].tobytes() if whole else b"" for values, upto in joined)
 
 
 @lru_cache(maxsize=1)
@@ -252,6 +281,7 @@ def _tokenized(docs: DataFrame, first: ByteLevelVocabulary, second: PieceVocabul
     """A row per document with its ids and cuts, and rows with the number of documents that hold a ``pair``."""
     width = len(second)
     kinds = [np.min_scalar_type(len(v) - 1) for v in (first, second)]
+    pair_kind = np.min_scalar_type(len(first) * width)
     kind = docs.schema[id_col].dataType.simpleString()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,9 +291,9 @@ def _tokenized(docs: DataFrame, first: ByteLevelVocabulary, second: PieceVocabul
         links = 0
 
         def counted() -> pa.RecordBatch:
-            pairs, documents = np.unique(np.concatenate([np.zeros(0, "int64"), *gathered]), return_counts=True)
+            pairs, documents = np.unique(np.concatenate(gathered), return_counts=True)
             empty = [pa.nulls(len(pairs), t) for t in (pa.int64(), id_type, pa.binary(), pa.binary(), pa.binary())]
-            return pa.RecordBatch.from_arrays([*empty, pa.array(pairs), pa.array(documents)], names)
+            return pa.RecordBatch.from_arrays([*empty, pa.array(pairs.astype("int64")), pa.array(documents)], names)
 
         names = ["row", "id", "a", "b", "cuts", "pair", "documents"]
         id_type = pa.null()
@@ -281,7 +311,7 @@ def _tokenized(docs: DataFrame, first: ByteLevelVocabulary, second: PieceVocabul
                 yield pa.RecordBatch.from_arrays([rows, batch["id"].slice(start, len(found)), *columns, nothing, nothing], names)
                 row, start = row + len(found), end
                 for text in found:
-                    gathered.append(np.unique(_links(*decoded(*text, kinds), width)))
+                    gathered.append(np.unique(_links(*decoded(*text, kinds), width)).astype(pair_kind))
                     links += len(gathered[-1])
                     if links >= GATHERED_LINKS:
                         yield counted()
@@ -343,6 +373,7 @@ def align_tokens(docs: DataFrame, first: ByteLevelVocabulary, second: PieceVocab
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared_aligner.cache_clear()  # the words have done their work
+        pa.default_memory_pool().release_unused()
         notation = Notation(len(best), width)
         rows, size = [], 0
         for row, key, a, b, cuts, found, times, counts in read(batches):

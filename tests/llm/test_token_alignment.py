@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import Counter
 
 import pytest
 
-from postwave.llm.token_alignment import ByteLevelVocabulary, PieceVocabulary, align_tokens
+from postwave.llm.token_alignment import Aligner, ByteLevelVocabulary, PieceVocabulary, align_tokens
 
 TEXTS = [
     "Plain words, and more plain words.", "Plain words, and more plain words.", "", None, " ", "\n\n  two  gaps\t", "naïve café — 漢字 и кириллица",
@@ -63,3 +64,18 @@ def test_alignment_equals_all_pairs_of_tokens(spark, vocabularies, frequent_pair
 
 def test_an_empty_table_has_no_alignments(spark, vocabularies):
     assert align_tokens(spark.createDataFrame([], "doc_id string, text string"), *vocabularies).count() == 0
+
+
+def test_known_words_take_little_memory(vocabularies):
+    """A worker knows hundreds of thousands of words at a time, next to everything else in an executor."""
+    aligner = Aligner(*vocabularies)
+    texts = [" ".join(f"w{i}" for i in range(start, start + 1000)) for start in range(100_000, 150_000, 1000)]
+    tracemalloc.start()
+    try:
+        for _ in aligner.align(texts):
+            pass
+        held, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(aligner.words) == 50_000
+    assert held < 250 * 50_000 and peak < 750 * 50_000
